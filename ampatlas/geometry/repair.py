@@ -1,0 +1,117 @@
+"""Rebuild one invalid shape as a valid one."""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+
+from ampatlas.geometry.boxtree import all_pairs
+from ampatlas.geometry.predicates import in_box, side, signed_area
+from ampatlas.geometry.rings import assemble
+from ampatlas.geometry.validity import Outlines
+from ampatlas.geometry.wkb import Ring, Shape
+
+Point = tuple[float, float]
+
+# How far beside an edge its two sides are sampled: about a hundredth of a millimetre.
+_PROBE_DEGREES = 1e-10
+
+
+def _closed(points: np.ndarray) -> Ring:
+    return np.vstack([points, points[:1]])
+
+
+def tidy_ring(ring: Ring) -> Ring:
+    """Drop vertices that are not finite or repeat their predecessor, and close the ring."""
+    points = ring[np.isfinite(ring).all(axis=1)].astype(np.float64)
+    return _closed(points[(points != np.roll(points, -1, axis=0)).any(axis=1)])
+
+
+def _crossing_edges(outlines: Outlines) -> tuple[np.ndarray, np.ndarray]:
+    i, j = all_pairs(outlines.neighbouring_edges())
+    a, b, c, d = outlines.start[i], outlines.end[i], outlines.start[j], outlines.end[j]
+    cross = (side(a, b, c) * side(a, b, d) < 0) & (side(c, d, a) * side(c, d, b) < 0)
+    return i[cross], j[cross]
+
+
+def untangle_ring(ring: Ring) -> Ring:
+    """Read a tidied ring as one whose vertices are out of order: visit each once, and undo every crossing.
+
+    Reversing the stretch between two crossing edges shortens the ring, so the process ends.
+    """
+    points = ring[:-1]
+    before, after = np.roll(points, 1, axis=0), np.roll(points, -1, axis=0)
+    detour = np.hypot(*(points - before).T) + np.hypot(*(after - points).T) - np.hypot(*(after - before).T)
+    order = detour.argsort(kind="stable")
+    points = points[np.sort(order[np.unique(points[order], axis=0, return_index=True)[1]])]
+    while True:
+        crossings = sorted(zip(*_crossing_edges(Outlines([[[_closed(points)]]])), strict=True))
+        if not crossings:
+            return _closed(points)
+        untouched_from = 0
+        for first, last in crossings:
+            if first >= untouched_from:
+                points[first + 1 : last + 1] = points[last:first:-1].copy()
+                untouched_from = last + 1
+
+
+def _split_edges(outlines: Outlines) -> np.ndarray:
+    """The distinct pieces, of shape (n, 2, 2), that remain when edges are cut wherever they meet."""
+    start, end = outlines.start, outlines.end
+    cuts = [{tuple(a), tuple(b)} for a, b in zip(start, end, strict=True)]
+    for i, j in zip(*_crossing_edges(outlines), strict=True):
+        (ux, uy), (vx, vy), (wx, wy) = end[i] - start[i], end[j] - start[j], start[j] - start[i]
+        along = np.clip((wx * vy - wy * vx) / (ux * vy - uy * vx or math.inf), 0, 1)
+        for edge in (i, j):
+            cuts[edge].add(tuple(start[i] + along * (end[i] - start[i])))
+    i, j = all_pairs(outlines.neighbouring_edges())
+    for edges, points in ((i, start[j]), (j, start[i])):
+        touch = (side(start[edges], end[edges], points) == 0) & in_box(start[edges], end[edges], points)
+        for edge, point in zip(edges[touch], points[touch], strict=True):
+            cuts[edge].add(tuple(point))
+    return np.array(sorted({piece for points in cuts for piece in pairwise(sorted(points))})).reshape(-1, 2, 2)
+
+
+def _is_covered(outlines: Outlines, points: np.ndarray) -> np.ndarray:
+    """Whether each point lies in some shell and in none of that shell's holes."""
+    point, ring, _ = outlines.rings_around(points, np.zeros(len(points)))
+    shell = outlines.shell_of[ring]
+    polygon = point * len(outlines.shell_of) + shell
+    return np.isin(np.arange(len(points)), point[~np.isin(polygon, polygon[ring != shell])])
+
+
+def _trace_rings(edges: np.ndarray) -> Iterator[Ring]:
+    """Follow directed edges, keeping to the left at junctions, and cut off a ring whenever a point recurs."""
+    leaving: dict[Point, list[Point]] = defaultdict(list)
+    for start, end in edges.tolist():
+        leaving[tuple(start)].append(tuple(end))
+
+    def bearing(origin: Point, target: Point) -> float:
+        return math.atan2(target[1] - origin[1], target[0] - origin[0])
+
+    for origin in list(leaving):
+        path, places, here, back = [origin], {origin: 0}, origin, 0.0
+        while leaving[here]:
+            turns = [(back - bearing(here, target)) % math.tau for target in leaving[here]]
+            following = leaving[here].pop(turns.index(min(turns)))
+            here, back = following, bearing(following, here)
+            if here in places:
+                yield np.array([*path[places[here] :], here])
+                while path[-1] != here:
+                    del places[path.pop()]
+            else:
+                places[here] = len(path)
+                path.append(here)
+
+
+def dissolve(shape: Shape) -> Shape:
+    """Redraw the area that tidied rings enclose: shells merge, and a hole cuts only what lies in its shell."""
+    outlines = Outlines([shape])
+    pieces = _split_edges(outlines)
+    step = pieces[:, 1] - pieces[:, 0]
+    leftward = step[:, ::-1] * (-1, 1) / np.hypot(*step.T)[:, None] * _PROBE_DEGREES
+    left, right = (_is_covered(outlines, pieces.mean(axis=1) + offset) for offset in (leftward, -leftward))
+    rings = list(_trace_rings(np.vstack([pieces[left & ~right], pieces[right & ~left, ::-1]])))
+    return assemble([r for r in rings if signed_area(r) > 0], [r for r in rings if signed_area(r) < 0])

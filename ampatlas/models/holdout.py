@@ -1,0 +1,8 @@
+"""The records that models are tested on and never learn from."""
+
+HELD_OUT_PERCENT = 20
+
+
+def is_held_out(label: str) -> str:
+    """SQL that picks the same labelled records in every run, whatever their label and however they are stored."""
+    return f"{label} IS NOT NULL AND pmod(xxhash64('held out', record_id), 100) < {HELD_OUT_PERCENT}"
