@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ampatlas.functions.expressions import derive, named
 from ampatlas.operators.joins import attach_group_values
+from ampatlas.session import checkpoint
 
 REGISTER = "register"
 REFRESH = "refresh"
@@ -32,14 +33,26 @@ def _latest_editions(rows: DataFrame) -> DataFrame:
     )
 
 
-def newer_editions(incoming: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The rows of each dataset's latest incoming edition, unless `stored` has that edition or a later one."""
-    winners = _latest_editions(incoming)
-    if stored is not None:
-        known = _latest_editions(stored).selectExpr("group_key", "latest AS known")
-        winners = winners.join(known, "group_key", "left").where("ifnull(latest > known, true)")
-    marked = attach_group_values(incoming, "dataset_id", winners.select("group_key", "latest", "lines"), "lines", ["record_id"])
-    return marked.where(f"{EDITION} <=> latest").selectExpr(*incoming.columns)
+def _rows_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that belong to the `latest` edition of a `chosen` dataset."""
+    marked = attach_group_values(rows, "dataset_id", chosen.select("group_key", "latest", "lines"), "lines", ["record_id"])
+    return marked.where(f"{EDITION} = latest").selectExpr(*rows.columns)
+
+
+def replacements(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the datasets that a merge has to rewrite, as two tables.
+
+    First the incoming rows of editions that are newer than any stored one. Then, for datasets that are stored in
+    several editions and get no newer one, the stored rows of their latest.
+    """
+    known = checkpoint(_latest_editions(stored))
+    newer = (
+        _latest_editions(incoming)
+        .join(known.selectExpr("group_key", "latest AS known"), "group_key", "left")
+        .where("ifnull(latest > known, true)")
+    )
+    mixed = known.where("editions > 1").join(newer, "group_key", "left_anti")
+    return _rows_of(incoming, newer), _rows_of(stored, mixed)
 
 
 def changed_datasets(register: DataFrame, refreshes: DataFrame) -> DataFrame:

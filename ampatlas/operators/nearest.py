@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ampatlas.functions.expressions import derive, double, named
@@ -110,18 +111,20 @@ def _visit_tiles(
     points: DataFrame, tiles: DataFrame, visit: Callable[[_Tile, pa.RecordBatch], pa.RecordBatch], added: str
 ) -> DataFrame:
     """Bring points together with the targets of their `tile`, in groups of about `TASK_POINTS` at most."""
+    demand = F.broadcast(points.groupBy("tile").agg(*named(copies=f"ceil(count(*) / {TASK_POINTS})")))
+    dealt = derive(points.join(demand, "tile"), copy=F.pmod(F.xxhash64(*points.columns), "copies")).drop("copies")
+    copied = derive(tiles.join(demand, "tile"), copy="explode(sequence(0L, copies - 1))").drop("copies")
+    schema = _widened(dealt, added)
+    arrow_schema = to_arrow_schema(schema)
 
     def visit_group(group: pa.Table, targets: pa.Table) -> pa.Table:
         if not group.num_rows:
-            return pa.table({})
+            return arrow_schema.empty_table()
         tile = _Tile(targets)
-        return pa.Table.from_batches([visit(tile, batch) for batch in group.to_batches(_BATCH_POINTS)])
+        return pa.Table.from_batches(visit(tile, batch) for batch in group.to_batches(_BATCH_POINTS)).cast(arrow_schema)
 
-    demand = F.broadcast(points.groupBy("tile").agg(*named(copies=f"ceil(count(*) / {TASK_POINTS})")))
-    dealt = derive(points.join(demand, "tile"), copy=F.pmod(F.xxhash64(*points.columns), "copies")).drop("copies")
-    copied = derive(tiles.join(demand, "tile"), copy="explode(sequence(0L, copies - 1))").drop("copies")
     groups = dealt.groupBy("tile", "copy").cogroup(copied.groupBy("tile", "copy"))
-    return groups.applyInArrow(visit_group, _widened(dealt, added)).drop("tile", "copy")
+    return groups.applyInArrow(visit_group, schema).drop("tile", "copy")
 
 
 def _search_tiled(points: DataFrame, targets: Measured, slack: float) -> DataFrame:

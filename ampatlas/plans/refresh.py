@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ampatlas.functions.expressions import derive
 from ampatlas.operators.checks import require_equal
 from ampatlas.operators.cleaning import parse_coordinates, parse_equipment, standardise_operators
-from ampatlas.operators.editions import REFRESH, REGISTER, newer_editions, with_origin
+from ampatlas.operators.editions import REFRESH, REGISTER, replacements, with_origin
 from ampatlas.operators.regions import RegionIndex
 from ampatlas.operators.summaries import summarise_regions, tally_locations
 from ampatlas.schemas import REGION_FIELDS
+from ampatlas.session import checkpoint
 from ampatlas.sources.published import KeyedTable, Table
 
 _LOCATED_COLUMNS = (
@@ -42,16 +43,15 @@ class StoredRegister(KeyedTable):
         """What is stored for the raw rows of new editions."""
         return rows
 
-    def _apply(self, rows: DataFrame) -> None:
-        self.upsert(self._prepare(newer_editions(rows, self.read() if self.exists() else None)))
-
     def load_register(self, register: DataFrame) -> None:
-        """Take in the first downloads, in which no line is delivered twice."""
-        self._apply(with_origin(register, REGISTER))
+        """Store the register as the starting table, unless an earlier run has done so."""
+        if not self.exists():
+            self.upsert(self._prepare(with_origin(register, REGISTER)))
 
     def merge_refreshes(self, refreshes: DataFrame) -> None:
-        """Take in later downloads. A line that was delivered twice counts once."""
-        self._apply(with_origin(refreshes.distinct(), REFRESH))
+        """Take in later downloads, leaving one edition of each dataset. A line delivered twice counts once."""
+        arrived, kept = replacements(self.read(), checkpoint(with_origin(refreshes.distinct(), REFRESH)))
+        self.upsert(self._prepare(arrived).unionByName(kept))
 
 
 class LocatedRegister(StoredRegister):

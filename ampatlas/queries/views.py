@@ -51,6 +51,11 @@ def positioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_coordinates(register(spark, data_dir))
 
 
+def to_locate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`positioned`, on all cores even if the register is small, since locating is the costliest step per row."""
+    return cleaning.parse_coordinates(spread(register(spark, data_dir), "record_id"))
+
+
 def equipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with typed coordinates and equipment. Operators are tidied, but no alias is applied."""
     return cleaning.parse_equipment(positioned(spark, data_dir))
@@ -63,13 +68,13 @@ def standardised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its region or the reason why it has none."""
-    return region_index(spark, data_dir).assign(positioned(spark, data_dir))
+    return region_index(spark, data_dir).assign(to_locate(spark, data_dir))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that have a region, with its attributes and their equipment. Names and addresses are still raw."""
     index = region_index(spark, data_dir)
-    placed = index.describe(index.assign(positioned(spark, data_dir)).where("reject_reason IS NULL"))
+    placed = index.describe(index.assign(to_locate(spark, data_dir)).where("reject_reason IS NULL"))
     return cleaning.standardise_operators(cleaning.parse_equipment(placed), aliases(spark, data_dir))
 
 

@@ -27,3 +27,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Run a test as it is, and again with limits so low that operators take the paths meant for large inputs."""
+    if request.param == "shuffled":
+        monkeypatch.setattr("ampatlas.operators.joins.MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr("ampatlas.operators.regions.MAX_BROADCAST_VERTICES", 0)
+        monkeypatch.setattr("ampatlas.operators.nearest.TILE_TARGETS", 25)
+        monkeypatch.setattr("ampatlas.operators.nearest.TASK_POINTS", 40)
+    return request.param
