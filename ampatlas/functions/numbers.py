@@ -31,6 +31,11 @@ def to_whole_number(text: str) -> str:
     return f"if({matches(text, PLAIN_INTEGER)} IS NOT false, try_cast({text} AS bigint), {general})"
 
 
+def array_sum(values: str) -> str:
+    """The sum of an array of numbers, as a double."""
+    return f"aggregate({values}, 0D, (so_far, term) -> so_far + term)"
+
+
 def round_to_millimetres(metres: str) -> str:
     """Round to three places without the detour through decimals that `round` takes on every row."""
     return f"(rint({metres} * 1000) / 1000 + 0D)"

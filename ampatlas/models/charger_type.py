@@ -7,14 +7,16 @@ under any partitioning, which a model fitted by summing gradients does not.
 from pyspark.sql import DataFrame
 
 from ampatlas.functions.expressions import derive, named
-from ampatlas.models.holdout import is_held_out
-from ampatlas.operators.joins import measure
+from ampatlas.models.features import apply_model, encode_records, training_rows
 from ampatlas.session import checkpoint
 
-# Each feature is a category, in which null is a value. None of them looks at the type text or the status.
+# Null is a value of every feature. None of them looks at the type text, or at the status that comes from it.
 FEATURES = {
-    "rating": "struct(round(4 * log2(ifnull(charger_power_kw, charger_power_max_kw))), charger_rating_is_complex,"
-    " if(charger_rating_needs_review, charger_rating, NULL))",
+    "prior": "NULL",
+    "rating": """
+        rint(4 * log2(ifnull(charger_power_kw, charger_power_max_kw))),
+        charger_rating_is_complex,
+        if(charger_rating_needs_review, charger_rating, NULL)""",
     "operator": "operator_standardised",
     "plugs": "floor(log2(number_of_plugs))",
     "position": "if(coordinate_invalid, NULL, struct(floor(latitude), floor(longitude)))",
@@ -24,21 +26,15 @@ FEATURES = {
 _PRIOR_RECORDS = 2
 
 
-def label_records(cleaned: DataFrame) -> DataFrame:
-    """Add the label `known_type`, and `held_out`."""
-    return derive(cleaned, known_type="charger_type", held_out=is_held_out("charger_type"))
+def encode(cleaned: DataFrame) -> DataFrame:
+    """The features of every record, with the label `known_type`."""
+    return encode_records(cleaned, FEATURES, "charger_type", "known_type")
 
 
-def _category(feature: str) -> str:
-    return f"xxhash64('{feature}', {FEATURES.get(feature, 'NULL')})"
-
-
-def train(labelled: DataFrame) -> DataFrame:
+def train(encoded: DataFrame) -> DataFrame:
     """The model: for each `feature` and `category`, the `weight` that it adds to the log-odds of DC."""
-    categories = ", ".join(f"struct('{feature}', {_category(feature)})" for feature in ("prior", *FEATURES))
     counts = checkpoint(
-        labelled.where("known_type IS NOT NULL AND NOT held_out")
-        .selectExpr("known_type", f"inline(array({categories})) AS (feature, category)")
+        training_rows(encoded, FEATURES, "known_type")
         .groupBy("feature", "category")
         .agg(*named(dc="count_if(known_type = 'DC')", ac="count_if(known_type = 'AC')"))
     )
@@ -48,16 +44,13 @@ def train(labelled: DataFrame) -> DataFrame:
     return derive(counts, overall=overall).selectExpr("feature", "category", "dc", "ac", f"{weight} AS weight")
 
 
-def score(records: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `dc_probability` and `suggested_type`. A category that the model has not seen says nothing."""
-    weights = measure(model.select("category", "weight")).for_join()
-    features = ("prior", *FEATURES)
-    scored = derive(records, **{f"_{feature}": _category(feature) for feature in features})
-    for feature in features:
-        scored = scored.join(weights.toDF(f"_{feature}", f"_{feature}_weight"), f"_{feature}", "left")
-    log_odds = " + ".join(f"ifnull(_{feature}_weight, 0)" for feature in features)
-    return scored.selectExpr(
-        *records.columns,
+def score(encoded: DataFrame, model: DataFrame) -> DataFrame:
+    """Each record's `dc_probability` and `suggested_type`. A category that the model has not seen says nothing."""
+    log_odds = " + ".join(f"ifnull({name}_value, 0)" for name in FEATURES)
+    return apply_model(encoded, FEATURES, model, "weight").selectExpr(
+        "record_id",
+        "known_type",
+        "held_out",
         f"1 / (1 + exp(-({log_odds}))) AS dc_probability",
         "if(dc_probability >= 0.5, 'DC', 'AC') AS suggested_type",
     )

@@ -9,12 +9,12 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from ampatlas.functions.expressions import derive, derive_once, literal, named
+from ampatlas.functions.expressions import derive_once, let, literal, named
 from ampatlas.functions.projection import albers
 from ampatlas.functions.text import capture
 from ampatlas.models.medians import quantile_from_counts
 from ampatlas.operators.crs import project_points
-from ampatlas.operators.joins import attach_group_values
+from ampatlas.operators.joins import look_up
 from ampatlas.session import checkpoint
 
 KINDS = ("postcode", "locality", "council")
@@ -69,13 +69,19 @@ def learn_places(assigned: DataFrame) -> DataFrame:
         .count()
     )
     by_axis = votes.unpivot(["place", "count"], ["x", "y"], "axis", "value")
-    medians = quantile_from_counts(by_axis.groupBy("place", "axis", "value").agg(*named(count="sum(count)")), ["place", "axis"])
-    centres = medians.groupBy(*named(group_key="place")).agg(
-        *named(positions="max(support)", centre_x="max(if(axis = 'x', value, NULL))", centre_y="max(if(axis = 'y', value, NULL))")
+    medians = quantile_from_counts(
+        by_axis.groupBy("place", "axis", "value").agg(*named(count="sum(count)")), ["place", "axis"]
+    )
+    centres = medians.groupBy(*named(lookup_key="place")).agg(
+        *named(
+            positions="max(support)",
+            centre_x="max(if(axis = 'x', value, NULL))",
+            centre_y="max(if(axis = 'y', value, NULL))",
+        )
     )
     place = ["place", "centre_x", "centre_y"]
     distances = (
-        attach_group_values(votes, "place", centres, "positions", ["x", "y"])
+        look_up(votes, "place", centres, ["x", "y"], key_rows="positions")
         .where(f"positions >= {MIN_POSITIONS}")
         .groupBy(*place, *named(value=f"ceil(hypot(x - centre_x, y - centre_y) / {_BIN_M}) * {_BIN_M}"))
         .agg(*named(count="sum(count)"))
@@ -105,9 +111,9 @@ def flag_misplaced(named_records: DataFrame, places: DataFrame) -> DataFrame:
     records = project_points(named_records)
     for kind in KINDS:
         known = places.where(f"kind = '{kind}'").selectExpr(
-            "name AS group_key", "positions", f"struct(centre_x, centre_y, radius_m) AS {kind}_place"
+            "name AS lookup_key", f"struct(centre_x, centre_y, radius_m) AS {kind}_place"
         )
-        records = attach_group_values(records, f"{kind}_name", known, "positions", ["record_id"]).drop("positions")
+        records = look_up(records, f"{kind}_name", known)
     counted = derive_once(
         records,
         places_known=" + ".join(f"int({kind}_place IS NOT NULL)" for kind in KINDS),
@@ -115,7 +121,7 @@ def flag_misplaced(named_records: DataFrame, places: DataFrame) -> DataFrame:
     )
     slips = ", ".join(f"named_struct('name', '{name}', 'x', {x}, 'y', {y})" for name, (x, y) in _SLIPS.items())
     x, y = albers("slip.x", "slip.y")
-    fits = f"abs(slip.y) <= 90 AND exists(array(struct({x} AS x, {y} AS y)), p -> p.x IS NOT NULL AND {_count_far('p.x', 'p.y')} = 0)"
+    fits = "abs(slip.y) <= 90 AND " + let("p", f"struct({x} AS x, {y} AS y)", f"{_count_far('p.x', 'p.y')} = 0")
     return counted.selectExpr(
         "record_id",
         "sa4_code",
@@ -133,6 +139,6 @@ def flag_misplaced(named_records: DataFrame, places: DataFrame) -> DataFrame:
             WHEN places_far > 0 THEN 'address_conflict'
             ELSE 'consistent' END AS verdict""",
         "verdict = 'misplaced' AS is_misplaced",
-        f"""if(is_misplaced OR coordinate_invalid AND places_known > 0,
+        f"""if(is_misplaced OR coordinate_invalid AND places_known > 0 AND x_m IS NOT NULL,
             get(filter(array({slips}), slip -> {fits}), 0).name, NULL) AS likely_slip""",
     )

@@ -6,58 +6,53 @@ few models, so their own median is usually the very rating, and a median is what
 
 from pyspark.sql import DataFrame
 
-from ampatlas.functions.expressions import derive, named
-from ampatlas.models.holdout import is_held_out
+from ampatlas.functions.expressions import named
+from ampatlas.models.features import apply_model, encode_records, training_rows
 from ampatlas.models.medians import quantile_from_counts
-from ampatlas.operators.joins import measure
 
 _KIND = "coalesce(charger_type, if(is_upcoming, 'upcoming', 'unknown'))"
 
 # The groups that a record belongs to, most specific first. None of them looks at the rating.
-LEVELS = {
+FEATURES = {
     "operator": f"{_KIND}, operator_standardised",
     "plugs": f"{_KIND}, floor(log2(number_of_plugs))",
     "kind": _KIND,
     "overall": "NULL",
 }
-MIN_SUPPORT = {"operator": 1, "plugs": 30, "kind": 1, "overall": 1}
+
+# One record already says much about its operator, but the plug count says little, so its groups must be larger.
+MIN_PLUG_GROUP = 30
 
 # Powers within about 1% of each other share a bin.
 _BINS_PER_DOUBLING = 64
 
 
-def label_records(cleaned: DataFrame) -> DataFrame:
-    """The records with at most one power, with the label `known_power_kw` and `held_out`."""
+def encode(cleaned: DataFrame) -> DataFrame:
+    """The features of the records that have at most one power, with the label `known_power_kw`."""
     single = cleaned.where("NOT charger_rating_is_complex")
-    return derive(single, known_power_kw="charger_power_kw", held_out=is_held_out("charger_power_kw"))
-
-
-def _category(level: str) -> str:
-    return f"xxhash64('{level}', {LEVELS[level]})"
+    return encode_records(single, FEATURES, "charger_power_kw", "known_power_kw")
 
 
-def train(labelled: DataFrame) -> DataFrame:
-    """The model: the `median_kw` and `support` of each `level` and `category`."""
-    categories = ", ".join(f"struct('{level}', {_category(level)}, {MIN_SUPPORT[level]})" for level in LEVELS)
-    group = ["level", "category", "min_support"]
+def train(encoded: DataFrame) -> DataFrame:
+    """The model: the `median_kw` and `support` of each `feature` and `category`."""
     counts = (
-        labelled.where("known_power_kw IS NOT NULL AND NOT held_out")
-        .selectExpr("known_power_kw", f"inline(array({categories})) AS ({', '.join(group)})")
-        .groupBy(*group, *named(bin=f"floor({_BINS_PER_DOUBLING} * log2(known_power_kw))"))
+        training_rows(encoded, FEATURES, "known_power_kw")
+        .groupBy("feature", "category", *named(bin=f"floor({_BINS_PER_DOUBLING} * log2(known_power_kw))"))
         .agg(*named(value="min(known_power_kw)", count="count(*)"))
     )
-    medians = quantile_from_counts(counts, group).where("support >= min_support")
-    return medians.selectExpr("level", "category", "support", "value AS median_kw")
-
-
-def score(records: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `estimated_power_kw`, and `baseline_kw`, the median of all training records."""
-    medians = measure(model.select("category", "median_kw")).for_join()
-    scored = derive(records, **{f"_{level}": _category(level) for level in LEVELS})
-    for level in LEVELS:
-        scored = scored.join(medians.toDF(f"_{level}", f"_{level}_kw"), f"_{level}", "left")
-    estimate = f"coalesce({', '.join(f'_{level}_kw' for level in LEVELS)})"
-    return scored.selectExpr(*records.columns, f"{estimate} AS estimated_power_kw", "_overall_kw AS baseline_kw")
+    medians = quantile_from_counts(counts, ["feature", "category"])
+    return medians.where(f"feature != 'plugs' OR support >= {MIN_PLUG_GROUP}").withColumnRenamed("value", "median_kw")
+
+
+def score(encoded: DataFrame, model: DataFrame) -> DataFrame:
+    """Each record's `estimated_power_kw`, and `baseline_kw`, the median of all training records."""
+    return apply_model(encoded, FEATURES, model, "median_kw").selectExpr(
+        "record_id",
+        "known_power_kw",
+        "held_out",
+        f"coalesce({', '.join(f'{name}_value' for name in FEATURES)}) AS estimated_power_kw",
+        "overall_value AS baseline_kw",
+    )
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

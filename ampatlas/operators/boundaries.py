@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.expressions import derive, derive_once, let, literal, named
+from ampatlas.functions.numbers import array_sum
 from ampatlas.functions.projection import albers
 from ampatlas.geometry import wkb
 from ampatlas.geometry.validity import diagnose
@@ -148,7 +149,7 @@ def profile_geometries(features: DataFrame, by: Sequence[str] = ("ste_code26",))
 
 def _sum_over_edges(term: str) -> str:
     edges = f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> {term})"
-    return f"aggregate({edges}, 0D, (total, part) -> total + part)"
+    return array_sum(edges)
 
 
 def measure_geometries(features: DataFrame) -> DataFrame:
@@ -168,6 +169,6 @@ def measure_geometries(features: DataFrame) -> DataFrame:
         min_y_m="array_min(_rings.min_y)",
         max_x_m="array_max(_rings.max_x)",
         max_y_m="array_max(_rings.max_y)",
-        area_sqkm="aggregate(_rings.area, 0D, (total, part) -> total + part) / 1e6",
-        perimeter_m="aggregate(_rings.length, 0D, (total, part) -> total + part)",
+        area_sqkm=f"{array_sum('_rings.area')} / 1e6",
+        perimeter_m=array_sum("_rings.length"),
     ).drop("_rings")

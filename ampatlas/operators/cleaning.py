@@ -13,6 +13,7 @@ from ampatlas.functions.numbers import finite, to_number, to_whole_number
 from ampatlas.functions.text import capture, flag_match, is_word, tidy
 from ampatlas.operators.checks import require_columns
 from ampatlas.operators.duplicates import flag_duplicates
+from ampatlas.operators.joins import RECORD_ID, look_up
 from ampatlas.operators.quantiles import exact_quantiles
 from ampatlas.schemas import REGISTER_HEADERS, SILVER_COLUMNS, SOURCE_COLUMNS
 
@@ -37,17 +38,21 @@ def rename_headers(frame: DataFrame) -> DataFrame:
     return frame.withColumnsRenamed({header: header.lower() for header in REGISTER_HEADERS if header in present})
 
 
+def clean_addresses(frame: DataFrame) -> DataFrame:
+    """Tidy addresses, strip stray commas from their ends, and flag those that give only a locality."""
+    tidied = derive(frame, station_address=f"btrim({tidy('station_address')}, ', ')")
+    return derive(tidied, address_needs_review=flag_match("station_address", LOCALITY_ONLY))
+
+
 def clean_text_fields(frame: DataFrame) -> DataFrame:
-    """Tidy names and addresses, strip stray commas, and flag addresses that give only a locality."""
-    tidied = derive(
-        frame,
+    """Clean the address, and tidy the station name, the source and the council."""
+    return derive(
+        clean_addresses(frame),
         station_name=tidy("station_name"),
-        station_address=f"btrim({tidy('station_address')}, ', ')",
         source=tidy("source"),
         lga_name=tidy("lganame"),
         lga_name_raw="lganame",
     )
-    return derive(tidied, address_needs_review=flag_match("station_address", LOCALITY_ONLY))
 
 
 def parse_postcodes(frame: DataFrame) -> DataFrame:
@@ -129,18 +134,11 @@ def correct_spellings(frame: DataFrame, spellings: Mapping[str, str] = OPERATOR_
     return frame.replace(dict(spellings), subset=["operator"]) if spellings else frame
 
 
-def standardise_operators(
-    frame: DataFrame, aliases: DataFrame, spellings: Mapping[str, str] = OPERATOR_SPELLINGS
-) -> DataFrame:
-    """Correct the spelling of tidied labels, then apply the alias list, once, into `operator_standardised`.
-
-    Spark broadcasts the list if its files are small enough, and otherwise shuffles with skew splitting.
-    """
-    corrected = correct_spellings(frame, spellings)
-    names = aliases.selectExpr("operator_alias AS operator", "standard_name AS operator_standardised")
-    return derive(
-        corrected.join(names, "operator", "left"), operator_standardised="ifnull(operator_standardised, operator)"
-    )
+def standardise_operators(frame: DataFrame, aliases: DataFrame, row_id: Sequence[str] = RECORD_ID) -> DataFrame:
+    """Correct the spelling of tidied labels, then apply the alias list, once, into `operator_standardised`."""
+    names = aliases.selectExpr("operator_alias AS lookup_key", "standard_name AS operator_standardised")
+    matched = look_up(correct_spellings(frame), "operator", names, row_id)
+    return derive(matched, operator_standardised="ifnull(operator_standardised, operator)")
 
 
 def parse_equipment(frame: DataFrame) -> DataFrame:
@@ -154,7 +152,7 @@ def clean_rows(frame: DataFrame) -> DataFrame:
     return parse_equipment(parse_postcodes(clean_text_fields(parse_coordinates(identified))))
 
 
-def clean_register(raw: DataFrame, aliases: DataFrame, row_id: Sequence[str] = ("record_id",)) -> DataFrame:
+def clean_register(raw: DataFrame, aliases: DataFrame, row_id: Sequence[str] = RECORD_ID) -> DataFrame:
     """The Silver table: `row_id` and the 33 cleaned columns, one row per raw row.
 
     Duplicates are flagged before aliases apply, so two spellings of one operator count as different records.
@@ -162,4 +160,4 @@ def clean_register(raw: DataFrame, aliases: DataFrame, row_id: Sequence[str] = (
     raw = rename_headers(raw)
     require_columns(raw, [*row_id, *SOURCE_COLUMNS], "the register")
     flagged = flag_duplicates(flag_plug_outliers(clean_rows(raw)), row_id)
-    return standardise_operators(flagged, aliases).selectExpr(*row_id, *SILVER_COLUMNS)
+    return standardise_operators(flagged, aliases, row_id).selectExpr(*row_id, *SILVER_COLUMNS)

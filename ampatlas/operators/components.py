@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ampatlas.functions.expressions import named
-from ampatlas.operators.joins import attach_group_values, measure
+from ampatlas.operators.joins import look_up, measure
 from ampatlas.session import checkpoint
 
 MAX_TASK_LINKS = 250_000
@@ -33,15 +33,15 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node (`group_key`), its `leader` and its number of links."""
-    lower = f"least(named_struct('hash', xxhash64({seed}, a), 'node', a), named_struct('hash', xxhash64({seed}, b), 'node', b))"
-    ends = links.selectExpr("explode(array(a, b)) AS group_key", f"{lower} AS lower")
-    return ends.groupBy("group_key").agg(*named(leader="min(lower).node", degree="count(*)"))
+    """For each node (`lookup_key`), its `leader` and its number of links."""
+    first, second = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in "ab")
+    ends = links.selectExpr("explode(array(a, b)) AS lookup_key", f"least({first}, {second}) AS lower")
+    return ends.groupBy("lookup_key").agg(*named(leader="min(lower).node", degree="count(*)"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, other in ("ab", "ba"):
-        led = attach_group_values(links, end, leaders, "degree", ["a", "b"])
+        led = look_up(links, end, leaders, ["a", "b"], key_rows="degree")
         links = led.selectExpr(f"leader AS {end}", other).distinct()
     return links.where("a != b")
 
@@ -52,14 +52,12 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     passes = []
     while remainder.rows > max_task_links:
         leaders = checkpoint(_choose_leaders(remainder.frame, len(passes)))
-        passes.append(leaders.selectExpr("group_key AS node", "leader"))
+        passes.append(leaders.selectExpr("lookup_key AS node", "leader"))
         remainder = measure(_contract(remainder.frame, leaders))
 
     schema = remainder.frame.toDF("node", "component").schema
     labels = checkpoint(remainder.frame.coalesce(1).mapInArrow(_label_remainder, schema))
     for members in reversed(passes):
-        sizes = members.groupBy(*named(group_key="leader")).count()
-        groups = sizes.join(labels.withColumnRenamed("node", "group_key"), "group_key")
-        labelled = attach_group_values(members, "leader", groups, "count", ["node"])
+        labelled = look_up(members, "leader", labels.withColumnRenamed("node", "lookup_key"), ["node"])
         labels = labelled.selectExpr("node", "ifnull(component, leader) AS component")
     return labels

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ampatlas.functions.expressions import derive, double, let, named
 from ampatlas.operators import grid
 from ampatlas.operators.boundaries import from_wkb
-from ampatlas.operators.joins import attach_group_values
+from ampatlas.operators.joins import look_up
 from ampatlas.session import checkpoint
 
 
@@ -18,7 +18,7 @@ def _with_cell_size(shapes: DataFrame) -> DataFrame:
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
-    """One row per point (x, y) and `shape` whose valid `geometry` strictly contains it.
+    """One row per distinct point (x, y) and `shape` whose valid `geometry` strictly contains it.
 
     Each shape is cut along a grid that suits its size, and each point is looked up once in every grid in use.
     The join is on the cell, so a point meets only shapes that reach into its own cell.
@@ -27,10 +27,10 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     # Sizes are powers of four, so there are only a handful.
     sizes = [double(row.cell_size) for row in sized.select("cell_size").distinct().collect()]
     tiles = grid.tile_edges(grid.explode_edges(grid.explode_rings(sized)), by=("shape", "cell_size"))
+    cells = tiles.selectExpr("struct(cell_size, cell_x, cell_y) AS lookup_key", "shape", "tiles")
     probes = points.selectExpr("*", f"explode(cast(array({', '.join(sizes)}) AS array<double>)) AS cell_size")
-    candidates = derive(probes, cell_x="floor(x / cell_size)", cell_y="floor(y / cell_size)").join(
-        tiles.hint("merge"), ["cell_size", *grid.CELL]
-    )
+    own_cell = "struct(cell_size, floor(x / cell_size) AS cell_x, floor(y / cell_size) AS cell_y)"
+    candidates = look_up(probes, own_cell, cells, ["x", "y"]).where("shape IS NOT NULL")
     containing = let("hits", grid.ring_hits("tiles", "x", "y"), grid.shapes_containing("hits"))
     return candidates.where(f"size({containing}) > 0").select(*points.columns, "shape")
 
@@ -50,7 +50,7 @@ def count_locations_in_features(locations: DataFrame, features: DataFrame) -> Da
     inside = points_in_shapes(positions, derive(shapes, geometry=from_wkb("geometry_wkb")))
     counts = (
         inside.unionByName(keyed.selectExpr("shape", "1 AS copies"), allowMissingColumns=True)
-        .groupBy(*named(group_key="shape"))
+        .groupBy(*named(lookup_key="shape"))
         .agg(
             *named(
                 location_count="ifnull(sum(records), 0)",
@@ -59,5 +59,5 @@ def count_locations_in_features(locations: DataFrame, features: DataFrame) -> Da
             )
         )
     )
-    counted = attach_group_values(keyed.drop("geometry_wkb"), "shape", counts, "copies", ["feature_id"])
+    counted = look_up(keyed.drop("geometry_wkb"), "shape", counts, ["feature_id"], key_rows="copies")
     return counted.drop("shape", "copies")

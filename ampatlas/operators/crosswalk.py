@@ -60,7 +60,9 @@ def _linked_regions(regions: DataFrame, correspondence: DataFrame, figures: Data
     return linked.join(_figures_by_code(figures), ["state_code", "sa4_code_2021"], "left")
 
 
-def check_crosswalk(regions: DataFrame, correspondence: DataFrame, figures: DataFrame, strict: bool = False) -> DataFrame:
+def check_crosswalk(
+    regions: DataFrame, correspondence: DataFrame, figures: DataFrame, strict: bool = False
+) -> DataFrame:
     """Count each state's violations of `CROSSWALK_CHECKS`. In strict mode the first violated check fails."""
     of_links = (
         _linked_regions(regions, correspondence, figures)
@@ -133,12 +135,16 @@ def _shares(regions: DataFrame, correspondence: DataFrame) -> DataFrame:
         _links(correspondence)
         .where("sa4_code_2021 IS NOT NULL")
         .groupBy("sa4_code_2021", "sa4_code")
-        .agg(*named(ratio="max(if(ratio >= 0 AND ratio <= 1, ratio, NULL))", is_sound="bool_and(is_good AND is_mapped)"))
+        .agg(
+            *named(ratio="max(if(ratio >= 0 AND ratio <= 1, ratio, NULL))", is_sound="bool_and(is_good AND is_mapped)")
+        )
     )
     source = "OVER (PARTITION BY sa4_code_2021)"
     summed = derive(ratios, stated=f"ifnull(sum(ratio) {source}, 0)", unreadable=f"count_if(ratio IS NULL) {source}")
     scaled = f"stated > 1 OR unreadable = 0 AND stated > 1 - {_RATIO_TOLERANCE}"
-    shares = summed.join(_codes(regions).withColumnRenamed("state_code", "target_state"), "sa4_code", "left").selectExpr(
+    shares = summed.join(
+        _codes(regions).withColumnRenamed("state_code", "target_state"), "sa4_code", "left"
+    ).selectExpr(
         "sa4_code_2021",
         "if(target_state IS NULL, NULL, sa4_code) AS sa4_code",
         "target_state",

@@ -7,7 +7,7 @@ their date of publication, undated ones first; then by arrival; and a refresh be
 from pyspark.sql import DataFrame
 
 from ampatlas.functions.expressions import derive, named
-from ampatlas.operators.joins import attach_group_values
+from ampatlas.operators.joins import look_up
 from ampatlas.session import checkpoint
 
 REGISTER = "register"
@@ -26,16 +26,14 @@ def with_origin(rows: DataFrame, origin: str) -> DataFrame:
 
 
 def _latest_editions(rows: DataFrame) -> DataFrame:
-    """For each dataset (`group_key`): its `latest` edition, and how many `editions` and `lines` it has."""
-    editions = rows.groupBy("dataset_id", "published_at", "retrieved_at", "origin").count()
-    return editions.groupBy(*named(group_key="dataset_id")).agg(
-        *named(latest=f"max({EDITION})", editions="count(*)", lines="sum(count)")
-    )
+    """For each dataset (`lookup_key`): its `latest` edition, and how many `editions` it has."""
+    editions = rows.select("dataset_id", "published_at", "retrieved_at", "origin").distinct()
+    return editions.groupBy(*named(lookup_key="dataset_id")).agg(*named(latest=f"max({EDITION})", editions="count(*)"))
 
 
 def _rows_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows that belong to the `latest` edition of a `chosen` dataset."""
-    marked = attach_group_values(rows, "dataset_id", chosen.select("group_key", "latest", "lines"), "lines", ["record_id"])
+    marked = look_up(rows, "dataset_id", chosen.select("lookup_key", "latest"))
     return marked.where(f"{EDITION} = latest").selectExpr(*rows.columns)
 
 
@@ -48,10 +46,10 @@ def replacements(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, Dat
     known = checkpoint(_latest_editions(stored))
     newer = (
         _latest_editions(incoming)
-        .join(known.selectExpr("group_key", "latest AS known"), "group_key", "left")
+        .join(known.selectExpr("lookup_key", "latest AS known"), "lookup_key", "left")
         .where("ifnull(latest > known, true)")
     )
-    mixed = known.where("editions > 1").join(newer, "group_key", "left_anti")
+    mixed = known.where("editions > 1").join(newer, "lookup_key", "left_anti")
     return _rows_of(incoming, newer), _rows_of(stored, mixed)
 
 
@@ -59,7 +57,7 @@ def changed_datasets(register: DataFrame, refreshes: DataFrame) -> DataFrame:
     """The rows of the datasets that merging changes, marked as `is_old` (before it) and `is_new` (after it)."""
     rows = with_origin(register, REGISTER).unionByName(with_origin(refreshes.distinct(), REFRESH))
     changed = _latest_editions(rows).where("editions > 1 OR latest.is_refresh")
-    marked = attach_group_values(rows, "dataset_id", changed, "lines", ["origin", "record_id"]).where("lines > 0")
+    marked = look_up(rows, "dataset_id", changed).where("editions > 0")
     return derive(marked, is_old=f"origin = '{REGISTER}'", is_new=f"{EDITION} <=> latest").where("is_old OR is_new")
 
 

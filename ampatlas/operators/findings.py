@@ -7,7 +7,7 @@ Several of these read the tally more than once, so pass one that is stored or ch
 from pyspark.sql import DataFrame
 
 from ampatlas.functions.expressions import derive, literal, named
-from ampatlas.functions.numbers import format_fixed
+from ampatlas.functions.numbers import array_sum, format_fixed
 from ampatlas.operators.ranking import first_rows
 from ampatlas.operators.summaries import EXISTING, EXISTING_DC, locations_where, per_10000
 from ampatlas.settings import Study
@@ -38,7 +38,7 @@ def top_operators(tally: DataFrame, count: int = LEADERS) -> DataFrame:
     return listed.selectExpr("*", "inline(leaders)").selectExpr(
         *leaders.columns,
         "existing_locations / total AS share",
-        "aggregate(slice(leaders.existing_locations, 1, operator_rank), 0L, (a, b) -> a + b) / total AS cumulative_share",
+        f"{array_sum('slice(leaders.existing_locations, 1, operator_rank)')} / total AS cumulative_share",
     )
 
 
@@ -70,7 +70,9 @@ def dc_index(tally: DataFrame, population: DataFrame) -> DataFrame:
         f"sum({name}) OVER (PARTITION BY state_code)"
         for name in ("existing_locations", "dc_locations", "resident_population")
     )
-    rates = derive(counts, dc_share="try_divide(dc_locations, existing_locations)", dc_per_10000=per_10000("dc_locations"))
+    rates = derive(
+        counts, dc_share="try_divide(dc_locations, existing_locations)", dc_per_10000=per_10000("dc_locations")
+    )
     return rates.selectExpr(
         "sa4_code",
         "existing_locations",
@@ -85,7 +87,9 @@ def dc_index(tally: DataFrame, population: DataFrame) -> DataFrame:
 
 def _figures(tally: DataFrame, population: DataFrame, study: Study, competitors: DataFrame) -> DataFrame:
     """The headline figures, and the `top_three_names` among the `competitors`."""
-    regions = _by_region(tally, "gcc_name").join(population.select("sa4_code", "resident_population"), "sa4_code", "left")
+    regions = _by_region(tally, "gcc_name").join(
+        population.select("sa4_code", "resident_population"), "sa4_code", "left"
+    )
     leaders = first_rows(competitors, _LEADER_ORDER, LEADERS, "place").withColumnRenamed("existing_locations", "held")
     areas = {
         "focus": f"sa4_code = {literal(study.focus_region)}",

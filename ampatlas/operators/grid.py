@@ -128,7 +128,8 @@ def ring_hits(tiles: str, x: str, y: str) -> str:
 
 def shapes_containing(hits: str) -> str:
     """SQL for the shapes that strictly contain a point: in a shell, in none of its holes, and on no ring."""
-    excluded = "other.shape = hit.shape AND (other.inside IS NULL OR other.is_hole AND other.polygon_no = hit.polygon_no)"
+    in_hole = "other.is_hole AND other.polygon_no = hit.polygon_no"
+    excluded = f"other.shape = hit.shape AND (other.inside IS NULL OR {in_hole})"
     return f"array_distinct(filter({hits}, hit -> NOT exists({hits}, other -> {excluded})).shape)"
 
 

@@ -1,4 +1,4 @@
-"""Lookups against tables that grow with the data: broadcast when measured to be small, salted otherwise."""
+"""Lookups in tables that grow with the data: broadcast when measured to be small, salted otherwise."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ampatlas.functions.expressions import Expression, as_column, derive, named, quoted
+from ampatlas.functions.expressions import derive, named, quoted
 from ampatlas.session import checkpoint, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+RECORD_ID = ("record_id",)
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -28,23 +30,27 @@ class Measured:
         return self.size_bytes <= MAX_BROADCAST_BYTES
 
     def for_join(self) -> DataFrame:
-        """The table, marked for a broadcast join if it is small and for a shuffle join if not."""
+        """The table, marked to be broadcast if it is small and shuffled if not. For keys that cannot be hot."""
         return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
 
-def _size_of(value: str, kind: T.DataType) -> str:
+def _size_of(value: str, kind: T.DataType, depth: int = 0) -> str:
     if isinstance(kind, T.StructType):
-        return " + ".join(["16", *(_size_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+        fields = (_size_of(f"{value}.{quoted(field.name)}", field.dataType, depth) for field in kind)
+        return " + ".join(["16", *fields])
+    if isinstance(kind, T.ArrayType):
+        item = _size_of(f"item{depth}", kind.elementType, depth + 1)
+        return f"ifnull(aggregate({value}, 24L, (total{depth}, item{depth}) -> total{depth} + {item}), 8)"
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"16 + ifnull(octet_length({value}), 0)"
-    if isinstance(kind, T.ArrayType | T.MapType):
-        raise TypeError(f"Cannot bound the size of the collection {value}")
+    if isinstance(kind, T.MapType | T.VariantType):
+        raise TypeError(f"Cannot measure {value}")
     return "8"
 
 
 def measure(frame: DataFrame, weight: str = "1") -> Measured:
     """Checkpoint `frame`, and in the same pass count its rows, its bytes in memory and the sum of `weight`."""
-    row_size = " + ".join(["8", *(_size_of(quoted(field.name), field.dataType) for field in frame.schema)])
+    row_size = " + ".join(["8L", *(_size_of(quoted(field.name), field.dataType) for field in frame.schema)])
     totals = Observation()
     kept = checkpoint(
         frame.observe(totals, *named(rows="count(*)", size_bytes=f"sum({row_size})", weight=f"sum({weight})"))
@@ -52,37 +58,42 @@ def measure(frame: DataFrame, weight: str = "1") -> Measured:
     return Measured(kept, **{name: value or 0 for name, value in totals.get.items()})
 
 
-def attach_group_values(
-    rows: DataFrame, key: Expression, groups: DataFrame, group_size: str, row_id: Sequence[str]
-) -> DataFrame:
-    """Give each row the values of its group: a window aggregate that no hot group can stall.
-
-    Args:
-        rows: The table to widen. Every row is kept; rows whose `key` is null or unlisted get nulls.
-        key: Computes a row's group. Use a struct for several columns; null fields then equal each other.
-        groups: One row per group, with that key in the column `group_key`.
-        group_size: The column of `groups` that counts the group's rows.
-        row_id: Columns that tell the rows of one group apart.
-    """
-    table = measure(groups, group_size)
-    keyed = rows.withColumn("group_key", as_column(key))
-    if table.is_small:
-        return keyed.join(table.for_join(), "group_key", "left").drop("group_key")
-
-    # A group is cut into pieces of at most one task's share, so fewer than `tasks` groups are cut at all.
-    tasks = shuffle_partitions(rows.sparkSession)
-    share = table.weight // tasks + 1
+def _salted_join(rows: DataFrame, table: DataFrame, sizes: Measured, size: str, row_id: Sequence[str]) -> DataFrame:
+    """Cut every key with more than one task's share of the rows into pieces. There are fewer such keys than tasks."""
+    share = sizes.weight // shuffle_partitions(rows.sparkSession) + 1
     hot = F.broadcast(
-        table.frame.where(f"{group_size} > {share}")
-        .groupBy(*named(_hash="xxhash64(group_key)"))
-        .agg(*named(_pieces=f"max(ceil(4 * {group_size} / {share}))"))
+        sizes.frame.where(f"{size} > {share}")
+        .groupBy(*named(_hash="xxhash64(lookup_key)"))
+        .agg(*named(_pieces=f"max(ceil(8 * {size} / {share}))"))
     )
 
-    def with_pieces(frame: DataFrame) -> DataFrame:
-        return derive(frame, _hash="xxhash64(group_key)").join(hot, "_hash", "left").drop("_hash")
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        marked = derive(frame, _hash="xxhash64(lookup_key)").join(hot, "_hash", "left")
+        return derive(marked, _salt=salt).drop("_hash", "_pieces")
 
     row_hash = f"xxhash64({', '.join(map(quoted, row_id))})"
-    left = derive(with_pieces(keyed), _salt=f"if(group_key IS NULL, {row_hash}, pmod({row_hash}, ifnull(_pieces, 1)))")
-    right = derive(with_pieces(table.frame), _salt="explode(sequence(0L, ifnull(_pieces, 1) - 1))")
-    joined = left.drop("_pieces").join(right.drop("_pieces").hint("merge"), ["group_key", "_salt"], "left")
-    return joined.drop("group_key", "_salt")
+    dealt = salted(rows, f"if(lookup_key IS NULL, {row_hash}, pmod({row_hash}, ifnull(_pieces, 1)))")
+    copied = salted(table, "explode(sequence(0L, ifnull(_pieces, 1) - 1))")
+    return dealt.join(copied.hint("merge"), ["lookup_key", "_salt"], "left").drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, key: str, table: DataFrame, row_id: Sequence[str] = RECORD_ID, key_rows: str | None = None
+) -> DataFrame:
+    """A left join that no hot key can stall.
+
+    Args:
+        rows: The table to widen. Rows whose key is null or not in `table` get nulls.
+        key: SQL for a row's key. Use a struct for several columns; null fields then equal each other.
+        table: What to look up, with its key in the column `lookup_key`.
+        row_id: Columns that tell the rows of one key apart.
+        key_rows: The column of `table` that already counts each key's rows. Without it they are counted if needed.
+    """
+    measured = measure(table, key_rows or "1")
+    keyed = derive(rows, lookup_key=key)
+    if measured.is_small or rows.isStreaming:
+        joined = keyed.join(measured.for_join(), "lookup_key", "left")
+    else:
+        sizes = measured if key_rows else measure(keyed.groupBy("lookup_key").count(), "count")
+        joined = _salted_join(keyed, measured.frame, sizes, key_rows or "count", row_id)
+    return joined.drop("lookup_key")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ampatlas.functions.expressions import derive, named
 from ampatlas.operators.components import connected_components
 from ampatlas.operators.duplicates import LIST_SEPARATOR
-from ampatlas.operators.joins import attach_group_values
+from ampatlas.operators.joins import look_up
 from ampatlas.session import checkpoint
 
 
@@ -44,7 +44,8 @@ def _prefix_links(labels: DataFrame) -> DataFrame:
         "case_key", "explode(sequence(1, regexp_count(case_key, ' '))) AS words"
     )
     prefixes = words.selectExpr("case_key AS a", "substring_index(case_key, ' ', words) AS b")
-    return prefixes.join(keys.toDF("b"), "b", "left_semi")
+    found = look_up(prefixes, "b", keys.selectExpr("case_key AS lookup_key", "true AS is_label"), ["a"])
+    return found.where("is_label").drop("is_label")
 
 
 def _alias_links(labels: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -62,13 +63,13 @@ def suggest_alias_groups(frame: DataFrame, aliases: DataFrame, column: str = "op
         labels.join(components.withColumnRenamed("node", "case_key"), "case_key", "left"),
         component="ifnull(component, case_key)",
     )
-    groups = members.groupBy(*named(group_key="component")).agg(
+    groups = members.groupBy(*named(lookup_key="component")).agg(
         *named(
             suggested_name="min(struct(-record_count, label)).label",
             group_labels="count(*)",
             group_records="sum(record_count)",
         )
     )
-    return attach_group_values(members, "component", groups, "group_labels", ["label"]).select(
+    return look_up(members, "component", groups, ["label"], key_rows="group_labels").select(
         "label", "record_count", "suggested_name", "group_labels", "group_records"
     )

@@ -2,7 +2,7 @@
 
 Targets are range-partitioned into tiles of bounded size. Each point is first searched in one tile near it, which
 bounds its distance, and then only in the other tiles that this bound reaches. Tiles that attract many points
-are copied, so no task gets more than a bounded share. Targets that fit in one tile are broadcast instead.
+are copied, so no task gets more than a bounded share. Targets that are counted to be few are broadcast.
 """
 
 import math
@@ -23,8 +23,9 @@ from ampatlas.operators.joins import Measured, measure
 from ampatlas.operators.regions import TIE_M, RegionIndex, misses
 from ampatlas.session import checkpoint
 
-TILE_TARGETS = 100_000
-TASK_POINTS = 200_000
+MAX_BROADCAST_TARGETS = 100_000
+TILE_TARGETS = 16_000
+TASK_POINTS = 64_000
 
 # Only the tiles' bounding boxes are broadcast. Beyond this many, tiles grow instead of multiplying.
 MAX_TILES = 1_000_000
@@ -34,7 +35,8 @@ _BATCH_POINTS = 8192
 # Added to every search radius, so that rounding never prunes the nearest target.
 _ROUNDING_M = 1e-6
 
-_NEAR = "near array<struct<distance:double,label:string>>"
+_NEAR_TYPE = "array<struct<distance:double,label:string>>"
+_NEAR = f"near {_NEAR_TYPE}"
 
 
 def _coordinates(table: pa.Table | pa.RecordBatch, *names: str) -> np.ndarray:
@@ -67,7 +69,9 @@ class _Tile:
 
         def follow(searches: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
             origins = points.take(searches, axis=1)
-            reached = squared_gap(origins, *self._tree.boxes(level, nodes)) <= (best[searches] + slack + _ROUNDING_M) ** 2
+            reached = squared_gap(
+                origins, *self._tree.boxes(level, nodes)
+            ) <= (best[searches] + slack + _ROUNDING_M) ** 2
             starts = self._start.take(self._tree.first_item(level, nodes), axis=1, mode="clip")
             np.minimum.at(best, searches, np.sqrt(((origins - starts) ** 2).sum(axis=0)) + _ROUNDING_M)
             return reached
@@ -129,7 +133,9 @@ def _visit_tiles(
 
 def _search_tiled(points: DataFrame, targets: Measured, slack: float) -> DataFrame:
     tiles = _cut_into_tiles(targets)
-    corners = named(x1="min(least(x1, x2))", y1="min(least(y1, y2))", x2="max(greatest(x1, x2))", y2="max(greatest(y1, y2))")
+    corners = named(
+        x1="min(least(x1, x2))", y1="min(least(y1, y2))", x2="max(greatest(x1, x2))", y2="max(greatest(y1, y2))"
+    )
     boxes = tiles.groupBy("tile").agg(*corners).toArrow()
     atlas = points.sparkSession.sparkContext.broadcast(boxes)
 
@@ -180,8 +186,8 @@ def join_nearest(points: DataFrame, targets: DataFrame, slack: float = 0.0) -> D
     """
     measured = measure(targets.select("label", "x1", "y1", "x2", "y2"))
     if not measured.rows:
-        return derive(points, near="cast(array() AS array<struct<distance:double,label:string>>)")
-    if measured.rows <= TILE_TARGETS and measured.is_small:
+        return derive(points, near=f"cast(array() AS {_NEAR_TYPE})")
+    if measured.rows <= MAX_BROADCAST_TARGETS and measured.is_small:
         return _search_broadcast(points, measured.frame, slack)
     return _search_tiled(points, measured, slack)
 
@@ -191,11 +197,14 @@ def nearest_regions(locations: DataFrame, index: RegionIndex) -> DataFrame:
     missed = project_points(misses(locations, index)).select("record_id", "x_m", "y_m", "nearby")
     searched = join_nearest(missed, index.projected_edges.withColumnRenamed("shape", "label"), TIE_M)
     # The index adds the regions whose projected shape holds the point, at distance 0.
-    entries = derive(searched, near="concat(near, cast(ifnull(nearby, array()) AS array<struct<distance:double,label:string>>))")
+    entries = derive(searched, near=f"concat(near, cast(ifnull(nearby, array()) AS {_NEAR_TYPE}))")
     least = derive(entries, least="array_min(near.distance)")
     tied = derive(least, tied=f"array_distinct(filter(near, entry -> entry.distance - least <= {double(TIE_M)}).label)")
     return tied.selectExpr(
-        "record_id", "array_min(tied) AS sa4_code", "round(least, 3) AS distance_m", "bigint(size(tied)) AS tied_regions"
+        "record_id",
+        "array_min(tied) AS sa4_code",
+        "round(least, 3) AS distance_m",
+        "bigint(size(tied)) AS tied_regions",
     )
 
 

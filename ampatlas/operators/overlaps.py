@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame
 
 from ampatlas.functions.expressions import derive, derive_once, double, named
+from ampatlas.functions.numbers import array_sum
 from ampatlas.functions.planar import edges_cross, on_edge
 from ampatlas.operators import grid
 from ampatlas.operators.crs import with_epsg
@@ -22,7 +23,7 @@ _PAIR = ("code_a", "code_b")
 def _directed_edges(rings: DataFrame) -> DataFrame:
     """The rings' edges, each turned so that its region lies to its left."""
     term = "(v.x - ring[0].x) * (ring[(i + 1) % size(ring)].y - ring[pmod(i - 1, size(ring))].y)"
-    area = f"aggregate(transform(ring, (v, i) -> {term}), 0D, (total, part) -> total + part)"
+    area = array_sum(f"transform(ring, (v, i) -> {term})")
     edges = grid.explode_edges(derive_once(rings, forward=f"({area} > 0) = (ring_no = 0)"))
     turned = "if(forward, struct(x1, y1, x2, y2), struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
     return edges.selectExpr("shape", "x1", "y1", "x2", "y2", f"{turned} AS edge")

@@ -18,7 +18,9 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _SKETCH_BITS = 15
 
 
-def _row_per_column(frame: DataFrame, columns: Sequence[str], figures: Callable[[str], Mapping[str, Expression]]) -> DataFrame:
+def _row_per_column(
+    frame: DataFrame, columns: Sequence[str], figures: Callable[[str], Mapping[str, Expression]]
+) -> DataFrame:
     """Aggregate `figures(column)` for all columns at once, and give each column its own row."""
     rows = [F.struct(*named(column_name=literal(column), **figures(column))) for column in columns]
     return frame.agg(F.array(*rows).alias("rows")).selectExpr("inline(rows)")
@@ -51,7 +53,9 @@ def missingness_patterns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     flags = f"map_from_arrays(array({', '.join(map(literal, columns))}), nulls)"
     counts = (
         patterns.union(no_rows)
-        .selectExpr("rows", f"explode({flags}) AS (present_column, first)", f"explode({flags}) AS (missing_column, second)")
+        .selectExpr(
+            "rows", f"explode({flags}) AS (present_column, first)", f"explode({flags}) AS (missing_column, second)"
+        )
         .where("present_column != missing_column")
         .groupBy("present_column", "missing_column")
         .agg(*named(present_count="sum(if(first, 0, rows))", record_count="sum(if(NOT first AND second, rows, 0))"))
@@ -118,7 +122,9 @@ def histogram(frame: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Counts in equal-width bins between a column's extremes. A value on an inner edge goes to the higher bin."""
     tally = checkpoint(frame.groupBy(*named(value=quoted(column))).count()).where("value IS NOT NULL")
     low, high = tally.selectExpr("min(value)", "max(value)").first()
-    every_bin = frame.sparkSession.range(0 if low is None else bins, numPartitions=1).selectExpr("id AS bin", "0L AS count")
+    every_bin = frame.sparkSession.range(
+        0 if low is None else bins, numPartitions=1
+    ).selectExpr("id AS bin", "0L AS count")
     if low == high:
         place, low, high = str(bins // 2), float(low or 0) - 0.5, float(low or 0) + 0.5
     elif isinstance(frame.schema[column].dataType, IntegralType):
@@ -140,7 +146,9 @@ def histogram(frame: DataFrame, column: str, bins: int = 20) -> DataFrame:
 
 def density_grid(locations: DataFrame, cells_per_degree: int = 8) -> DataFrame:
     """Records, distinct positions and DC records in each occupied cell of a regular grid."""
-    cell = named(cell_x=f"int(floor(longitude * {cells_per_degree}))", cell_y=f"int(floor(latitude * {cells_per_degree}))")
+    cell = named(
+        cell_x=f"int(floor(longitude * {cells_per_degree}))", cell_y=f"int(floor(latitude * {cells_per_degree}))"
+    )
     return (
         locations.where("NOT coordinate_invalid")
         .groupBy(*cell)
@@ -175,5 +183,7 @@ def approximate_cardinality(enriched: DataFrame, state: str) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `table_name` and `row_count` of several tables."""
-    counts = [table.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count") for name, table in tables.items()]
+    counts = [
+        table.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count") for name, table in tables.items()
+    ]
     return reduce(DataFrame.union, counts)

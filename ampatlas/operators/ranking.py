@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from ampatlas.functions.expressions import derive, named
-from ampatlas.operators.joins import attach_group_values
+from ampatlas.operators.joins import look_up
 from ampatlas.session import checkpoint
 
 
@@ -39,5 +39,5 @@ def rank_descending(frame: DataFrame, by: Sequence[str], value: str, row_id: Seq
     key = f"struct({', '.join([*by, value])})"
     ahead = f"PARTITION BY {', '.join(by)} ORDER BY {value} DESC ROWS UNBOUNDED PRECEDING"
     ties = frame.groupBy(*by, value).agg(*named(_tied="count(*)"))
-    ranks = ties.selectExpr(f"{key} AS group_key", "_tied", f"sum(_tied) OVER ({ahead}) - _tied + 1 AS {name}")
-    return attach_group_values(frame, key, ranks, "_tied", row_id).drop("_tied")
+    ranks = ties.selectExpr(f"{key} AS lookup_key", "_tied", f"sum(_tied) OVER ({ahead}) - _tied + 1 AS {name}")
+    return look_up(frame, key, ranks, row_id, key_rows="_tied").drop("_tied")

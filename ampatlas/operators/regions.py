@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ampatlas.functions.expressions import derive, double, let, named
+from ampatlas.functions.numbers import array_sum
 from ampatlas.functions.projection import METRES_PER_DEGREE, albers
 from ampatlas.operators import grid
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.crs import align_crs, epsg_of, make_points, project_edges
+from ampatlas.operators.joins import RECORD_ID
 from ampatlas.schemas import REGION_FIELDS
 from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY
@@ -25,6 +27,9 @@ TIE_M = 0.001
 # The index takes a few hundred bytes per vertex. Beyond this size it is shuffled instead of broadcast.
 MAX_BROADCAST_VERTICES = 1_000_000
 
+# Finer cells cost more to build but spare more points the edge tests, so a larger cluster gets more of them.
+_MAX_EXTRA_CELLS = 1_000_000
+
 # In a shuffle, the points of one cell are dealt out over this many tasks before skew splitting has to step in.
 _SHUFFLE_SALTS = 32
 
@@ -47,9 +52,9 @@ def fallback_outcome(tolerance: str) -> str:
 class RegionIndex:
     """Regions cut into grid cells: in degrees for containment, and in metres for distances.
 
-    Cells are sized so that there are a few of them per vertex, and no more than about one per edge along
-    the borders. The vertex count therefore bounds the index. A small index is broadcast, so that points
-    are neither shuffled nor grouped, however many of them share a position. The joins also work on streams.
+    Cells are sized by the number of vertices, and are no shorter than the mean edge, so the vertex count bounds
+    the index. A small index is broadcast, and points are then neither shuffled nor grouped, however many of them
+    share a position. The joins also work on streams.
 
     Args:
         regions: Features with the boundary attributes and a `geometry` in a declared system.
@@ -63,7 +68,7 @@ class RegionIndex:
         regions: DataFrame,
         tolerance_m: float = DEFAULT_STUDY.tolerance_m,
         keep: bool = False,
-        row_id: Sequence[str] = ("record_id",),
+        row_id: Sequence[str] = RECORD_ID,
     ):
         if not 0 <= tolerance_m < math.inf:
             raise ValueError(f"The tolerance must be a distance in metres, not {tolerance_m}")
@@ -87,13 +92,14 @@ class RegionIndex:
             .selectExpr(
                 "sum(size(ring))",
                 "sum((array_max(ring.x) - array_min(ring.x)) * (array_max(ring.y) - array_min(ring.y)))",
-                f"sum(aggregate(transform(ring, (v, i) -> {step}), 0D, (total, step) -> total + step))",
+                f"sum({array_sum(f'transform(ring, (v, i) -> {step})')})",
             )
             .first()
         )
         if not length:
             return 0, 1.0
-        cells = vertices + min(3 * vertices, MAX_BROADCAST_VERTICES // 2)
+        cores = self._rings.sparkSession.sparkContext.defaultParallelism
+        cells = vertices + min(vertices * cores // 2, _MAX_EXTRA_CELLS)
         return vertices, max(math.sqrt(area / cells), length / vertices)
 
     @cached_property

@@ -40,8 +40,12 @@ def _repair_shape(shape: wkb.Shape, stated_sqkm: float | None) -> tuple[str, byt
     readings = {"overlaps_dissolved": dissolve(tidied)}
     if fault == "self_intersection":
         untangled = _map_rings(tidied, untangle_ring)
-        readings = {"vertices_reordered": untangled if diagnose([untangled]) == ["valid"] else dissolve(untangled)} | readings
-    valid = [name for name, status in zip(readings, diagnose(list(readings.values())), strict=True) if status == "valid"]
+        readings = {
+            "vertices_reordered": untangled if diagnose([untangled]) == ["valid"] else dissolve(untangled)
+        } | readings
+    valid = [
+        name for name, status in zip(readings, diagnose(list(readings.values())), strict=True) if status == "valid"
+    ]
     # A tangled ring may be one outline out of order, or really be several lobes. The stated area tells which.
     if stated_sqkm and stated_sqkm > 0:
         valid.sort(key=lambda name: abs(_rough_sqkm(readings[name]) - stated_sqkm))
@@ -53,7 +57,9 @@ def _repair_batch(geometries: pa.Array, areas: pa.Array) -> pa.Array:
         geometry and _repair_shape(wkb.decode(geometry)[1], area)
         for geometry, area in zip(geometries.to_pylist(), areas.to_pylist(), strict=True)
     ]
-    return pa.array([repair or (None, None) for repair in repairs], pa.struct({"method": pa.string(), "wkb": pa.binary()}))
+    return pa.array(
+        [repair or (None, None) for repair in repairs], pa.struct({"method": pa.string(), "wkb": pa.binary()})
+    )
 
 
 def repair_features(features: DataFrame) -> DataFrame:
@@ -72,6 +78,6 @@ def repair_features(features: DataFrame) -> DataFrame:
         geometry_wkb="ifnull(repair.wkb, geometry_wkb)",
         status_before="status",
         status_after="if(repair.wkb IS NULL, status, 'valid')",
-        outcome="CASE WHEN status = 'valid' THEN 'unchanged' WHEN repair.wkb IS NULL THEN 'unrepairable' ELSE 'repaired' END",
+        outcome="if(status = 'valid', 'unchanged', if(repair.wkb IS NULL, 'unrepairable', 'repaired'))",
         repair_method="repair.method",
     ).drop("repair", "status", "geometry_type", "vertex_count")

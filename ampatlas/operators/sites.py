@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ampatlas.functions.expressions import derive, double, named
 from ampatlas.operators.components import connected_components
 from ampatlas.operators.crs import project_points
-from ampatlas.operators.joins import attach_group_values, measure
+from ampatlas.operators.joins import look_up, measure
 from ampatlas.session import checkpoint
 
 # A cell's side as a share of the linking distance. Linked positions are then at most two cells apart.
@@ -69,9 +69,10 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
 
 def _split_parts(positions: DataFrame, doubtful: DataFrame, side: float) -> DataFrame:
     """The positions of the doubtful parts, each moved into a finer `part` of its `parent`."""
-    wanted = doubtful.selectExpr("inline(array(a, b))").select("cell", "part", "positions").distinct()
+    wanted = doubtful.selectExpr("inline(array(a, b))").selectExpr("part AS lookup_key", "cell", "positions").distinct()
     alone = "named_struct('operator', operator, 'x', x_m, 'y', y_m, 'is_position', true)"
-    members = positions.select("operator", "x_m", "y_m", "first_id", "part").join(measure(wanted).for_join(), "part")
+    candidates = positions.select("operator", "x_m", "y_m", "first_id", "part")
+    members = look_up(candidates, "part", wanted, ["first_id"]).where("cell IS NOT NULL")
     return derive(members, parent="part", part=f"if(positions <= {_SPLIT**2}, {alone}, {_grid_part(side)})")
 
 
@@ -115,15 +116,13 @@ def cluster_sites(locations: DataFrame, distance_m: float = 10.0) -> DataFrame:
     labels = connected_components(_link_cells(positions, cells, distance_m)).withColumnRenamed("node", "cell")
     shared = cells.join(measure(labels).for_join(), "cell", "left").where("component IS NOT NULL OR records > 1")
     shared = checkpoint(shared.selectExpr("part", "cell", "records", "positions", "ifnull(component, cell) AS site"))
-    sites = shared.groupBy(*named(group_key="site")).agg(
+    sites = shared.groupBy(*named(lookup_key="site")).agg(
         *named(site_id="min(cell)", site_records="sum(records)", site_positions="sum(positions)", cells="count(*)")
     )
-    site_of_cell = attach_group_values(shared, "site", sites, "cells", ["cell"]).selectExpr(
-        "part AS group_key", "records", "site_id", "site_records", "site_positions"
-    )
-    clustered = attach_group_values(
-        records, f"if(operator != '', {cell_key}, NULL)", site_of_cell, "records", ["record_id"]
+    site_of_cell = look_up(shared, "site", sites, ["cell"], key_rows="cells").selectExpr(
+        "part AS lookup_key", "records", "site_id", "site_records", "site_positions"
     )
+    clustered = look_up(records, f"if(operator != '', {cell_key}, NULL)", site_of_cell, key_rows="records")
     return clustered.selectExpr(
         "record_id",
         "ifnull(site_id, record_id) AS site_id",

@@ -142,4 +142,6 @@ def per_capita_coverage(tally: DataFrame, population: DataFrame, year: int) -> D
 def summarise_regions_with_population(tally: DataFrame, population: DataFrame) -> DataFrame:
     """The region summary, widened by the population fields and by the existing counts and their rates."""
     rates = with_coverage_rates(count_existing(tally), population.select("sa4_code", *POPULATION_FIELDS))
-    return summarise_regions(tally).join(rates.select("sa4_code", *POPULATION_FIELDS, *COVERAGE_COLUMNS[-4:]), "sa4_code")
+    return summarise_regions(tally).join(
+        rates.select("sa4_code", *POPULATION_FIELDS, *COVERAGE_COLUMNS[-4:]), "sa4_code"
+    )

@@ -28,7 +28,9 @@ SCOPE = "Location records of the published Silver snapshot whose status is known
 def _hash_inputs(warehouse: Warehouse) -> DataFrame:
     folders = [table.current().folder for table in (warehouse.enriched, warehouse.population)]
     files = warehouse.spark.read.format("binaryFile").load(folders)
-    return files.selectExpr("substring_index(path, '/', -4) AS file", "length AS size_bytes", "sha2(content, 256) AS sha256")
+    return files.selectExpr(
+        "substring_index(path, '/', -4) AS file", "length AS size_bytes", "sha2(content, 256) AS sha256"
+    )
 
 
 def publish_evidence(warehouse: Warehouse, sidecars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -44,7 +46,9 @@ def publish_evidence(warehouse: Warehouse, sidecars: DataFrame, study: Study = D
         lambda: checkpoint(headline_figures(tally, warehouse.population.read(), study)),
         lambda: sorted(top_operators(tally).collect()),
         # There is one row per region of one state, so a single ordered file is in order.
-        lambda: density.coalesce(1).sortWithinPartitions("sa4_code").write.csv(f"{version.folder}/{DENSITY}", **CSV_OPTIONS),
+        lambda: density.coalesce(1).sortWithinPartitions("sa4_code").write.csv(
+            f"{version.folder}/{DENSITY}", **CSV_OPTIONS
+        ),
         lambda: downloads.write.json(f"{version.folder}/{DOWNLOADS}"),
         lambda: _hash_inputs(warehouse).write.json(f"{version.folder}/{HASHES}"),
     )

@@ -64,7 +64,9 @@ def publish_boundary_files(archives: DataFrame, folder: object, study: Study = D
     statuses = checkpoint(judged.union(unread))
 
     passed = measure(statuses.where("status = 'published'").select("file_id"))
-    kept = features.where(f"ste_code26 = {literal(study.state)} AND status = 'valid'").join(passed.for_join(), "file_id")
+    kept = features.where(
+        f"ste_code26 = {literal(study.state)} AND status = 'valid'"
+    ).join(passed.for_join(), "file_id")
     regions = kept.selectExpr("file_id", *REGION_ATTRIBUTES, "geometry_wkb AS geometry")
     GeoTable(archives.sparkSession, folder, "MultiPolygon").publish(with_epsg(regions, "geometry", GDA2020))
     return statuses

@@ -5,6 +5,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from ampatlas.session import checkpoint
 from ampatlas.sources import storage
 from ampatlas.sources.published import Table
 
@@ -19,11 +20,11 @@ def train_and_score(method: ModuleType, cleaned: DataFrame, model: Table) -> Dat
     Args:
         method: `models.charger_type` or `models.power`.
         cleaned: Records with parsed equipment and coordinates, and standardised operators.
-        model: Where to publish. Later downloads are scored with `method.score(records, model.read())`.
+        model: Where to publish. Later downloads are scored with `method.score(method.encode(...), model.read())`.
     """
-    labelled = method.label_records(cleaned)
-    version = model.stage(method.train(labelled))
-    scored = method.score(labelled, model.load(version))
+    encoded = checkpoint(method.encode(cleaned))
+    version = model.stage(method.train(encoded))
+    scored = method.score(encoded, model.load(version))
     evaluation = method.evaluate(scored).first().asDict()
     logger.info("Held-out test of %s: %s", model.path, evaluation)
     storage.write_json(f"{version.folder}/{EVALUATION}", evaluation)

@@ -13,15 +13,13 @@ from ampatlas.sources.published import Table
 def suggest_charger_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """AC or DC for every record, as learned from the records that have a type."""
     model = Table(spark, fresh_folder(spark, "charger-type-model"))
-    scored = train_and_score(charger_type, views.standardised(spark, data_dir), model)
-    return scored.selectExpr("record_id", "known_type", "held_out", "dc_probability", "suggested_type")
+    return train_and_score(charger_type, views.standardised(spark, data_dir), model)
 
 
 def estimate_missing_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """A power for every record without a compound rating, so that power comparisons can be tested for bias."""
     model = Table(spark, fresh_folder(spark, "power-model"))
-    scored = train_and_score(power, views.standardised(spark, data_dir), model)
-    return scored.selectExpr("record_id", "known_power_kw", "held_out", "estimated_power_kw")
+    return train_and_score(power, views.standardised(spark, data_dir), model).drop("baseline_kw")
 
 
 def flag_misplaced_locations(spark: SparkSession, data_dir: str) -> DataFrame:

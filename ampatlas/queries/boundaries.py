@@ -38,9 +38,8 @@ def geoparquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = derive(features, geometry=boundaries.normalise_wkb("geometry_wkb")).drop("epsg", "geometry_wkb")
     table = GeoTable(spark, fresh_folder(spark, "draft-regions"), "MultiPolygon")
     stored = table.publish(with_epsg(encoded, "geometry", GDA2020))
-    return stored.selectExpr(
-        "feature_id", "release_id", f"{epsg_of(stored, 'geometry')} AS epsg", *REGION_ATTRIBUTES, "hex(geometry) AS geometry_hex"
-    )
+    epsg = f"{epsg_of(stored, 'geometry')} AS epsg"
+    return stored.selectExpr("feature_id", "release_id", epsg, *REGION_ATTRIBUTES, "hex(geometry) AS geometry_hex")
 
 
 def project_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

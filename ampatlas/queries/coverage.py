@@ -30,7 +30,9 @@ def charger_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_capita_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing locations, and existing DC locations, per 10,000 residents of each region."""
-    return summaries.per_capita_coverage(views.tally(spark, data_dir), views.population(spark, data_dir), DEFAULT_STUDY.year)
+    return summaries.per_capita_coverage(
+        views.tally(spark, data_dir), views.population(spark, data_dir), DEFAULT_STUDY.year
+    )
 
 
 def region_dc_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,9 @@ def plug_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rating_parses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct compound or unparsed rating with how it was read, for checking the patterns."""
-    spellings = views.register(spark, data_dir).selectExpr("charger_type AS charger_type_raw", "charger_rating").distinct()
+    spellings = views.register(spark, data_dir).selectExpr(
+        "charger_type AS charger_type_raw", "charger_rating"
+    ).distinct()
     parsed = cleaning.parse_ratings(spellings)
     return parsed.where("charger_rating_is_complex OR charger_rating_needs_review").selectExpr(
         "charger_type_raw",
@@ -87,15 +89,16 @@ def top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = views.register(spark, data_dir)
 
     def leaders(ranking: str, measured: DataFrame, measure: str) -> DataFrame:
-        rows = measured.where(f"{measure} IS NOT NULL").selectExpr("raw", f"{measure} AS measure")
-        listed = first_rows(rows, ["-measure", "raw.record_id"], EXTREME_ROWS, "list_position")
-        return listed.selectExpr(f"'{ranking}' AS ranking", "list_position", "raw.*")
+        rows = measured.selectExpr("raw.*", f"{measure} AS measure")
+        listed = first_rows(rows, ["measure IS NULL", "-measure", "record_id"], EXTREME_ROWS, "list_position")
+        return listed.where("measure IS NOT NULL").selectExpr(f"'{ranking}' AS ranking", "* EXCEPT (measure)")
 
     # Only the ranked measure is parsed for the whole table. The rest is cleaned for the forty leaders alone.
-    packed = raw.selectExpr("*", "struct(*) AS raw")
+    needed = "record_id, station_address, operator, charger_type, charger_rating, number_of_plugs"
+    packed = raw.selectExpr("*", f"struct({needed}) AS raw")
     by_power = leaders("power", cleaning.parse_ratings(packed), "charger_power_kw")
     by_plugs = leaders("plugs", cleaning.parse_plug_counts(packed), "number_of_plugs")
-    cleaned = cleaning.correct_spellings(cleaning.parse_equipment(cleaning.clean_text_fields(by_power.union(by_plugs))))
+    cleaned = cleaning.correct_spellings(cleaning.parse_equipment(cleaning.clean_addresses(by_power.union(by_plugs))))
     return cleaned.selectExpr("ranking", "list_position", *shown, "charger_power_kw", "number_of_plugs")
 
 

@@ -28,7 +28,9 @@ def population_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three headline sentences, which no selection affects."""
-    return headline_sentences(checkpoint(views.tally(spark, data_dir)), views.population(spark, data_dir), DEFAULT_STUDY)
+    return headline_sentences(
+        checkpoint(views.tally(spark, data_dir)), views.population(spark, data_dir), DEFAULT_STUDY
+    )
 
 
 def top_operators_in_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,8 @@ def rank_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.chart_rankings(checkpoint(views.tally(spark, data_dir)), views.population(spark, data_dir))
 
 
-def location_details(spark: SparkSession, data_dir: str, selection: measures.Selection = STATION_SELECTION) -> DataFrame:
+def location_details(
+    spark: SparkSession, data_dir: str, selection: measures.Selection = STATION_SELECTION
+) -> DataFrame:
     """The station table for a selection, in display order."""
     return measures.station_table(clean_text_fields(views.enriched(spark, data_dir)), selection)

@@ -5,8 +5,10 @@ WITH counts AS (
             SELECT count(*) FROM mapped_regions
             WHERE ste_code26 = state AND sa4_code26 NOT IN (SELECT sa4_code_2026 FROM state_links)
         ) AS missing_destination,
-        (SELECT count(*) - count(DISTINCT sa4_code_2026) FROM state_links WHERE state_code = state) AS repeated_destination,
-        (SELECT count(*) - count(DISTINCT [sa4_code_2021]) FROM state_links WHERE state_code = state) AS repeated_source,
+        (SELECT count(*) - count(DISTINCT sa4_code_2026) FROM state_links WHERE state_code = state)
+            AS repeated_destination,
+        (SELECT count(*) - count(DISTINCT [sa4_code_2021]) FROM state_links WHERE state_code = state)
+            AS repeated_source,
         (SELECT count(*) FROM state_links WHERE state_code = state AND not_weight_one) AS not_weight_one,
         (SELECT count(*) FROM state_links WHERE state_code = state AND not_good) AS not_good,
         (SELECT count(*) FROM state_links WHERE state_code = state AND null_geography) AS null_geography,

@@ -3,7 +3,9 @@ WITH snapshots AS (
     UNION ALL
     SELECT true, origin, record_id FROM merge_register_refreshes
 ), records AS (
-    SELECT *, json_array(operator_standardised, number_of_plugs, charger_type, is_upcoming, charger_rating_raw) AS content
+    SELECT
+        *,
+        json_array(operator_standardised, number_of_plugs, charger_type, is_upcoming, charger_rating_raw) AS content
     FROM snapshots
     JOIN cleaned_rows USING (origin, record_id)
     WHERE NOT coordinate_invalid

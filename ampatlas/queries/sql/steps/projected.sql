@@ -13,7 +13,8 @@ WITH points AS (
     FROM points
 ), cone AS (
     SELECT
-        (max(m2) FILTER (y = -18) - max(m2) FILTER (y = -36)) / (max(q) FILTER (y = -36) - max(q) FILTER (y = -18)) AS n,
+        (max(m2) FILTER (y = -18) - max(m2) FILTER (y = -36))
+            / (max(q) FILTER (y = -36) - max(q) FILTER (y = -18)) AS n,
         max(m2) FILTER (y = -18) + n * max(q) FILTER (y = -18) AS c
     FROM terms
 ), polar AS (

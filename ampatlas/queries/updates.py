@@ -26,7 +26,9 @@ def merge_register_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that the refreshes add, remove, commission or change."""
-    changed = editions.changed_datasets(views.register(spark, data_dir), read_input(spark, data_dir, "location_refreshes"))
+    changed = editions.changed_datasets(
+        views.register(spark, data_dir), read_input(spark, data_dir, "location_refreshes")
+    )
     equipped = cleaning.parse_equipment(cleaning.parse_coordinates(changed))
     return editions.diff_sites(cleaning.standardise_operators(equipped, views.aliases(spark, data_dir)))
 

@@ -83,7 +83,9 @@ def tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally_locations(enriched(spark, data_dir))
 
 
-def crosswalk_inputs(spark: SparkSession, data_dir: str, state: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def crosswalk_inputs(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The regions, the correspondence and the studied year's population figures."""
     figures = extract_population(read_input(spark, data_dir, "population_cells"), year=DEFAULT_STUDY.year)
     return regions(spark, data_dir, state), read_input(spark, data_dir, "sa4_correspondence"), figures

@@ -12,11 +12,11 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ampatlas.functions.expressions import named, quoted
+from ampatlas.functions.expressions import derive, named, quoted
 from ampatlas.operators.checks import require_equal
+from ampatlas.operators.joins import look_up
 from ampatlas.sources import storage
 from ampatlas.sources.geoparquet import read_geoparquet, write_geoparquet
 
@@ -156,20 +156,16 @@ class KeyedTable(Table):
         self._key = list(key)
         self._max_patches = max_patches
 
-    def _overlay(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        """Stack the frames, leaving out keys that a newer one has. Spark broadcasts keys whose files are small."""
-        key = F.struct(*self._key)
-        visible = []
-        for age, frame in enumerate(newest_first):
-            if age:
-                newer = reduce(DataFrame.union, (patch.select(key.alias("_key")) for patch in newest_first[:age]))
-                frame = frame.join(newer.distinct(), key == F.col("_key"), "left_anti")
-            visible.append(frame)
-        return reduce(DataFrame.unionByName, visible)
-
     def read(self) -> DataFrame:
         """The published rows, with all patches applied."""
-        return self._overlay([self.load(version) for version in list(self._live()) or [self.current()]])
+        newest_first = [self.load(version) for version in self._live()]
+        if len(newest_first) <= 1:
+            return super().read()
+        *patches, base = (derive(rows, _age=str(age)) for age, rows in enumerate(newest_first))
+        patched, key = reduce(DataFrame.unionByName, patches), f"struct({', '.join(map(quoted, self._key))})"
+        newest = patched.groupBy(*named(lookup_key=key)).agg(*named(_newest="min(_age)"))
+        stacked = look_up(base.unionByName(patched), key, newest, row_id=base.columns)
+        return stacked.where("ifnull(_age = _newest, true)").drop("_age", "_newest")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace all stored rows of each key that occurs in `rows`, and return those new rows as stored."""

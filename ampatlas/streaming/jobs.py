@@ -113,7 +113,9 @@ def track_current_editions(arrivals: DataFrame, folder: object) -> DataFrame:
             editions.read()
             .join(touched, "dataset_id", "left_semi")
             .groupBy("dataset_id")
-            .agg(*named(latest=f"max(struct(published_at, retrieved_at, {', '.join(counts)}))", edition_count="count(*)"))
+            .agg(
+                *named(latest=f"max(struct(published_at, retrieved_at, {', '.join(counts)}))", edition_count="count(*)")
+            )
         )
         datasets.upsert(latest.select("dataset_id", "latest.*", "edition_count"))
 

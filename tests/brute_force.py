@@ -162,7 +162,11 @@ def relation(first, second):
     pairs = [(*e, *f) for e in edges_of(first) for f in edges_of(second)]
     edges = edges_of(first) + edges_of(second)
     cuts = {a[0] for a, _ in edges}
-    cuts |= {a[0] + (b[0] - a[0]) * turn(c, d, a) / (turn(c, d, a) - turn(c, d, b)) for a, b, c, d in pairs if cross(a, b, c, d)}
+    cuts |= {
+        a[0] + (b[0] - a[0]) * turn(c, d, a) / (turn(c, d, a) - turn(c, d, b))
+        for a, b, c, d in pairs
+        if cross(a, b, c, d)
+    }
     for x in ((west + east) / 2 for west, east in pairwise(sorted(cuts))):
         heights = {a[1] + (b[1] - a[1]) * (x - a[0]) / (b[0] - a[0]) for a, b in edges if (a[0] < x) != (b[0] < x)}
         for y in ((south + north) / 2 for south, north in pairwise(sorted(heights))):

@@ -39,7 +39,9 @@ def by_key(frame, key):
 def register(spark, rows: Sequence[Mapping] = (), **columns):
     """Raw register rows, from dictionaries or from one list per column. Unnamed columns are null."""
     rows = list(rows) or [dict(zip(columns, row, strict=True)) for row in zip(*columns.values(), strict=True)]
-    filled = [{"record_id": number, "dataset_id": "d1", "retrieved_at": day(0), **row} for number, row in enumerate(rows, 1)]
+    filled = [
+        {"record_id": number, "dataset_id": "d1", "retrieved_at": day(0), **row} for number, row in enumerate(rows, 1)
+    ]
     return spark.createDataFrame([[row.get(name) for name in REGISTER_COLUMNS] for row in filled], REGISTER_SCHEMA)
 
 
@@ -94,7 +96,9 @@ def drafts(spark, features: Sequence[Mapping]):
         {"feature_id": number, "release_id": 1, "epsg": GDA2020, **attributes(str(100 + number)), **feature}
         for number, feature in enumerate(features, 1)
     ]
-    return spark.createDataFrame(rows, f"feature_id long, release_id long, epsg int, {_ATTRIBUTES}, geometry_wkb binary")
+    return spark.createDataFrame(
+        rows, f"feature_id long, release_id long, epsg int, {_ATTRIBUTES}, geometry_wkb binary"
+    )
 
 
 def link(old, new, ratio="1", quality="Good", flag="0") -> tuple:
@@ -178,7 +182,9 @@ def shapefile(features: Sequence[tuple[Mapping, list | None]], stem="regions", p
     table = struct.pack("<B3xIHH20x", 3, len(features), 33 + 32 * len(names), 1 + width * len(names))
     table += b"".join(struct.pack("<11sc4xB15x", name.upper().encode(), b"C", width) for name in names) + b"\r"
     for fields, _ in features:
-        table += b" " + b"".join(("" if value is None else str(value)).encode().ljust(width) for value in fields.values())
+        table += b" " + b"".join(
+            ("" if value is None else str(value)).encode().ljust(width) for value in fields.values()
+        )
     return {f"{stem}.shp": header + records, f"{stem}.shx": header, f"{stem}.dbf": table + b"\x1a", f"{stem}.prj": prj}
 
 
@@ -192,25 +198,32 @@ def _sheet_xml(content: Mapping | str) -> str:
             return f'<c r="{name}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return f'<c r="{name}"><v>{value}</v></c>'
 
-    lines = {row: "".join(cell(*place, content[place]) for place in sorted(content) if place[0] == row) for row, _ in content}
+    lines = {
+        row: "".join(cell(*place, content[place]) for place in sorted(content) if place[0] == row) for row, _ in content
+    }
     return "".join(f'<row r="{row}">{lines[row]}</row>' for row in sorted(lines))
 
 
 def workbook(sheets: Mapping[str, Mapping | str], shared: str = "") -> bytes:
     """An XLSX file. A sheet is {(row, column): value}, or the XML of its rows."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    package = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def relationships(targets):
-        links = "".join(f'<Relationship Id="r{i}" Type="{kinds}/{k}" Target="{t}"/>' for i, (k, t) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>'
+        links = "".join(
+            f'<Relationship Id="r{i}" Type="{kinds}/{k}" Target="{t}"/>' for i, (k, t) in enumerate(targets)
+        )
+        return f'<Relationships {package}>{links}</Relationships>'
 
     parts = [f"worksheets/sheet{len(sheets) - place}.xml" for place in range(len(sheets))]
     listed = "".join(f'<sheet name="{escape(name)}" r:id="r{place}"/>' for place, name in enumerate(sheets))
     members = {
         "_rels/.rels": relationships([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets>{listed}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": relationships([*(("worksheet", p) for p in parts), ("sharedStrings", "/xl/s.xml")]),
+        "xl/_rels/workbook.xml.rels": relationships(
+            [*(("worksheet", p) for p in parts), ("sharedStrings", "/xl/s.xml")]
+        ),
         "xl/s.xml": f"<sst {main}>{shared}</sst>",
     }
     for part, content in zip(parts, sheets.values(), strict=True):

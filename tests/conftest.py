@@ -35,6 +35,7 @@ def either_join(request, monkeypatch):
     if request.param == "shuffled":
         monkeypatch.setattr("ampatlas.operators.joins.MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr("ampatlas.operators.regions.MAX_BROADCAST_VERTICES", 0)
+        monkeypatch.setattr("ampatlas.operators.nearest.MAX_BROADCAST_TARGETS", 0)
         monkeypatch.setattr("ampatlas.operators.nearest.TILE_TARGETS", 25)
         monkeypatch.setattr("ampatlas.operators.nearest.TASK_POINTS", 40)
     return request.param

@@ -88,14 +88,20 @@ def test_sample_statuses_and_profile_match_brute_force(spark, sample):
 
     profile = queries.geometry_profile(spark, folder).collect()
     shapes = [brute_force.parse_wkb(row["geometry_wkb"] or b"") or [] for row in features.values()]
-    assert sum(row.vertex_count for row in profile) == sum(len(ring) for shape in shapes for rings in shape for ring in rings)
-    assert sum(row.invalid_count for row in profile) == sum(row["status"] not in ("valid", "empty") for row in features.values())
+    assert sum(row.vertex_count for row in profile) == sum(
+        len(ring) for shape in shapes for rings in shape for ring in rings
+    )
+    assert sum(row.invalid_count for row in profile) == sum(
+        row["status"] not in ("valid", "empty") for row in features.values()
+    )
 
 
 def test_sample_measurements_match_brute_force(spark, sample):
     folder, features = sample
     found = by_key(queries.project_boundaries(spark, folder), "feature_id")
-    assert set(found) == {key for key, row in features.items() if row["status"] == "valid" and row["epsg"] in (4326, 7844)}
+    assert set(found) == {
+        key for key, row in features.items() if row["status"] == "valid" and row["epsg"] in (4326, 7844)
+    }
     for key, row in found.items():
         flat = brute_force.map_points(brute_force.parse_wkb(features[key]["geometry_wkb"]), brute_force.project)
         edges = brute_force.edges_of(flat)
@@ -154,7 +160,9 @@ def test_overlaps_match_brute_force(spark):
             shapes.append([[[*ring, ring[0]]]])
     coded = {str(180 + number): shape for number, shape in enumerate(shapes)}
     relations = [(a, b, brute_force.relation(coded[a], coded[b]), a[0] == b[0]) for a, b in combinations(coded, 2)]
-    assert sorted(map(tuple, find_overlaps(regions(spark, coded)).collect())) == [r for r in relations if r[2] is not None]
+    assert sorted(
+        map(tuple, find_overlaps(regions(spark, coded)).collect())
+    ) == [r for r in relations if r[2] is not None]
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -187,7 +195,9 @@ def test_repairs_recover_the_intended_area(spark):
     for row, (*_, method, area) in zip(rows, cases, strict=False):
         assert brute_force.validity(row.geometry_wkb) == row.status_after == "valid"
         assert (row.repair_method, brute_force.area(brute_force.parse_wkb(row.geometry_wkb))) == (method, area)
-    assert [(row.outcome, row.geometry_wkb) for row in rows[len(cases) :]] == [("unrepairable", data) for data in hopeless]
+    assert [
+        (row.outcome, row.geometry_wkb) for row in rows[len(cases) :]
+    ] == [("unrepairable", data) for data in hopeless]
 
 
 def test_sample_repairs_are_valid_and_leave_valid_features_alone(spark, sample):
@@ -200,4 +210,6 @@ def test_sample_repairs_are_valid_and_leave_valid_features_alone(spark, sample):
         elif row.outcome == "unchanged":
             assert bytes.fromhex(row.geometry_hex) == features[key]["geometry_wkb"]
         else:
-            assert brute_force.area([r for r in brute_force.parse_wkb(features[key]["geometry_wkb"] or b"") or [] if r]) == 0
+            assert brute_force.area(
+                [r for r in brute_force.parse_wkb(features[key]["geometry_wkb"] or b"") or [] if r]
+            ) == 0

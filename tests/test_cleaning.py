@@ -25,7 +25,15 @@ def test_only_finite_decimal_text_is_a_number(spark):
 
 
 def test_whole_numbers_are_exact_up_to_64_bits(spark):
-    numbers = {"17.0": 17, "1.7e1": 17, "04": 4, "-3": -3, "0.0": 0, "9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
+    numbers = {
+        "17.0": 17,
+        "1.7e1": 17,
+        "04": 4,
+        "-3": -3,
+        "0.0": 0,
+        "9007199254740993.0": 2**53 + 1,
+        str(2**63 - 1): 2**63 - 1,
+    }
     others = ["17-b", "2.5", "1e-30", str(2**63), "9007199254740993.5", "1e999999999", None]
     assert evaluate(spark, to_whole_number, [*numbers, *others]) == numbers | dict.fromkeys(others)
 
@@ -63,7 +71,9 @@ def test_text_is_tidied_and_locality_only_addresses_are_flagged(spark):
 
 def test_long_text_is_processed_whole(spark):
     address = ", " * 20_000 + "7" * 50_000 + " Long Road " * 20_000 + "Zorwira 2500"
-    row = cleaning.clean_rows(register(spark, station_address=[address], charger_rating=["9" * 50_000 + " 2x7kW"])).first()
+    row = cleaning.clean_rows(
+        register(spark, station_address=[address], charger_rating=["9" * 50_000 + " 2x7kW"])
+    ).first()
     assert (row.address_postcode, row.charger_power_max_kw) == ("2500", 7.0)
     assert row.station_address == " ".join(address.split()).strip(", ")
 
@@ -129,7 +139,9 @@ def test_coordinates_are_flagged_but_kept(spark):
         latitude=["-33.86", "120", "-34", "0", None, "-90", "-31,6"],
         longitude=["151.21", "151", "-151", "0", "150", "180", "-1"],
     )
-    assert values(cleaning.parse_coordinates(raw), "latitude", "coordinate_invalid", "coordinate_direction_suspicious") == [
+    assert values(
+        cleaning.parse_coordinates(raw), "latitude", "coordinate_invalid", "coordinate_direction_suspicious"
+    ) == [
         (-33.86, False, False),
         (120.0, True, True),
         (-34.0, False, True),

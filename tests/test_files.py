@@ -133,7 +133,9 @@ def test_a_bundle_is_one_shapefile_with_all_its_parts(spark):
         archive({name.upper(): content for name, content in members.items()}),
         ERROR_PAGE,
     ]
-    found = values(check_bundles(landed(spark, files)), "archive_valid", "shp_count", "components_present", order="file_id")
+    found = values(
+        check_bundles(landed(spark, files)), "archive_valid", "shp_count", "components_present", order="file_id"
+    )
     assert found == [(True, 1, True), (True, 1, False), (True, 2, False), (True, 0, False), (False, 0, False)]
 
 
@@ -141,12 +143,18 @@ def test_holes_join_the_smallest_shell_around_them(spark, tmp_path):
     land, lake, island, pond = shell(0, 0, 9, 9), box(1, 1, 8, 8), shell(2, 2, 7, 7), box(3, 3, 4, 4)
     notch = [(0, 0), (1, 0.25), (0.25, 1), (0, 0)]
     members = shapefile(
-        [(attributes("101", sa4_name26="Zorwiré"), [pond, land, island, lake, notch]), (attributes("199", areasqkm26=None), None)]
+        [
+            (attributes("101", sa4_name26="Zorwiré"), [pond, land, island, lake, notch]),
+            (attributes("199", areasqkm26=None), None),
+        ]
     )
     for name, content in members.items():
         (tmp_path / name).write_bytes(content)
     columns = ("epsg", "sa4_name26", "areasqkm26", "polygon_count", "hole_count", "geometry_wkb")
-    for decoded in (decode_zipped_shapefiles(landed(spark, [archive(members)])), decode_shapefile_folder(spark, tmp_path)):
+    for decoded in (
+        decode_zipped_shapefiles(landed(spark, [archive(members)])),
+        decode_shapefile_folder(spark, tmp_path),
+    ):
         assert values(decoded, *columns, order="feature_no") == [
             (7844, "Zorwiré", 100.0, 2, 3, wkb([[land, lake, notch], [island, pond]])),
             (7844, "Region 199", None, 0, 0, None),
@@ -238,7 +246,9 @@ def test_only_archives_that_pass_publish_their_regions(spark, tmp_path):
         (2, 2, "failed_checks"),
     ]
     stored = GeoTable(spark, tmp_path, "MultiPolygon").read()
-    assert values(stored, "file_id", "sa4_code26", "geometry", order="file_id") == [(1, "101", wkb([[shell(0, 0, 1, 1)]]))]
+    assert values(
+        stored, "file_id", "sa4_code26", "geometry", order="file_id"
+    ) == [(1, "101", wkb([[shell(0, 0, 1, 1)]]))]
 
 
 def test_register_files_are_cleaned_together_from_their_current_copies(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 
 from ampatlas.operators.cleaning import parse_coordinates
 from ampatlas.operators.components import connected_components
-from ampatlas.operators.joins import attach_group_values
+from ampatlas.operators.joins import look_up
 from ampatlas.operators.labels import case_variants, suggest_alias_groups
 from ampatlas.operators.sites import cluster_sites
 from ampatlas.queries import cleaning, views
@@ -17,13 +17,14 @@ from tests import brute_force
 from tests.builders import aliases, at, by_key, register, values
 
 
-def test_a_hot_group_is_spread_over_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("key_rows", ["count", None])
+def test_a_hot_key_is_spread_over_tasks(spark, monkeypatch, key_rows):
     monkeypatch.setattr("ampatlas.operators.joins.MAX_BROADCAST_BYTES", -1)
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    groups = rows.dropna().groupBy("key").count().withColumnRenamed("key", "group_key")
+    groups = rows.dropna().groupBy("key").count().withColumnRenamed("key", "lookup_key")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = attach_group_values(rows, "key", groups, "count", ["id"]).selectExpr("count", "spark_partition_id()").collect()
+        joined = look_up(rows, "key", groups, ["id"], key_rows).selectExpr("count", "spark_partition_id()").collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert Counter(count for count, _ in joined) == {10_000: 10_000, 1: 10_000, None: 10_000}
@@ -33,7 +34,13 @@ def test_a_hot_group_is_spread_over_tasks(spark, monkeypatch):
 @pytest.mark.parametrize("max_task_links", [1000, 20])
 def test_chains_and_hubs_form_one_component_each(spark, max_task_links):
     chain = random.Random(7).sample(range(200), 200)
-    links = [*pairwise(chain), *((1000, spoke) for spoke in range(1001, 1100)), (2000, 2001), (2001, 2000), (3000, 3000)]
+    links = [
+        *pairwise(chain),
+        *((1000, spoke) for spoke in range(1001, 1100)),
+        (2000, 2001),
+        (2001, 2000),
+        (3000, 3000),
+    ]
     labels = connected_components(spark.createDataFrame(links, "a long, b long"), max_task_links).collect()
     groups = {frozenset(node for node, own in labels if own == component) for _, component in labels}
     assert len(labels) == 302
@@ -55,9 +62,11 @@ def test_sites_match_brute_force(spark, either_join):
     sites = cluster_sites(parse_coordinates(raw).withColumnRenamed("operator", "operator_standardised"))
 
     metres = [brute_force.project(*point) for point, _ in records]
-    groups = brute_force.components(
-        range(len(records)), lambda a, b: records[a][1] and records[a][1] == records[b][1] and math.dist(metres[a], metres[b]) <= 10
-    )
+
+    def linked(a, b):
+        return records[a][1] and records[a][1] == records[b][1] and math.dist(metres[a], metres[b]) <= 10
+
+    groups = brute_force.components(range(len(records)), linked)
     expected = [(min(group) + 1, len(group), len({metres[member] for member in group})) for group in groups.values()]
     assert values(sites, "site_id", "site_records", "site_positions") == expected
 
@@ -94,6 +103,11 @@ def test_sample_alias_groups_match_brute_force(spark, data_root):
 
     found = by_key(cleaning.operator_alias_groups(spark, folder), "label")
     assert {label: row[1:] for label, row in found.items()} == {
-        label: (counts[label], min(group, key=lambda name: (-counts[name], name)), len(group), sum(map(counts.get, group)))
+        label: (
+            counts[label],
+            min(group, key=lambda name: (-counts[name], name)),
+            len(group),
+            sum(map(counts.get, group)),
+        )
         for label, group in brute_force.components(list(counts), linked).items()
     }

@@ -26,7 +26,9 @@ def test_suggested_types_halve_the_error_of_guessing(spark, sample):
     assert len(rows) == views.register(spark, sample).count()
     assert all(0 <= row.dc_probability <= 1 for row in rows)
     assert 0.15 <= len(held_out) / sum(row.known_type is not None for row in rows) <= 0.25
-    assert 2 * sum(row.suggested_type != row.known_type for row in held_out) <= sum(row.known_type != commoner for row in held_out)
+    assert 2 * sum(
+        row.suggested_type != row.known_type for row in held_out
+    ) <= sum(row.known_type != commoner for row in held_out)
 
 
 def test_estimated_power_beats_the_median(spark, sample):
@@ -41,21 +43,28 @@ def test_estimated_power_beats_the_median(spark, sample):
 
 @pytest.mark.parametrize(
     ("method", "label", "other_value", "output"),
-    [(charger_type, "charger_type", "'DC'", "dc_probability"), (power, "charger_power_kw", "999D", "estimated_power_kw")],
+    [
+        (charger_type, "charger_type", "'DC'", "dc_probability"),
+        (power, "charger_power_kw", "999D", "estimated_power_kw"),
+    ],
 )
-def test_a_saved_model_ignores_held_out_labels_and_partitioning(spark, sample, tmp_path, method, label, other_value, output):
+def test_a_saved_model_ignores_held_out_labels_and_partitioning(
+    spark, sample, tmp_path, method, label, other_value, output
+):
     cleaned, model = views.standardised(spark, sample), Table(spark, tmp_path)
     first = values(train_and_score(method, cleaned, model), output)
     evaluation = json.loads((tmp_path / "v000001" / EVALUATION).read_text())
     assert evaluation["model_error"] < evaluation["baseline_error"]
 
-    relabelled = method.label_records(cleaned).selectExpr(
+    marked = cleaned.join(method.encode(cleaned).select("record_id", "held_out"), "record_id")
+    relabelled = marked.selectExpr(
         f"* EXCEPT ({label})", f"if(held_out, {other_value}, {label}) AS {label}"
     )
     assert values(train_and_score(method, relabelled.repartition(5), model), output) == first
 
     unseen = cleaning.clean_rows(register(spark, [{}, at(1, 1, operator="Never seen", number_of_plugs="9999")]))
-    assert None not in values(method.score(cleaning.standardise_operators(unseen, aliases(spark)), model.read()), output)
+    later = method.encode(cleaning.standardise_operators(unseen, aliases(spark)))
+    assert None not in values(method.score(later, model.read()), output)
 
 
 def test_misplaced_records_are_told_from_wrong_addresses(spark, either_join):

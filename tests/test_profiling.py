@@ -30,18 +30,24 @@ def column(spark, numbers, kind="double"):
 @pytest.mark.parametrize("name", SAMPLES)
 def test_quantiles_stay_exact_when_few_values_may_be_held(spark, name):
     found = exact_quantiles(column(spark, [*SAMPLES[name], None]), "a value", FRACTIONS, max_values=3)
-    assert found == pytest.approx(np.quantile(SAMPLES[name], FRACTIONS), rel=1e-12, abs=1e-6 * (name == "two far clusters"))
+    assert found == pytest.approx(
+        np.quantile(SAMPLES[name], FRACTIONS), rel=1e-12, abs=1e-6 * (name == "two far clusters")
+    )
 
 
 def test_numeric_profile_of_few_or_no_values(spark):
-    frame = spark.createDataFrame([(1, 5.0, None), (2, None, None), (4, None, None), (20, None, None)], "a int, b double, c double")
+    frame = spark.createDataFrame(
+        [(1, 5.0, None), (2, None, None), (4, None, None), (20, None, None)], "a int, b double, c double"
+    )
     profile = by_key(profiling.numeric_profile(frame, frame.columns), "column_name")
     assert profile["a"][1:] == pytest.approx((4, 6.75, np.std([1, 2, 4, 20], ddof=1), 1, 1.75, 3, 8, 20))
     assert profile["b"][1:] == (1, 5.0, None, 5.0, 5.0, 5.0, 5.0, 5.0)
     assert profile["c"][1:] == (0, *[None] * 7)
 
 
-@pytest.mark.parametrize(("numbers", "kind"), [([1, 5, 5, 41, 81], "long"), ([3, 3], "long"), ([-0.5, 0.0, 2.0], "double")])
+@pytest.mark.parametrize(
+    ("numbers", "kind"), [([1, 5, 5, 41, 81], "long"), ([3, 3], "long"), ([-0.5, 0.0, 2.0], "double")]
+)
 def test_histogram_matches_numpy(spark, numbers, kind):
     counts, edges = np.histogram(numbers, 20)
     bins = profiling.histogram(column(spark, [*numbers, None], kind), "a value").orderBy("bin_no").collect()
@@ -96,4 +102,6 @@ def test_estimated_cardinalities_are_close(spark, data_root):
     for level, code, count, *estimated in estimates:
         members = [record[2:] for record in records if level == "state" or code in record[:2]]
         assert count == len(members)
-        assert estimated == pytest.approx([len(set(field) - {None}) for field in zip(*members, strict=True)], rel=0.05, abs=2)
+        assert estimated == pytest.approx(
+            [len(set(field) - {None}) for field in zip(*members, strict=True)], rel=0.05, abs=2
+        )

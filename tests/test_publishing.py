@@ -46,7 +46,9 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
         rows = [(key, value) for key in update for value in update[key]]
         table.upsert(spark.createDataFrame(rows, "key string, value long"))
         expected |= update
-        assert {value: key for key, value in table.read().collect()} == {v: key for key in expected for v in expected[key]}
+        assert {
+            value: key for key, value in table.read().collect()
+        } == {v: key for key in expected for v in expected[key]}
     assert table.read().count() == 4
     assert table.superseded()
 

@@ -76,7 +76,9 @@ def warehouse(spark, built, tmp_path):
 
 
 def test_every_record_is_placed_or_quarantined(warehouse):
-    assert values(warehouse.enriched.read(), "sa4_code", "sa4_match_method") == [*[("101", "within")] * 3, ("106", "nearest_fallback")]
+    assert values(
+        warehouse.enriched.read(), "sa4_code", "sa4_match_method"
+    ) == [*[("101", "within")] * 3, ("106", "nearest_fallback")]
     assert values(warehouse.rejected.read(), "reject_reason") == ["too_far", "invalid_coordinates"]
     assert len(warehouse.region_summary.read().columns) == 21
 
@@ -93,12 +95,19 @@ def test_the_silver_csv_holds_the_same_text(warehouse):
 def test_the_evidence_can_be_audited(warehouse, tmp_path):
     folder = local(warehouse.evidence.current())
     document = json.loads((folder / "findings.json").read_text())
-    assert (document["findings"]["existing_locations"], document["findings"]["focus_dc_per_10000_residents"]) == (3, 0.5)
+    assert (
+        document["findings"]["existing_locations"],
+        document["findings"]["focus_dc_per_10000_residents"],
+    ) == (3, 0.5)
     assert document["top_three_operators"][0]["operator_standardised"] == "Zap"
     assert document["population_provenance"]["state_population"] == 30_000
     assert [line["provenance"] for line in json_lines(folder / "download_provenance")] == [{"publisher": "Counts"}]
 
-    used = [part for table in (warehouse.enriched, warehouse.population) for part in local(table.current()).glob("*.parquet")]
+    used = [
+        part
+        for table in (warehouse.enriched, warehouse.population)
+        for part in local(table.current()).glob("*.parquet")
+    ]
     assert {tmp_path / "outputs" / line["file"]: line["sha256"] for line in json_lines(folder / "input_sha256")} == {
         part: hashlib.sha256(part.read_bytes()).hexdigest() for part in used
     }
@@ -107,7 +116,9 @@ def test_the_evidence_can_be_audited(warehouse, tmp_path):
 
 
 def test_a_rebuild_from_silver_replaces_stale_gold_and_leaves_silver_alone(spark, built, warehouse, tmp_path):
-    inputs = shutil.copytree(built / "inputs", tmp_path / "inputs", ignore=shutil.ignore_patterns("charging_*", "sa4_b*"))
+    inputs = shutil.copytree(
+        built / "inputs", tmp_path / "inputs", ignore=shutil.ignore_patterns("charging_*", "sa4_b*")
+    )
     expected = [sorted(table.read().collect()) for table in warehouse.gold]
     saved = [contents(local(table.current()).parent) for table in warehouse.silver]
     warehouse.region_summary.publish(spark.range(7))
@@ -160,7 +171,9 @@ def test_faulty_regions_are_not_published(spark, tmp_path, shapes, changes, chec
 def test_a_repeated_alias_cannot_double_records(spark, tmp_path):
     tables, empty = input_tables(spark), Warehouse(spark, tmp_path)
     with pytest.raises(CheckFailed, match="rows_preserved"):
-        silver.publish_locations(empty, tables["charging_locations"], tables["operator_aliases"].union(tables["operator_aliases"]))
+        silver.publish_locations(
+            empty, tables["charging_locations"], tables["operator_aliases"].union(tables["operator_aliases"])
+        )
     assert not empty.locations.exists()
 
 
@@ -193,7 +206,9 @@ def test_silver_jobs_also_take_downloaded_files(spark, warehouse):
 
     links = f"{','.join(CORRESPONDENCE_HEADERS)}\n101,101,A,1,Good,Good,0\n102,106,B,1.0,Good,Good,0\n"
     book = builders.workbook(builders.population_sheets({101: 7, 102: 8}, 15))
-    population = silver.publish_population(warehouse, read(decode_workbooks, book), read(decode_correspondences, links.encode()))
+    population = silver.publish_population(
+        warehouse, read(decode_workbooks, book), read(decode_correspondences, links.encode())
+    )
     assert values(population, "sa4_name", "resident_population", order="sa4_code") == [("A", 7), ("B", 8)]
 
     raw = read(decode_registers, f"{','.join(REGISTER_HEADERS)}\n17.0\n".encode())

@@ -79,7 +79,9 @@ def test_an_interrupted_refresh_ends_like_a_rebuild(spark, tmp_path, monkeypatch
     for changes in ((-1, 1), (0, 0)):
         located.merge_refreshes(refreshes)
         updated = update_region_summary(located, summary)
-        assert values(updated, "sa4_code", "operator_count", "max_charger_power_kw", "location_change", order="sa4_code") == [
+        assert values(
+            updated, "sa4_code", "operator_count", "max_charger_power_kw", "location_change", order="sa4_code"
+        ) == [
             ("101", 1, 7.0, changes[0]),
             ("103", 0, None, changes[1]),
         ]

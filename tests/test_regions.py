@@ -22,7 +22,9 @@ TWO_BOXES = {"101": [[box(151.00, -34.00, 151.01, -33.99)]], "102": [[box(151.02
 
 def star(chance, x, y, radius, corners):
     """A concave ring without crossings."""
-    reaches = [(math.tau * (i + chance.random() / 2) / corners, radius * chance.uniform(0.4, 1)) for i in range(corners)]
+    reaches = [
+        (math.tau * (i + chance.random() / 2) / corners, radius * chance.uniform(0.4, 1)) for i in range(corners)
+    ]
     ring = [(x + reach * math.cos(angle), y + reach * math.sin(angle)) for angle, reach in reaches]
     return [*ring, ring[0]]
 
@@ -98,7 +100,9 @@ def test_containment_does_not_depend_on_the_cell_size(spark, monkeypatch, cell_d
     shapes = awkward_shapes()
     points = awkward_points(shapes)
     index = RegionIndex(regions(spark, shapes))
-    found = values(join_intersects(index.points_of(positions(spark, points)), index), "record_id", "sa4_code", "on_boundary")
+    found = values(
+        join_intersects(index.points_of(positions(spark, points)), index), "record_id", "sa4_code", "on_boundary"
+    )
     expected = []
     for record_id, point in enumerate(points, 1):
         places = {code: brute_force.place(shape, point) for code, shape in shapes.items()}
@@ -124,14 +128,20 @@ def test_nearest_neighbour_is_exact_among_clusters_and_outliers(spark, either_jo
     chance = random.Random(3)
 
     def scatter(count):
-        return [(149 + chance.gauss(0, spread), -31 + chance.gauss(0, spread)) for spread in (1e-4, 0.02, 3) for _ in range(count)]
+        return [
+            (149 + chance.gauss(0, spread), -31 + chance.gauss(0, spread))
+            for spread in (1e-4, 0.02, 3)
+            for _ in range(count)
+        ]
 
     fast = scatter(100)
     slow = [*scatter(100), *[fast[0]] * 150, (0, 0)]
     rows = [at(*point, charger_type="AC") for point in slow] + [at(*point, charger_type="DC") for point in fast]
     found = distance_to_nearest(parse_coordinates(register(spark, rows)), "charger_type = 'AC'", "charger_type = 'DC'")
     targets = [brute_force.project(*point) for point in fast]
-    expected = [min(math.dist(origin, target) for target in targets) for origin in (brute_force.project(*p) for p in slow)]
+    expected = [
+        min(math.dist(origin, target) for target in targets) for origin in (brute_force.project(*p) for p in slow)
+    ]
     assert values(found, "distance_m") == pytest.approx(expected, abs=0.00051)
 
 
@@ -148,7 +158,10 @@ def test_tolerance_sweep_keeps_every_step(spark):
 
 def test_many_overlapping_features_match_brute_force(spark, either_join):
     chance = random.Random(4)
-    shapes = [[[star(chance, 149 + chance.gauss(0, size), -33 + chance.gauss(0, size), size, 12)]] for size in (0.01, 0.1, 2) * 5]
+    shapes = [
+        [[star(chance, 149 + chance.gauss(0, size), -33 + chance.gauss(0, size), size, 12)]]
+        for size in (0.01, 0.1, 2) * 5
+    ]
     shapes += [*awkward_shapes().values(), shapes[0], shapes[0], [[box(10, 10, 11, 11)]]]
     points = [(149 + chance.gauss(0, size), -33 + chance.gauss(0, size)) for size in (0.01, 0.1, 1) * 80]
     points += [(148.5, -31.25)] * 100 + [(148, -31.5), (148.25, -31.75)]

@@ -24,7 +24,9 @@ def run_twice(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def index(spark):
-    return RegionIndex(regions(spark, {"101": [[box(150, -34, 151, -33)]], "102": [[box(152, -34, 153, -33)]]}), keep=True)
+    return RegionIndex(
+        regions(spark, {"101": [[box(150, -34, 151, -33)]], "102": [[box(152, -34, 153, -33)]]}), keep=True
+    )
 
 
 def test_records_are_stored_or_quarantined_exactly_once(spark, run_twice, index):
@@ -58,7 +60,9 @@ def test_late_and_undated_records_count_in_their_own_day(run_twice):
         [{"published_at": day(0.99), "retrieved_at": day(1.99)}, {"published_at": day(100)}, {}],
         [at(150, -33, published_at=day(0), retrieved_at=day(200)), {}],
     )
-    assert values(days, "published_day", "record_count", "late_count", "invalid_coordinate_count", order="published_day") == [
+    assert values(
+        days, "published_day", "record_count", "late_count", "invalid_coordinate_count", order="published_day"
+    ) == [
         (None, 2, 0, 2),
         (day(0).date(), 2, 1, 1),
         (day(100).date(), 1, 0, 1),
@@ -68,7 +72,9 @@ def test_late_and_undated_records_count_in_their_own_day(run_twice):
 def test_an_edition_may_span_batches_and_repeat_its_lines(run_twice):
     current = [{"record_id": number, "published_at": day(5), "charger_type": "DC"} for number in (1, 2, 3)]
     older = [{"record_id": 4, "published_at": day(4), "retrieved_at": day(9)}, {"record_id": 5, "retrieved_at": day(9)}]
-    datasets = run_twice(jobs.track_current_editions, [*current[:2], {"record_id": 6, "dataset_id": "d2"}], current[1:] + older)
+    datasets = run_twice(
+        jobs.track_current_editions, [*current[:2], {"record_id": 6, "dataset_id": "d2"}], current[1:] + older
+    )
     assert values(datasets, "record_count", "dc_count", "edition_count", order="dataset_id") == [(3, 3, 3), (1, 0, 1)]
 
 
