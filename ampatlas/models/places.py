@@ -1,15 +1,15 @@
 """Learn where postcodes, localities and councils lie, and flag records whose coordinates disagree with theirs.
 
-A place's centre is the median position of its records, and its radius the distance that holds three quarters of
-them, so the misplaced records that are being sought barely move either. Each distinct position votes once,
-which keeps a default point that many records share from pulling every place towards it.
+A place has a centre and a radius, both medians, so the misplaced records that are being sought barely move them.
+A postcode or council may span several distant towns, so a place also has *home cells*, where its records gather.
+Each distinct position counts once, which keeps a default point that many records share from becoming a home.
 """
 
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from ampatlas.functions.expressions import derive_once, let, literal, named
+from ampatlas.functions.expressions import derive_once, let, named
 from ampatlas.functions.projection import albers
 from ampatlas.functions.text import capture
 from ampatlas.models.medians import quantile_from_counts
@@ -22,16 +22,22 @@ KINDS = ("postcode", "locality", "council")
 # A place is learned from this many distinct positions or more.
 MIN_POSITIONS = 3
 
-# A record disagrees with a place if it lies farther from the centre than this many radii plus the margin.
-RADII = 4
-MARGIN_KM = 10
+# A position outside the home cells is far from a place beyond this many radii plus the margin.
+RADII = 5
+MARGIN_M = 10_000
 
-# Positions are binned to this many metres, which bounds the values of even the largest place.
+# A cell is a home if it and its eight neighbours hold `MIN_POSITIONS`, and this share, of the place's positions.
+# The share bounds a place's list of homes at 9 / HOME_SHARE cells.
+HOME_CELL_M = 12_000
+HOME_SHARE = 0.02
+
+# Positions are binned to this size, which bounds the values of even the largest place.
 _BIN_M = 500
 
-# What follows the locality in an address: perhaps a state, a postcode and the country.
+# An address ends in its locality, which follows a comma or a street, and perhaps in a state, postcode and country.
 _ADDRESS_TAIL = r"(?:,? [A-Z]{2,3})?(?:,? ?\d{4})?(?:,? (?i:Australia))?\z"
-_LAST_PART = r"(?:\A|,) ?([^,0-9]++)\z"
+_STREET_TYPES = "Street|St|Road|Rd|Avenue|Ave|Drive|Dr|Highway|Hwy|Lane|Parade"
+_LOCALITY = rf"(?:\A|, ?| (?:{_STREET_TYPES}) )([^,0-9]+?){_ADDRESS_TAIL}"
 
 # Slips that would explain a wrong position, as the longitude and latitude that were meant.
 _SLIPS = {
@@ -47,98 +53,133 @@ def _without_case(text: str) -> str:
 
 
 def name_places(cleaned: DataFrame) -> DataFrame:
-    """Each assigned record's position, and the `postcode_name`, `locality_name` and `council_name` that it claims."""
-    locality = capture(f"regexp_replace(station_address, {literal(_ADDRESS_TAIL)}, '')", _LAST_PART)
+    """Each assigned record's position, and the `postcode`, `locality` and `council` that its text claims."""
     names = named(
-        postcode_name="ifnull(address_postcode, postcode)",
-        locality_name=_without_case(locality),
-        council_name=_without_case("nullif(lga_name, '')"),
+        postcode="ifnull(address_postcode, postcode)",
+        locality=_without_case(capture("station_address", _LOCALITY)),
+        council=_without_case("nullif(lga_name, '')"),
     )
     return cleaned.select("record_id", "sa4_code", "latitude", "longitude", "coordinate_invalid", *names)
 
 
-def learn_places(assigned: DataFrame) -> DataFrame:
-    """The centre (`centre_x`, `centre_y`) and `radius_m` of each place, from the named records that have a region."""
-    names = ", ".join(f"named_struct('kind', '{kind}', 'name', {kind}_name)" for kind in KINDS)
-    votes = checkpoint(
-        project_points(assigned.where("sa4_code IS NOT NULL"))
+def _cell(x: str, y: str, east: str = "0", north: str = "0") -> str:
+    """SQL for the number of the cell that lies some steps from the one holding (x, y)."""
+    return f"(floor({x} / {HOME_CELL_M}) + {east}) * 100000 + floor({y} / {HOME_CELL_M}) + {north}"
+
+
+def _count_positions(records: DataFrame) -> DataFrame:
+    """The `count` of each place's distinct positions in each bin (x, y). Records without a region have no say."""
+    names = ", ".join(f"named_struct('kind', '{kind}', 'name', {kind})" for kind in KINDS)
+    return (
+        project_points(records.where("sa4_code IS NOT NULL"))
         .selectExpr("x_m", "y_m", f"explode(array({names})) AS place")
         .where("place.name IS NOT NULL")
         .distinct()
         .groupBy("place", *named(x=f"rint(x_m / {_BIN_M}) * {_BIN_M}", y=f"rint(y_m / {_BIN_M}) * {_BIN_M}"))
         .count()
     )
-    by_axis = votes.unpivot(["place", "count"], ["x", "y"], "axis", "value")
-    medians = quantile_from_counts(
-        by_axis.groupBy("place", "axis", "value").agg(*named(count="sum(count)")), ["place", "axis"]
-    )
-    centres = medians.groupBy(*named(lookup_key="place")).agg(
+
+
+def _centres(bins: DataFrame) -> DataFrame:
+    by_axis = bins.unpivot(["place", "count"], ["x", "y"], "axis", "value")
+    counts = by_axis.groupBy("place", "axis", "value").agg(*named(count="sum(count)"))
+    medians = quantile_from_counts(counts, ["place", "axis"])
+    return medians.groupBy(*named(lookup_key="place")).agg(
         *named(
             positions="max(support)",
             centre_x="max(if(axis = 'x', value, NULL))",
             centre_y="max(if(axis = 'y', value, NULL))",
         )
     )
+
+
+def _radii(bins: DataFrame) -> DataFrame:
     place = ["place", "centre_x", "centre_y"]
-    distances = (
-        look_up(votes, "place", centres, ["x", "y"], key_rows="positions")
-        .where(f"positions >= {MIN_POSITIONS}")
-        .groupBy(*place, *named(value=f"ceil(hypot(x - centre_x, y - centre_y) / {_BIN_M}) * {_BIN_M}"))
-        .agg(*named(count="sum(count)"))
+    distance = f"ceil(hypot(x - centre_x, y - centre_y) / {_BIN_M}) * {_BIN_M}"
+    counts = bins.groupBy(*place, *named(value=distance)).agg(*named(count="sum(count)"))
+    return quantile_from_counts(counts, place).selectExpr(*place, "support AS positions", "value AS radius_m")
+
+
+def _homes(bins: DataFrame) -> DataFrame:
+    cells = bins.groupBy("place", "positions", *named(cell=_cell("x", "y"))).agg(
+        *named(x="min(x)", y="min(y)", count="sum(count)")
     )
-    return quantile_from_counts(distances, place, 0.75).selectExpr(
-        "place.kind", "place.name", "support AS positions", "centre_x", "centre_y", "value AS radius_m"
+    return (
+        cells.selectExpr("*", "explode(array(-1, 0, 1)) AS east", "explode(array(-1, 0, 1)) AS north")
+        .groupBy("place", "positions", *named(home=_cell("x", "y", "east", "north")))
+        .agg(*named(nearby="sum(count)"))
+        .where(f"nearby >= greatest({MIN_POSITIONS}, {HOME_SHARE} * positions)")
+        .groupBy("place")
+        .agg(*named(homes="collect_list(home)"))
     )
 
 
+def learn_places(records: DataFrame) -> DataFrame:
+    """The centre (`centre_x`, `centre_y`), `radius_m` and `homes` of each place that the records name."""
+    bins = checkpoint(_count_positions(records))
+    centred = look_up(bins, "place", _centres(bins), ["x", "y"]).where(f"positions >= {MIN_POSITIONS}")
+    return _radii(centred).join(_homes(centred), "place", "left").selectExpr("place.*", "* EXCEPT (place)")
+
+
 def _distance(kind: str, x: str, y: str) -> str:
     return f"hypot({x} - {kind}_place.centre_x, {y} - {kind}_place.centre_y)"
 
 
-def _count_far(x: str, y: str) -> str:
-    """SQL for the number of a record's known places that the position lies far from."""
-    far = (f"{_distance(kind, x, y)} > {RADII} * {kind}_place.radius_m + {MARGIN_KM * 1000}" for kind in KINDS)
-    return " + ".join(f"int(({condition}) IS true)" for condition in far)
+def _votes(x: str, y: str) -> tuple[str, str]:
+    """SQL for how many of a record's places the position is at home in, and how many it is far from."""
+    at_home, far = [], []
+    for kind in KINDS:
+        is_home = f"ifnull(array_contains({kind}_place.homes, {_cell(x, y)}), false)"
+        is_distant = f"ifnull({_distance(kind, x, y)} > {RADII} * {kind}_place.radius_m + {MARGIN_M}, false)"
+        at_home.append(f"int({is_home})")
+        far.append(f"int({is_distant} AND NOT {is_home})")
+    return " + ".join(at_home), " + ".join(far)
 
 
-def flag_misplaced(named_records: DataFrame, places: DataFrame) -> DataFrame:
+def _likely_slip() -> str:
+    slips = ", ".join(f"named_struct('name', '{name}', 'x', {x}, 'y', {y})" for name, (x, y) in _SLIPS.items())
+    x, y = albers("slip.x", "slip.y")
+    _, far = _votes("meant.x", "meant.y")
+    fits = let("meant", f"struct({x} AS x, {y} AS y)", f"{far} = 0")
+    return f"get(filter(array({slips}), slip -> abs(slip.x) <= 180 AND abs(slip.y) <= 90 AND {fits}), 0).name"
+
+
+def flag_misplaced(records: DataFrame, places: DataFrame) -> DataFrame:
     """Judge each record against the places it names.
 
-    `verdict` is 'misplaced' if it lies far from all of them that are known, 'address_conflict' if from only some
-    (then the text is more likely wrong than the position), 'consistent', 'unknown_place' or 'no_coordinates'.
-    `likely_slip` names a change of sign or axis that would put a misplaced or invalid position right.
+    `verdict` is 'misplaced' if it lies far from more of them than it is at home in. If it is far from fewer, the
+    text is more likely wrong than the position, and the verdict is 'address_conflict'. The others are
+    'consistent', 'unknown_place' and 'no_coordinates'. `likely_slip` names a change of sign or axis that would
+    put a misplaced or impossible position right.
     """
-    records = project_points(named_records)
+    records = project_points(records)
     for kind in KINDS:
         known = places.where(f"kind = '{kind}'").selectExpr(
-            "name AS lookup_key", f"struct(centre_x, centre_y, radius_m) AS {kind}_place"
+            "name AS lookup_key", f"struct(centre_x, centre_y, radius_m, homes) AS {kind}_place"
         )
-        records = look_up(records, f"{kind}_name", known)
+        records = look_up(records, kind, known)
+    at_home, far = _votes("x_m", "y_m")
     counted = derive_once(
         records,
         places_known=" + ".join(f"int({kind}_place IS NOT NULL)" for kind in KINDS),
-        places_far=f"if(coordinate_invalid, 0, {_count_far('x_m', 'y_m')})",
+        places_at_home=f"if(coordinate_invalid, 0, {at_home})",
+        places_far=f"if(coordinate_invalid, 0, {far})",
     )
-    slips = ", ".join(f"named_struct('name', '{name}', 'x', {x}, 'y', {y})" for name, (x, y) in _SLIPS.items())
-    x, y = albers("slip.x", "slip.y")
-    fits = "abs(slip.y) <= 90 AND " + let("p", f"struct({x} AS x, {y} AS y)", f"{_count_far('p.x', 'p.y')} = 0")
+    kilometres = {kind: f"rint({_distance(kind, 'x_m', 'y_m')}) / 1000" for kind in KINDS}
     return counted.selectExpr(
         "record_id",
         "sa4_code",
-        *(f"{kind}_name AS {kind}" for kind in KINDS),
-        *(
-            f"if(coordinate_invalid, NULL, rint({_distance(kind, 'x_m', 'y_m')}) / 1000) AS {kind}_distance_km"
-            for kind in KINDS
-        ),
+        *KINDS,
+        *(f"if(coordinate_invalid, NULL, {kilometres[kind]}) AS {kind}_distance_km" for kind in KINDS),
         "places_known",
+        "places_at_home",
         "places_far",
         """CASE
             WHEN coordinate_invalid THEN 'no_coordinates'
             WHEN places_known = 0 THEN 'unknown_place'
-            WHEN places_far = places_known THEN 'misplaced'
+            WHEN places_far > places_at_home THEN 'misplaced'
             WHEN places_far > 0 THEN 'address_conflict'
             ELSE 'consistent' END AS verdict""",
         "verdict = 'misplaced' AS is_misplaced",
-        f"""if(is_misplaced OR coordinate_invalid AND places_known > 0 AND x_m IS NOT NULL,
-            get(filter(array({slips}), slip -> {fits}), 0).name, NULL) AS likely_slip""",
+        f"if(is_misplaced OR coordinate_invalid AND places_known > 0, {_likely_slip()}, NULL) AS likely_slip",
     )

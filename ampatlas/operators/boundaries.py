@@ -94,10 +94,13 @@ def unsupported_systems(features: DataFrame) -> DataFrame:
     )
 
 
-def release_violations(inspected: DataFrame, state: str, by: Sequence[str] = ("release_id",)) -> DataFrame:
+def release_violations(
+    inspected: DataFrame, state: str, by: Sequence[str] = ("release_id",), **region_counts: str
+) -> DataFrame:
     """One row per release, with its `feature_count`, its `region_count` and a column for each of `REGION_CHECKS`.
 
     A release's regions are its features in `state` that have a geometry. Faults of other features are ignored.
+    Each keyword adds a count of the regions that meet its SQL condition.
     """
     kept = f"ste_code26 = {literal(state)} AND status NOT IN ('missing', 'empty')"
     incomplete = " OR ".join([*(f"{name} IS NULL" for name in REGION_ATTRIBUTES), "isnan(areasqkm26)"])
@@ -116,6 +119,7 @@ def release_violations(inspected: DataFrame, state: str, by: Sequence[str] = ("r
             duplicate_code=repeats("sa4_code26"),
             duplicate_name=repeats("sa4_name26"),
             non_positive_area=f"count_if({kept} AND areasqkm26 <= 0)",
+            **{name: f"count_if({kept} AND {condition})" for name, condition in region_counts.items()},
         )
     )
 

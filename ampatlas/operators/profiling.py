@@ -187,3 +187,18 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         table.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count") for name, table in tables.items()
     ]
     return reduce(DataFrame.union, counts)
+
+
+def key_profile(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each table: its rows, its distinct keys, how many of those repeat, and the most rows of one key."""
+
+    def profile(name: str) -> DataFrame:
+        return tables[name].groupBy(*keys[name]).count().selectExpr(
+            f"{literal(name)} AS table_name",
+            "ifnull(sum(count), 0) AS row_count",
+            "count(*) AS key_count",
+            "count_if(count > 1) AS repeated_keys",
+            "ifnull(max(count), 0) AS largest_group",
+        )
+
+    return reduce(DataFrame.union, map(profile, tables))

@@ -124,10 +124,10 @@ class RegionIndex:
     def _kept(self, tiles: DataFrame) -> DataFrame:
         return checkpoint(tiles) if self._keep else tiles
 
-    def _look_up(self, points: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _look_up(self, points: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
         if self._is_small:
             return points.join(F.broadcast(table), list(keys), "left")
-        row_hash = f"xxhash64({', '.join(self._row_id)})"
+        row_hash = f"xxhash64({', '.join(row_id)})"
         salted = derive(points, _salt=f"if({keys[0]} IS NULL, {row_hash}, pmod({row_hash}, {_SHUFFLE_SALTS}))")
         copies = derive(table, _salt=f"explode(sequence(0L, {_SHUFFLE_SALTS - 1}))")
         return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
@@ -138,7 +138,7 @@ class RegionIndex:
         keyed = points.selectExpr(
             "*", f"{x} AS _x", f"{y} AS _y", f"floor(_x / {size}) AS cell_x", f"floor(_y / {size}) AS cell_y"
         )
-        return self._look_up(keyed, tiles, grid.CELL)
+        return self._look_up(keyed, tiles, grid.CELL, self._row_id)
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the codes of the regions that strictly contain `point` (`containing`) or touch it (`bordering`)."""
@@ -199,9 +199,10 @@ class RegionIndex:
             "reject_reason",
         )
 
-    def describe(self, assigned: DataFrame) -> DataFrame:
-        """Add the name, parent area and area of the region in `sa4_code`."""
-        return self._look_up(assigned, self._regions.select(*named(**REGION_FIELDS)), ["sa4_code"])
+    def describe(self, assigned: DataFrame, row_id: Sequence[str] = ()) -> DataFrame:
+        """Add the name, parent area and area of the region in `sa4_code`. Give `row_id` for rows other than points."""
+        fields = self._regions.select(*named(**REGION_FIELDS))
+        return self._look_up(assigned, fields, ["sa4_code"], row_id or self._row_id)
 
 
 def join_within(points: DataFrame, index: RegionIndex) -> DataFrame:

@@ -16,7 +16,7 @@ from ampatlas.geometry import wkb
 from ampatlas.geometry.predicates import signed_area
 from ampatlas.geometry.repair import dissolve, tidy_ring, untangle_ring
 from ampatlas.geometry.validity import diagnose
-from ampatlas.operators.boundaries import inspect_geometries
+from ampatlas.operators.boundaries import REGION_CHECKS, inspect_geometries, release_violations
 
 REPAIRABLE = ("bad_ring", "self_intersection", "rings_cross", "hole_outside", "nested_shell")
 
@@ -81,3 +81,22 @@ def repair_features(features: DataFrame) -> DataFrame:
         outcome="if(status = 'valid', 'unchanged', if(repair.wkb IS NULL, 'unrepairable', 'repaired'))",
         repair_method="repair.method",
     ).drop("repair", "status", "geometry_type", "vertex_count")
+
+
+def repair_outlook(features: DataFrame, state: str) -> DataFrame:
+    """For each release, the `failed_checks` that remain after repair and its `outlook`.
+
+    That is 'publishable' as it stands, 'publishable_after_repair', or 'rejected'.
+    """
+    repaired = repair_features(features).withColumnRenamed("status_after", "status")
+    failed = ", ".join(f"if({check} > 0, '{check}', NULL)" for check in REGION_CHECKS)
+    return release_violations(repaired, state, repaired_count="outcome = 'repaired'").selectExpr(
+        "release_id",
+        "region_count",
+        "repaired_count",
+        f"concat_ws(',', {failed}) AS failed_checks",
+        """CASE
+            WHEN failed_checks != '' THEN 'rejected'
+            WHEN repaired_count > 0 THEN 'publishable_after_repair'
+            ELSE 'publishable' END AS outlook""",
+    )

@@ -5,7 +5,9 @@ added up. Every summary, finding and report measure is a roll-up of that tally,
 time, and a dominant operator or region is reduced to a few rows before anything is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from ampatlas.functions.expressions import derive, literal, named
 from ampatlas.operators.regions import FALLBACK
@@ -51,7 +53,7 @@ _SIZE = ("charging_location_count", "total_plug_count", "avg_plugs_per_location"
 _POWER = ("avg_charger_power_kw", "max_charger_power_kw")
 
 
-def _metrics(*names: str) -> list:
+def _metrics(*names: str) -> list[Column]:
     return named(**{name: _METRICS[name] for name in names})
 
 
@@ -70,9 +72,9 @@ def geographies(state: str) -> str:
     return f"stack(3, 'region', sa4_code, 'parent', gcc_code, 'state', {literal(state)}) AS (geo_level, geo_code)"
 
 
-def tally_locations(enriched: DataFrame) -> DataFrame:
-    """Aggregate located records by region, operator, type and status."""
-    return enriched.groupBy(*REGION_FIELDS, "operator_standardised", "charger_type", "is_upcoming").agg(
+def tally_locations(located: DataFrame, by: Sequence[str] = (*REGION_FIELDS, "operator_standardised")) -> DataFrame:
+    """Aggregate located records by region and operator, or by other columns, and by type and status."""
+    return located.groupBy(*by, "charger_type", "is_upcoming").agg(
         *named(
             locations="count(*)",
             fallbacks=f"count_if(sa4_match_method = '{FALLBACK}')",

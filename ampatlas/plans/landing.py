@@ -17,8 +17,8 @@ from ampatlas.operators.regions import RegionIndex
 from ampatlas.schemas import REGION_ATTRIBUTES
 from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY, Study
-from ampatlas.sources.delimited import decode_registers
-from ampatlas.sources.files import accepted, rejected_files
+from ampatlas.sources.delimited import decode_correspondences, decode_registers
+from ampatlas.sources.files import accepted, of_kind, rejected_files
 from ampatlas.sources.published import GeoTable, Table
 from ampatlas.sources.shapefiles import decode_zipped_shapefiles, shapefile_problems
 from ampatlas.sources.workbooks import decode_workbooks
@@ -26,6 +26,17 @@ from ampatlas.sources.workbooks import decode_workbooks
 LINE_ID = ("file_id", "line_no")
 
 
+def find_problems(landed: DataFrame) -> DataFrame:
+    """The landed files that the reader for their kind rejects or doubts, with the `problem`."""
+    problems = (
+        rejected_files(decode_registers(of_kind(landed, "register")))
+        .union(rejected_files(decode_correspondences(of_kind(landed, "correspondence"))))
+        .union(rejected_files(decode_workbooks(of_kind(landed, "population"))))
+        .union(shapefile_problems(decode_zipped_shapefiles(of_kind(landed, "boundaries"))))
+    )
+    return landed.select("file_id", "file_path", "kind", "source_url").join(measure(problems).for_join(), "file_id")
+
+
 def publish_register_files(
     files: DataFrame, aliases: DataFrame, regions: DataFrame, folder: object, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

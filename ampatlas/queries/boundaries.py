@@ -7,7 +7,7 @@ from ampatlas.operators import boundaries
 from ampatlas.operators.checks import log_findings
 from ampatlas.operators.crs import COINCIDENT, GDA2020, epsg_of, with_epsg
 from ampatlas.operators.overlaps import find_overlaps
-from ampatlas.operators.repair import repair_features
+from ampatlas.operators.repair import repair_features, repair_outlook
 from ampatlas.queries import views
 from ampatlas.schemas import REGION_ATTRIBUTES
 from ampatlas.session import fresh_folder
@@ -42,12 +42,17 @@ def geoparquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("feature_id", "release_id", epsg, *REGION_ATTRIBUTES, "hex(geometry) AS geometry_hex")
 
 
+def unsupported_boundary_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draft features that cannot be measured or joined, because their coordinate system is missing or other."""
+    return boundaries.unsupported_systems(read_input(spark, data_dir, "draft_boundaries"))
+
+
 def project_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable draft feature measured in metres, and its stated area as a multiple of the measured one.
 
     Features whose coordinate system rules that out are logged by reason.
     """
-    log_findings(boundaries.unsupported_systems(read_input(spark, data_dir, "draft_boundaries")), "reason", "features")
+    log_findings(unsupported_boundary_systems(spark, data_dir), "reason", "features")
     usable = boundaries.usable_features(views.drafts(spark, data_dir))
     return boundaries.measure_geometries(derive(usable, geometry=boundaries.from_wkb("geometry_wkb"))).selectExpr(
         "feature_id",
@@ -83,3 +88,8 @@ def repair_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
         "try_divide(areasqkm26, area_sqkm) AS stated_ratio",
         "hex(geometry_wkb) AS geometry_hex",
     )
+
+
+def release_repair_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which draft releases would pass the region checks once their geometry is repaired, and what stops the rest."""
+    return repair_outlook(views.drafts(spark, data_dir), DEFAULT_STUDY.state)

@@ -31,13 +31,13 @@ def charger_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_capita_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing locations, and existing DC locations, per 10,000 residents of each region."""
     return summaries.per_capita_coverage(
-        views.tally(spark, data_dir), views.population(spark, data_dir), DEFAULT_STUDY.year
+        views.region_tally(spark, data_dir), views.population(spark, data_dir), DEFAULT_STUDY.year
     )
 
 
 def region_dc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's DC share and DC coverage relative to the state's, even if it has no locations."""
-    return findings.dc_index(views.tally(spark, data_dir), views.population(spark, data_dir))
+    return findings.dc_index(views.region_tally(spark, data_dir), views.population(spark, data_dir))
 
 
 def top_operators(spark: SparkSession, data_dir: str) -> DataFrame:

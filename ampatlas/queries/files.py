@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.operators.downloads import current_resources
+from ampatlas.operators.downloads import build_manifest, current_resources, verify_downloads
 from ampatlas.plans import bronze, landing
 from ampatlas.queries import views
 from ampatlas.session import checkpoint, fresh_folder
@@ -71,6 +71,13 @@ def upsert_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.read()
 
 
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed path of any kind matches its sidecar, and which sidecars describe a file that is gone."""
+    manifest = build_manifest(read_input(spark, data_dir, "landed_files"))
+    provenance = parse_sidecars(read_input(spark, data_dir, "provenance_sidecars"))
+    return verify_downloads(manifest, provenance).selectExpr("file_path", "file_id", "kind", "status")
+
+
 def read_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved provenance sidecars as one typed table, with the damaged ones marked."""
     return parse_sidecars(read_input(spark, data_dir, "provenance_sidecars").distinct()).drop("body")
@@ -103,6 +110,11 @@ def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listing_problems(decode_workbooks(views.landed(spark, data_dir, "population")))
 
 
+def file_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download that its reader cannot use, with the reason and where it came from, so it can be fetched again."""
+    return landing.find_problems(read_input(spark, data_dir, "landed_files"))
+
+
 def reconcile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook's regions add up to its own state total. Those that do are published."""
     return landing.publish_workbooks(views.landed(spark, data_dir, "population"), fresh_folder(spark, "populations"))

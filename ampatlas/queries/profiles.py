@@ -6,8 +6,9 @@ from ampatlas.functions.expressions import named
 from ampatlas.operators import cleaning, duplicates, labels, profiling, quality
 from ampatlas.operators.ranking import first_rows
 from ampatlas.queries import views
-from ampatlas.schemas import SOURCE_COLUMNS
+from ampatlas.schemas import INPUT_KEYS, SOURCE_COLUMNS
 from ampatlas.settings import DEFAULT_STUDY
+from ampatlas.sources.tables import read_input
 
 CATEGORY_COLUMNS = ("operator", "charger_type", "charger_rating", "number_of_plugs", "source")
 NUMERIC_COLUMNS = ("number_of_plugs", "charger_power_kw", "latitude", "longitude")
@@ -25,6 +26,11 @@ PERCENTS = (1, 25, 50, 75, 99)
 EXTREME_ROWS = 20
 
 
+def input_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every input table, and whether its key is as unique as the joins assume."""
+    return profiling.key_profile({name: read_input(spark, data_dir, name) for name in INPUT_KEYS}, INPUT_KEYS)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in each column of the raw register."""
     return profiling.null_profile(views.register(spark, data_dir), SOURCE_COLUMNS)

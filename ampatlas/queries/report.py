@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.operators import measures
 from ampatlas.operators.cleaning import clean_text_fields
-from ampatlas.operators.findings import headline_sentences
+from ampatlas.operators.findings import headline_figures, headline_sentences
 from ampatlas.queries import views
 from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY
@@ -26,6 +26,11 @@ def population_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coverage_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 figures behind the headlines, straight from the inputs and without publishing anything."""
+    return headline_figures(checkpoint(views.tally(spark, data_dir)), views.population(spark, data_dir), DEFAULT_STUDY)
+
+
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three headline sentences, which no selection affects."""
     return headline_sentences(

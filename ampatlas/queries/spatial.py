@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.functions.expressions import derive
+from ampatlas.functions.expressions import derive, named
 from ampatlas.functions.numbers import round_to_millimetres
 from ampatlas.functions.planar import point_wkb_hex, point_wkt
 from ampatlas.operators import nearest, regions
@@ -14,6 +14,7 @@ from ampatlas.queries import views
 from ampatlas.schemas import MATCH_COLUMNS
 
 TOLERANCES_CM = (10, 100, 500, 1000, 2500, 10000)
+GAPS_KM = (1, 5, 25)
 
 
 def _with_valid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,13 @@ def coverage_by_draft_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_dc_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each placed AC location is from the nearest placed DC location: the gaps in fast charging."""
-    placed = parse_charger_type(views.assigned(spark, data_dir).where("reject_reason IS NULL"))
-    sites = placed.selectExpr("record_id", "sa4_code", "charger_type", "latitude", "longitude")
+    sites = views.placed(spark, data_dir).selectExpr("record_id", "sa4_code", "charger_type", "latitude", "longitude")
     measured = nearest.distance_to_nearest(sites, origins="charger_type = 'AC'", destinations="charger_type = 'DC'")
     return measured.selectExpr("record_id", "sa4_code", "distance_m")
+
+
+def dc_gap_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each region's AC locations have no DC location within 1, 5 and 25 km, and its widest gap."""
+    beyond = {f"beyond_{km}_km": f"count_if(ifnull(distance_m > {1000 * km}, true))" for km in GAPS_KM}
+    gaps = nearest_dc_distance(spark, data_dir).groupBy("sa4_code")
+    return gaps.agg(*named(ac_locations="count(*)", **beyond, max_distance_m="max(distance_m)"))

@@ -51,11 +51,6 @@ def positioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_coordinates(register(spark, data_dir))
 
 
-def to_locate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`positioned`, on all cores even if the register is small, since locating is the costliest step per row."""
-    return cleaning.parse_coordinates(spread(register(spark, data_dir), "record_id"))
-
-
 def equipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with typed coordinates and equipment. Operators are tidied, but no alias is applied."""
     return cleaning.parse_equipment(positioned(spark, data_dir))
@@ -66,21 +61,33 @@ def standardised(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.standardise_operators(equipped(spark, data_dir), aliases(spark, data_dir))
 
 
-def assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its region or the reason why it has none."""
-    return region_index(spark, data_dir).assign(to_locate(spark, data_dir))
+def assigned(spark: SparkSession, data_dir: str, index: RegionIndex | None = None) -> DataFrame:
+    """Every record with its region, or the reason why it has none."""
+    locations = cleaning.parse_coordinates(spread(register(spark, data_dir), "record_id"))
+    return (index or region_index(spark, data_dir)).assign(locations)
+
+
+def placed(spark: SparkSession, data_dir: str, index: RegionIndex | None = None) -> DataFrame:
+    """The records that have a region, with its code and their equipment."""
+    return cleaning.parse_equipment(assigned(spark, data_dir, index).where("reject_reason IS NULL"))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that have a region, with its attributes and their equipment. Names and addresses are still raw."""
+    """`placed`, with the region's attributes and standardised operators. Names and addresses are still raw."""
+    index = region_index(spark, data_dir)
+    return cleaning.standardise_operators(index.describe(placed(spark, data_dir, index)), aliases(spark, data_dir))
+
+
+def region_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """The placed records, counted by region, type and status. Attributes are joined to the counts, not the records."""
     index = region_index(spark, data_dir)
-    placed = index.describe(index.assign(to_locate(spark, data_dir)).where("reject_reason IS NULL"))
-    return cleaning.standardise_operators(cleaning.parse_equipment(placed), aliases(spark, data_dir))
+    return index.describe(tally_locations(placed(spark, data_dir, index), ["sa4_code", *by]), row_id=["locations"])
 
 
 def tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched records, counted by region, operator, type and status."""
-    return tally_locations(enriched(spark, data_dir))
+    """`region_tally`, also by standardised operator."""
+    counts = region_tally(spark, data_dir, "operator")
+    return cleaning.standardise_operators(counts, aliases(spark, data_dir), row_id=["sa4_code"])
 
 
 def crosswalk_inputs(

@@ -102,3 +102,17 @@ INPUT_COLUMNS = {
     "landed_files": ("file_id", "file_path", "kind", "source_url", "http_content_type", "retrieved_at", "file_bytes"),
     "provenance_sidecars": ("file_path", "written_at", "body"),
 }
+
+# The columns that should identify a row of each input table.
+INPUT_KEYS = {
+    "charging_locations": ("record_id",),
+    "location_refreshes": ("record_id",),
+    "operator_aliases": ("operator_alias",),
+    "sa4_boundaries": ("sa4_code26",),
+    "draft_boundaries": ("feature_id",),
+    "sa4_correspondence": ("sa4_code_2021", "sa4_code_2026"),
+    "population_cells": ("sheet", "row_no", "col_no"),
+    "catalog_datasets": ("dataset_id", "fetched_at"),
+    "landed_files": ("file_id",),
+    "provenance_sidecars": ("file_path", "written_at"),
+}

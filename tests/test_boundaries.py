@@ -15,7 +15,7 @@ from ampatlas.geometry.wkb import decode, encode, from_arrow, to_arrow
 from ampatlas.operators import boundaries
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.overlaps import find_overlaps
-from ampatlas.operators.repair import repair_features
+from ampatlas.operators.repair import repair_features, repair_outlook
 from ampatlas.queries import boundaries as queries
 from tests import brute_force
 from tests.builders import box, by_key, drafts, regions, values, wkb
@@ -213,3 +213,18 @@ def test_sample_repairs_are_valid_and_leave_valid_features_alone(spark, sample):
             assert brute_force.area(
                 [r for r in brute_force.parse_wkb(features[key]["geometry_wkb"] or b"") or [] if r]
             ) == 0
+
+
+def test_the_outlook_tells_what_repair_can_rescue(spark):
+    sound, tangled = {"geometry_wkb": wkb([[SQUARE]])}, {"geometry_wkb": wkb([[BOW_TIE]])}
+    releases = [
+        [sound, tangled | {"ste_code26": "2"}],
+        [sound, tangled],
+        [tangled | {"epsg": None}, {"geometry_wkb": b""}],
+    ]
+    features = [feature | {"release_id": number} for number, release in enumerate(releases) for feature in release]
+    assert sorted(map(tuple, repair_outlook(drafts(spark, features), "1").collect())) == [
+        (0, 1, 0, "", "publishable"),
+        (1, 2, 1, "", "publishable_after_repair"),
+        (2, 2, 1, "wrong_crs,invalid_geometry", "rejected"),
+    ]

@@ -271,3 +271,14 @@ def test_register_files_are_cleaned_together_from_their_current_copies(spark, tm
         ("at sea", False, None, "too_far"),
     ]
     assert values(Table(spark, tmp_path / "rejected_files").read(), "file_id", order="file_id") == [4]
+
+
+def test_each_file_is_judged_by_the_reader_for_its_kind(spark):
+    kinds = ("register", "correspondence", "population", "boundaries")
+    files = landed(spark, [{"kind": kind, "file_bytes": f"{HEADER}\n1\n".encode()} for kind in kinds])
+    problems = values(landing.find_problems(files), "kind", "problem", order="file_id")
+    assert [(kind, problem.partition(":")[0]) for kind, problem in problems] == [
+        ("correspondence", "missing_headers"),
+        ("population", "unreadable"),
+        ("boundaries", "bad_archive"),
+    ]
