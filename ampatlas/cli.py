@@ -1,4 +1,4 @@
-"""Rebuild Silver, Gold and the evidence files from a folder of input tables."""
+"""Rebuild Silver, Gold and the evidence files from a folder of input tables or of downloads."""
 
 import argparse
 import logging
@@ -9,6 +9,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from ampatlas.operators.checks import CheckFailed
+from ampatlas.plans.intake import import_downloads
 from ampatlas.plans.rebuild import rebuild
 from ampatlas.plans.warehouse import Warehouse
 from ampatlas.session import build_session
@@ -21,6 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("inputs", help="folder of input tables, each named <table>.parquet")
     parser.add_argument("outputs", help="folder to publish into")
+    parser.add_argument("--from-files", action="store_true", help="the inputs are downloaded CSV, ZIP and XLSX files")
     parser.add_argument("--from-silver", action="store_true", help="keep the published locations and regions")
     study = parser.add_argument_group("study")
     study.add_argument("--state", help="code of the state to cover")
@@ -41,7 +43,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     study = Study(**{field.name: getattr(options, field.name) for field in fields(Study)})
     warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.outputs)
     try:
-        counts = rebuild(warehouse, options.inputs, study, options.from_silver)
+        inputs = options.inputs
+        if options.from_files:
+            inputs = import_downloads(inputs, warehouse.imported, options.from_silver)
+        counts = rebuild(warehouse, inputs, study, options.from_silver)
     except (CheckFailed, FileNotFoundError) as failure:
         print(f"Stopped: {failure}", file=sys.stderr)
         return 1

@@ -1,6 +1,6 @@
 """Name expressions with keyword arguments. An expression is a Column or SQL text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Expression = Column | str
@@ -39,6 +39,11 @@ def named(**expressions: Expression) -> list[Column]:
     ]
 
 
+def constant_rows(spark: SparkSession, *expressions: str) -> DataFrame:
+    """Rows of constants. Added to the input of an aggregate, they keep groups that would otherwise be absent."""
+    return spark.range(1, numPartitions=1).selectExpr(*expressions)
+
+
 def derive(frame: DataFrame, /, **expressions: Expression) -> DataFrame:
     """Add or replace columns."""
     return frame.withColumns({name: as_column(expression) for name, expression in expressions.items()})

@@ -9,8 +9,13 @@ PLAIN_INTEGER = r"\A[0-9]{1,18}\z"
 PLAIN_DECIMAL = r"\A-?[0-9]{1,18}\.[0-9]++\z"
 
 
+def all_finite(*values: str) -> str:
+    """Whether none of the doubles is infinite or NaN; null if one is null."""
+    return f"abs({' + '.join(values)}) < double('inf')"
+
+
 def finite(value: str) -> str:
-    """The double if it is finite, else null."""
+    """The double, or null if it is infinite. Unlike a CASE, this evaluates a costly `value` only once."""
     return f"get(array_remove(array_remove(array({value}), double('inf')), double('-inf')), 0)"
 
 

@@ -43,6 +43,7 @@ def is_word(text: str, word: str) -> str:
 
 def capture(text: str, pattern: str) -> str:
     """The first group of the first match, or null if there is none."""
+    # Inside a condition or a lambda, `nullif` would run the search twice.
     return f"get(array_remove(array(regexp_extract({text}, {literal(pattern)}, 1)), ''), 0)"
 
 

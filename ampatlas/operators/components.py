@@ -39,7 +39,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("lookup_key").agg(*named(leader="min(lower).node", degree="count(*)"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, other in ("ab", "ba"):
         led = look_up(links, end, leaders, ["a", "b"], key_rows="degree")
         links = led.selectExpr(f"leader AS {end}", other).distinct()
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     while remainder.rows > max_task_links:
         leaders = checkpoint(_choose_leaders(remainder.frame, len(passes)))
         passes.append(leaders.selectExpr("lookup_key AS node", "leader"))
-        remainder = measure(_contract(remainder.frame, leaders))
+        remainder = measure(_merge_into_leaders(remainder.frame, leaders))
 
     schema = remainder.frame.toDF("node", "component").schema
     labels = checkpoint(remainder.frame.coalesce(1).mapInArrow(_label_remainder, schema))

@@ -28,11 +28,9 @@ CROSSWALK_CHECKS = (
 POPULATION_DAY = "06-30"
 POPULATION_GEOGRAPHY = "ASGS 2021 ERP; ABS weight-one correspondence to SA4 2026"
 
-# Published ratios have seven decimals, so those of one old region need not add up to exactly one.
-_RATIO_TOLERANCE = 1e-5
 
-
-def _links(correspondence: DataFrame) -> DataFrame:
+def typed_links(correspondence: DataFrame) -> DataFrame:
+    """Each link with its `ratio` as a number, and whether it `is_good` and `is_mapped` on both sides."""
     return correspondence.selectExpr(
         "sa4_code_2026 AS sa4_code",
         "sa4_name_2026 AS sa4_name",
@@ -43,11 +41,13 @@ def _links(correspondence: DataFrame) -> DataFrame:
     )
 
 
-def _codes(regions: DataFrame) -> DataFrame:
+def region_codes(regions: DataFrame) -> DataFrame:
+    """The `sa4_code` and `state_code` of each region."""
     return regions.selectExpr("sa4_code26 AS sa4_code", "ste_code26 AS state_code")
 
 
-def _figures_by_code(figures: DataFrame) -> DataFrame:
+def figures_by_code(figures: DataFrame) -> DataFrame:
+    """For each old region: how many figures it has, a usable `figure`, and whether the usable ones agree."""
     usable = f"if({USABLE_POPULATION}, try_cast(resident_population AS bigint), NULL)"
     return figures.groupBy("state_code", "sa4_code_2021").agg(
         *named(figure_count="count(*)", figure=f"max({usable})", figures_agree=f"min({usable}) = max({usable})")
@@ -56,8 +56,8 @@ def _figures_by_code(figures: DataFrame) -> DataFrame:
 
 def _linked_regions(regions: DataFrame, correspondence: DataFrame, figures: DataFrame) -> DataFrame:
     """One row per region and link; `is_good` is null for a region without one."""
-    linked = _codes(regions).join(_links(correspondence), "sa4_code", "left")
-    return linked.join(_figures_by_code(figures), ["state_code", "sa4_code_2021"], "left")
+    linked = region_codes(regions).join(typed_links(correspondence), "sa4_code", "left")
+    return linked.join(figures_by_code(figures), ["state_code", "sa4_code_2021"], "left")
 
 
 def check_crosswalk(
@@ -79,7 +79,7 @@ def check_crosswalk(
             )
         )
     )
-    of_figures = _figures_by_code(figures).groupBy("state_code").agg(*named(repeats="sum(figure_count - 1)"))
+    of_figures = figures_by_code(figures).groupBy("state_code").agg(*named(repeats="sum(figure_count - 1)"))
     counts = derive(of_links.join(of_figures, "state_code", "left"), repeated_population_key="ifnull(repeats, 0)")
     report = stack_checks(counts, ["state_code"], CROSSWALK_CHECKS)
     if strict:
@@ -125,84 +125,6 @@ def population_dimension(crosswalked: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _shares(regions: DataFrame, correspondence: DataFrame) -> DataFrame:
-    """The `share` of each old region that goes to each region; `sa4_code` is null for what goes elsewhere.
-
-    A repeated line counts once. Unreadable ratios divide equally what the others leave, and ratios are scaled
-    to add up to one unless they clearly fall short of it.
-    """
-    ratios = (
-        _links(correspondence)
-        .where("sa4_code_2021 IS NOT NULL")
-        .groupBy("sa4_code_2021", "sa4_code")
-        .agg(
-            *named(ratio="max(if(ratio >= 0 AND ratio <= 1, ratio, NULL))", is_sound="bool_and(is_good AND is_mapped)")
-        )
-    )
-    source = "OVER (PARTITION BY sa4_code_2021)"
-    summed = derive(ratios, stated=f"ifnull(sum(ratio) {source}, 0)", unreadable=f"count_if(ratio IS NULL) {source}")
-    scaled = f"stated > 1 OR unreadable = 0 AND stated > 1 - {_RATIO_TOLERANCE}"
-    shares = summed.join(
-        _codes(regions).withColumnRenamed("state_code", "target_state"), "sa4_code", "left"
-    ).selectExpr(
-        "sa4_code_2021",
-        "if(target_state IS NULL, NULL, sa4_code) AS sa4_code",
-        "target_state",
-        f"ifnull(ratio / if({scaled}, stated, 1), try_divide(greatest(1 - stated, 0), unreadable)) AS share",
-        f"is_sound AND unreadable = 0 AND abs(stated - 1) <= {_RATIO_TOLERANCE} AS is_sound",
-    )
-    return shares.where("share > 0 AND sa4_code IS NOT NULL")
-
-
-def redistribute_population(regions: DataFrame, correspondence: DataFrame, figures: DataFrame) -> DataFrame:
-    """Apportion residents over split and merged regions, in whole people and without losing any.
-
-    There is one row per region, and one with a null `sa4_code` for each state that has residents whom no link
-    carries into a region. `method` is 'one_to_one', 'merged', 'apportioned', 'unallocated', 'no_link', or
-    'missing_figure'; the last two have no population, since a partial one would overstate coverage rates.
-    `carried_population` holds it nonetheless, and adds up to the usable figures. `needs_review` marks results
-    that rest on a doubtful link.
-    """
-    counted = _figures_by_code(figures).groupBy("sa4_code_2021").agg(
-        *named(state_code="min(state_code)", figure="if(count(*) = 1 AND bool_and(figures_agree), max(figure), NULL)")
-    )
-    shares = _shares(regions, correspondence)
-    carried = shares.groupBy("sa4_code_2021").agg(*named(carried="sum(share)"))
-    leftovers = counted.join(carried, "sa4_code_2021", "left").selectExpr(
-        "sa4_code_2021", "state_code AS target_state", "figure", "greatest(1 - ifnull(carried, 0), 0) AS share"
-    )
-    flows = shares.join(counted.drop("state_code"), "sa4_code_2021", "left").unionByName(
-        leftovers.where("figure IS NOT NULL"), allowMissingColumns=True
-    )
-    # Largest remainders: after rounding down, the people left over go to the flows that lost the most.
-    source = "PARTITION BY sa4_code_2021"
-    spare = f"figure - sum(floor(figure * share)) OVER ({source})"
-    place = f"row_number() OVER ({source} ORDER BY (figure * share) % 1 DESC, sa4_code NULLS LAST)"
-    people = derive(flows, people=f"floor(figure * share) + int({place} <= {spare})")
-    every_region = _codes(regions).withColumnRenamed("state_code", "target_state")
-    totals = (
-        people.where("sa4_code IS NOT NULL OR people > 0")
-        .unionByName(every_region, allowMissingColumns=True)
-        .groupBy("sa4_code", *named(state_code="target_state"))
-        .agg(
-            *named(
-                method="""CASE
-                    WHEN sa4_code IS NULL THEN 'unallocated'
-                    WHEN count(share) = 0 THEN 'no_link'
-                    WHEN count(figure) < count(share) THEN 'missing_figure'
-                    WHEN min(share) < 1 THEN 'apportioned'
-                    WHEN count(share) > 1 THEN 'merged'
-                    ELSE 'one_to_one' END""",
-                source_regions="count(share)",
-                carried_population="ifnull(sum(people), 0)",
-                resident_population="if(count(figure) = count(share), sum(people), NULL)",
-                is_sound="ifnull(bool_and(is_sound), false)",
-            )
-        )
-    )
-    return derive(totals, needs_review="NOT is_sound OR resident_population IS NULL").drop("is_sound")
-
-
 def key_differences(
     regions: DataFrame, correspondence: DataFrame, crosswalked: DataFrame, assigned: DataFrame, state: str
 ) -> DataFrame:

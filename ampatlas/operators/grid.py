@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ampatlas.functions.expressions import derive, double, let, named
+from ampatlas.functions.numbers import all_finite
 from ampatlas.functions.planar import edge_distance, side
-from ampatlas.session import shuffle_partitions
 
 CELL = ("cell_x", "cell_y")
 RING = ("shape", "polygon_no", "ring_no")
@@ -41,7 +41,7 @@ def explode_edges(rings: DataFrame) -> DataFrame:
     following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     pairs = rings.selectExpr(*kept, f"inline(arrays_zip(ring, {following})) AS (a, b)")
     return pairs.selectExpr(*kept, "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2").where(
-        "(x1 != x2 OR y1 != y2) AND NOT isnan(0 * (x1 + y1 + x2 + y2))"
+        f"(x1 != x2 OR y1 != y2) AND {all_finite('x1', 'y1', 'x2', 'y2')}"
     )
 
 
@@ -82,13 +82,14 @@ def _boundary_tiles(covered: DataFrame) -> DataFrame:
     )
 
 
-def tile_edges(edges: DataFrame, by: Sequence[str] = (), margin: float = 0.0) -> DataFrame:
+def tile_edges(edges: DataFrame, by: Sequence[str] = (), margin: float = 0.0, tasks: int | None = None) -> DataFrame:
     """One row per `by` and cell, with the `tiles` of all rings that cover the cell or come within `margin` of it.
 
-    Everything happens row by row of cells, in a single shuffle.
+    Everything happens row by row of cells, in a single shuffle. Fix its `tasks` if few edges fan out into many
+    cells, since Spark would size it by the bytes of the edges.
     """
-    # The task count is fixed because few bytes of edges fan out into many cells after the shuffle.
-    covered = cover_edges(edges, margin).repartition(shuffle_partitions(edges.sparkSession), *by, "cell_y")
+    covered = cover_edges(edges, margin)
+    covered = covered.repartition(tasks, *by, "cell_y") if tasks else covered.repartition(*by, "cell_y")
     westward = f"PARTITION BY {', '.join(RING)}, cell_size, cell_y ORDER BY cell_x DESC"
     swept = _boundary_tiles(covered).selectExpr(
         "*",

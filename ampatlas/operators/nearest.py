@@ -69,9 +69,9 @@ class _Tile:
 
         def follow(searches: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
             origins = points.take(searches, axis=1)
-            reached = squared_gap(
-                origins, *self._tree.boxes(level, nodes)
-            ) <= (best[searches] + slack + _ROUNDING_M) ** 2
+            radii = best[searches] + slack + _ROUNDING_M
+            reached = squared_gap(origins, *self._tree.boxes(level, nodes)) <= radii**2
+            # Any one target of a node bounds the distance, so the radius keeps shrinking on the way down.
             starts = self._start.take(self._tree.first_item(level, nodes), axis=1, mode="clip")
             np.minimum.at(best, searches, np.sqrt(((origins - starts) ** 2).sum(axis=0)) + _ROUNDING_M)
             return reached
@@ -79,6 +79,7 @@ class _Tile:
         point, target = all_pairs(self._tree.descend(points.shape[1], follow))
         distance = self._distance(points.take(point, axis=1), target)
         np.minimum.at(best, point, distance)
+        # Of the targets within the slack, keep the closest of each point and label.
         close = np.flatnonzero(distance - best[point] <= slack)
         close = close[distance[close].argsort()]
         label = self._labels.indices.to_numpy()[target[close]]

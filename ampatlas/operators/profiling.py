@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ampatlas.functions.expressions import Expression, derive, double, literal, named, quoted
+from ampatlas.functions.expressions import Expression, constant_rows, derive, double, literal, named, quoted
 from ampatlas.operators.quantiles import quantile_aggregates
 from ampatlas.operators.summaries import geographies
 from ampatlas.session import checkpoint
@@ -17,6 +17,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # 2**15 registers give distinct counts with a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+_HISTOGRAM_SCHEMA = "bin_no int, lower_edge double, upper_edge double, record_count bigint"
+
 
 def _row_per_column(
     frame: DataFrame, columns: Sequence[str], figures: Callable[[str], Mapping[str, Expression]]
@@ -49,7 +51,7 @@ def missingness_patterns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pattern = f"array({', '.join(f'{quoted(column)} IS NULL' for column in columns)})"
     patterns = frame.groupBy(*named(nulls=pattern)).agg(*named(rows="count(*)"))
-    no_rows = frame.sparkSession.range(1).selectExpr(f"array_repeat(true, {len(columns)})", "0L")
+    no_rows = constant_rows(frame.sparkSession, f"array_repeat(true, {len(columns)})", "0L")
     flags = f"map_from_arrays(array({', '.join(map(literal, columns))}), nulls)"
     counts = (
         patterns.union(no_rows)
@@ -122,26 +124,26 @@ def histogram(frame: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Counts in equal-width bins between a column's extremes. A value on an inner edge goes to the higher bin."""
     tally = checkpoint(frame.groupBy(*named(value=quoted(column))).count()).where("value IS NOT NULL")
     low, high = tally.selectExpr("min(value)", "max(value)").first()
-    every_bin = frame.sparkSession.range(
-        0 if low is None else bins, numPartitions=1
-    ).selectExpr("id AS bin", "0L AS count")
+    if low is None:
+        return frame.sparkSession.createDataFrame([], _HISTOGRAM_SCHEMA)
     if low == high:
-        place, low, high = str(bins // 2), float(low or 0) - 0.5, float(low or 0) + 0.5
+        place, low, high = str(bins // 2), low - 0.5, high + 0.5
     elif isinstance(frame.schema[column].dataType, IntegralType):
+        # Whole numbers often lie exactly on an edge, so they are placed in exact arithmetic.
         place = f"(cast(value AS decimal(20)) - {low}) * {bins} DIV {high - low}"
     else:
         place = f"floor((value - {double(low)}) * {bins} / {double(high - low)})"
 
     def edge(number: str) -> str:
-        return f"{double(low)} + {double(high - low)} * {number} / {bins}"
-
-    counts = every_bin.union(tally.selectExpr(f"least({place}, {bins - 1})", "count")).groupBy("bin").sum("count")
-    return counts.selectExpr(
-        "int(bin + 1) AS bin_no",
-        f"{edge('bin')} AS lower_edge",
-        f"{edge('(bin + 1)')} AS upper_edge",
-        "`sum(count)` AS record_count",
+        return f"{double(low)} + {double(high - low)} * ({number}) / {bins}"
+
+    placed = tally.selectExpr(f"int(least({place} + 1, {bins})) AS bin_no", "count")
+    counts = (
+        placed.union(constant_rows(frame.sparkSession, f"explode(sequence(1, {bins}))", "0L"))
+        .groupBy("bin_no")
+        .agg(*named(record_count="sum(count)"))
     )
+    return counts.select("bin_no", *named(lower_edge=edge("bin_no - 1"), upper_edge=edge("bin_no")), "record_count")
 
 
 def density_grid(locations: DataFrame, cells_per_degree: int = 8) -> DataFrame:

@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ampatlas.functions.expressions import derive, double, let, named
-from ampatlas.functions.numbers import array_sum
+from ampatlas.functions.expressions import constant_rows, derive, double, let, named
+from ampatlas.functions.numbers import all_finite, array_sum
 from ampatlas.functions.projection import METRES_PER_DEGREE, albers
 from ampatlas.operators import grid
 from ampatlas.operators.checks import CheckFailed
@@ -77,6 +77,7 @@ class RegionIndex:
         self._regions = regions
         self._keep = keep
         self._row_id = row_id
+        self._cores = regions.sparkSession.sparkContext.defaultParallelism
         self._rings = grid.explode_rings(regions.selectExpr("sa4_code26 AS shape", "geometry"))
         vertices, degrees = self._measure()
         self._is_small = vertices <= MAX_BROADCAST_VERTICES
@@ -87,19 +88,19 @@ class RegionIndex:
     def _measure(self) -> tuple[int, float]:
         """The number of vertices, and the cell size in degrees that suits them."""
         step = "abs(v.x - ring[greatest(i - 1, 0)].x) + abs(v.y - ring[greatest(i - 1, 0)].y)"
+        ring_length = array_sum(f"transform(ring, (v, i) -> {step})")
         vertices, area, length = (
-            self._rings.selectExpr("filter(ring, v -> NOT isnan(0 * (v.x + v.y))) AS ring")
+            self._rings.selectExpr(f"filter(ring, v -> {all_finite('v.x', 'v.y')}) AS ring")
             .selectExpr(
                 "sum(size(ring))",
                 "sum((array_max(ring.x) - array_min(ring.x)) * (array_max(ring.y) - array_min(ring.y)))",
-                f"sum({array_sum(f'transform(ring, (v, i) -> {step})')})",
+                f"sum({ring_length})",
             )
             .first()
         )
         if not length:
             return 0, 1.0
-        cores = self._rings.sparkSession.sparkContext.defaultParallelism
-        cells = vertices + min(vertices * cores // 2, _MAX_EXTRA_CELLS)
+        cells = vertices + min(vertices * self._cores // 2, _MAX_EXTRA_CELLS)
         return vertices, max(math.sqrt(area / cells), length / vertices)
 
     @cached_property
@@ -113,13 +114,15 @@ class RegionIndex:
 
     @cached_property
     def _tiles_in_degrees(self) -> DataFrame:
-        tiles = grid.tile_edges(derive(self._edges, cell_size=double(self._cell_degrees)))
-        return self._kept(grid.settle_interior(tiles))
+        return self._kept(grid.settle_interior(self._cut(self._edges, self._cell_degrees)))
 
     @cached_property
     def _tiles_in_metres(self) -> DataFrame:
-        edges = derive(self.projected_edges, cell_size=double(self._cell_metres))
-        return self._kept(grid.tile_edges(edges, margin=self._margin_m))
+        return self._kept(self._cut(self.projected_edges, self._cell_metres, self._margin_m))
+
+    def _cut(self, edges: DataFrame, cell_size: float, margin: float = 0.0) -> DataFrame:
+        sized = derive(edges, cell_size=double(cell_size))
+        return grid.tile_edges(sized, margin=margin, tasks=self._cores if self._is_small else None)
 
     def _kept(self, tiles: DataFrame) -> DataFrame:
         return checkpoint(tiles) if self._keep else tiles
@@ -245,7 +248,7 @@ def sweep_tolerances(locations: DataFrame, regions: DataFrame, tolerances_cm: Se
     outcomes = missed.selectExpr("*", steps).selectExpr(
         "tolerance_cm", "nearest_code", f"ifnull({fallback_outcome('tolerance_cm / 100')}, 'recovered') AS outcome"
     )
-    every_step = locations.sparkSession.range(1).selectExpr(steps)
+    every_step = constant_rows(locations.sparkSession, steps)
     return (
         outcomes.unionByName(every_step, allowMissingColumns=True)
         .groupBy("tolerance_cm")

@@ -4,7 +4,7 @@ No shape is invented: a feature that is missing, unreadable or without area stay
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,34 +32,35 @@ def _rough_sqkm(shape: wkb.Shape) -> float:
     return square_degrees * math.cos(math.radians(shape[0][0][0, 1])) * (METRES_PER_DEGREE / 1000) ** 2
 
 
-def _repair_shape(shape: wkb.Shape, stated_sqkm: float | None) -> tuple[str, bytes] | None:
+def _is_valid(shape: wkb.Shape) -> bool:
+    return diagnose([shape]) == ["valid"]
+
+
+def _readings(shape: wkb.Shape) -> Iterator[tuple[str, wkb.Shape]]:
+    """The shapes that may have been meant, the likeliest first, each with the name of its method."""
     tidied = _map_rings(shape, tidy_ring)
     (fault,) = diagnose([tidied])
-    if fault == "valid":
-        return "rings_tidied", wkb.encode(tidied)
-    readings = {"overlaps_dissolved": dissolve(tidied)}
     if fault == "self_intersection":
         untangled = _map_rings(tidied, untangle_ring)
-        readings = {
-            "vertices_reordered": untangled if diagnose([untangled]) == ["valid"] else dissolve(untangled)
-        } | readings
-    valid = [
-        name for name, status in zip(readings, diagnose(list(readings.values())), strict=True) if status == "valid"
-    ]
+        yield "vertices_reordered", untangled if _is_valid(untangled) else dissolve(untangled)
+    yield ("rings_tidied", tidied) if fault == "valid" else ("overlaps_dissolved", dissolve(tidied))
+
+
+def _repair(geometry: bytes | None, stated_sqkm: float | None) -> tuple[str | None, bytes | None]:
+    _, shape = wkb.decode(geometry)
+    valid = [(method, reading) for method, reading in _readings(shape) if _is_valid(reading)] if shape else []
+    if not valid:
+        return None, None
     # A tangled ring may be one outline out of order, or really be several lobes. The stated area tells which.
     if stated_sqkm and stated_sqkm > 0:
-        valid.sort(key=lambda name: abs(_rough_sqkm(readings[name]) - stated_sqkm))
-    return (valid[0], wkb.encode(readings[valid[0]])) if valid else None
+        valid.sort(key=lambda candidate: abs(_rough_sqkm(candidate[1]) - stated_sqkm))
+    method, repaired = valid[0]
+    return method, wkb.encode(repaired)
 
 
 def _repair_batch(geometries: pa.Array, areas: pa.Array) -> pa.Array:
-    repairs = [
-        geometry and _repair_shape(wkb.decode(geometry)[1], area)
-        for geometry, area in zip(geometries.to_pylist(), areas.to_pylist(), strict=True)
-    ]
-    return pa.array(
-        [repair or (None, None) for repair in repairs], pa.struct({"method": pa.string(), "wkb": pa.binary()})
-    )
+    repairs = list(map(_repair, geometries.to_pylist(), areas.to_pylist()))
+    return pa.array(repairs, pa.struct({"method": pa.string(), "wkb": pa.binary()}))
 
 
 def repair_features(features: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ sample position nearly always settle it. The few doubtful pairs are split into f
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ampatlas.functions.expressions import derive, double, named
 from ampatlas.operators.components import connected_components
@@ -26,7 +26,7 @@ _BLOCK_CELLS = 16
 _SPLIT = 8
 
 
-def _outline() -> list:
+def _outline() -> list[Column]:
     """Aggregates that describe a part: its size, its bounding box and one of its positions."""
     return named(
         positions="count(*)",

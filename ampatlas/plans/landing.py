@@ -21,6 +21,7 @@ from ampatlas.sources.delimited import decode_correspondences, decode_registers
 from ampatlas.sources.files import accepted, of_kind, rejected_files
 from ampatlas.sources.published import GeoTable, Table
 from ampatlas.sources.shapefiles import decode_zipped_shapefiles, shapefile_problems
+from ampatlas.sources.storage import Location
 from ampatlas.sources.workbooks import decode_workbooks
 
 LINE_ID = ("file_id", "line_no")
@@ -38,7 +39,7 @@ def find_problems(landed: DataFrame) -> DataFrame:
 
 
 def publish_register_files(
-    files: DataFrame, aliases: DataFrame, regions: DataFrame, folder: object, study: Study = DEFAULT_STUDY
+    files: DataFrame, aliases: DataFrame, regions: DataFrame, folder: Location, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Clean and locate the records in the current copy of each CSV file, into `records` and `rejected_files`."""
     spark = files.sparkSession
@@ -56,7 +57,7 @@ def publish_register_files(
     return records.read()
 
 
-def publish_boundary_files(archives: DataFrame, folder: object, study: Study = DEFAULT_STUDY) -> DataFrame:
+def publish_boundary_files(archives: DataFrame, folder: Location, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Publish, as GeoParquet, the state's regions from each archive that passes; return every archive's `status`."""
     decoded = checkpoint(inspect_geometries(decode_zipped_shapefiles(archives)))
     features = accepted(decoded)
@@ -75,15 +76,14 @@ def publish_boundary_files(archives: DataFrame, folder: object, study: Study = D
     statuses = checkpoint(judged.union(unread))
 
     passed = measure(statuses.where("status = 'published'").select("file_id"))
-    kept = features.where(
-        f"ste_code26 = {literal(study.state)} AND status = 'valid'"
-    ).join(passed.for_join(), "file_id")
+    mapped = features.where(f"ste_code26 = {literal(study.state)} AND status = 'valid'")
+    kept = mapped.join(passed.for_join(), "file_id")
     regions = kept.selectExpr("file_id", *REGION_ATTRIBUTES, "geometry_wkb AS geometry")
     GeoTable(archives.sparkSession, folder, "MultiPolygon").publish(with_epsg(regions, "geometry", GDA2020))
     return statuses
 
 
-def publish_workbooks(workbooks: DataFrame, folder: object, study: Study = DEFAULT_STUDY) -> DataFrame:
+def publish_workbooks(workbooks: DataFrame, folder: Location, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Publish the state's populations from each workbook that adds up; return every workbook's `status`."""
     decoded = checkpoint(decode_workbooks(workbooks))
     cells = accepted(decoded)
@@ -99,8 +99,8 @@ def publish_workbooks(workbooks: DataFrame, folder: object, study: Study = DEFAU
 def boundaries_from_shapefile(decoded: DataFrame) -> DataFrame:
     """A decoded shapefile as the boundary table that `publish_regions` takes. Any problem with it is an error."""
     decoded = checkpoint(decoded)
-    for _, problem in shapefile_problems(decoded).take(1):
-        raise CheckFailed(problem, "the shapefile cannot be used")
+    if doubtful := shapefile_problems(decoded).first():
+        raise CheckFailed(doubtful.problem, "the shapefile cannot be used")
     shapefiles = decoded.select("file_id", "epsg").distinct().take(2)
     require_equal("one_shapefile", len(shapefiles), 1)
     features = derive(decoded, geometry=from_wkb("geometry_wkb")).select(*REGION_ATTRIBUTES, "geometry")

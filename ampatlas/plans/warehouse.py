@@ -6,14 +6,16 @@ from pyspark.sql.types import StructType
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.sources import storage
 from ampatlas.sources.published import GeoTable, Output, Table
+from ampatlas.sources.storage import Location
 
 
 class Warehouse:
-    """The Silver and Gold tables and the evidence under one output folder."""
+    """The imported inputs, the Silver and Gold tables and the evidence under one output folder."""
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = folder = storage.qualify(spark, folder)
+        self.imported = Output(spark, f"{folder}/bronze/tables")
         self.locations = Table(spark, f"{folder}/silver/ev_locations")
         self.locations_csv = Output(spark, f"{folder}/silver/ev_locations_csv")
         self.regions = GeoTable(spark, f"{folder}/silver/sa4_regions", "MultiPolygon")

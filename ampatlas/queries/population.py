@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ampatlas.operators import crosswalk, population
+from ampatlas.operators import crosswalk, population, redistribution
 from ampatlas.queries import views
 from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY
@@ -32,7 +32,7 @@ def crosswalk_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def redistribute_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's residents, carried across splits and merges so that every state can have coverage rates."""
     regions, correspondence, figures = views.crosswalk_inputs(spark, data_dir)
-    return crosswalk.redistribute_population(regions, correspondence, checkpoint(figures))
+    return redistribution.redistribute_population(regions, correspondence, checkpoint(figures))
 
 
 def key_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,8 @@ def plug_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rating_parses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct compound or unparsed rating with how it was read, for checking the patterns."""
-    spellings = views.register(spark, data_dir).selectExpr(
-        "charger_type AS charger_type_raw", "charger_rating"
-    ).distinct()
-    parsed = cleaning.parse_ratings(spellings)
+    spellings = views.register(spark, data_dir).selectExpr("charger_type AS charger_type_raw", "charger_rating")
+    parsed = cleaning.parse_ratings(spellings.distinct())
     return parsed.where("charger_rating_is_complex OR charger_rating_needs_review").selectExpr(
         "charger_type_raw",
         "charger_rating_raw",

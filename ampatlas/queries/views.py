@@ -10,10 +10,9 @@ from ampatlas.operators.crosswalk import crosswalk_population
 from ampatlas.operators.population import extract_population
 from ampatlas.operators.regions import RegionIndex, mapped_regions
 from ampatlas.operators.summaries import tally_locations
-from ampatlas.session import spread
 from ampatlas.settings import DEFAULT_STUDY
 from ampatlas.sources.files import of_kind
-from ampatlas.sources.tables import read_input
+from ampatlas.sources.tables import read_input, spread
 
 
 def register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """The downloaded files of some kinds."""
-    return of_kind(read_input(spark, data_dir, "landed_files"), *kinds)
+    return spread(of_kind(read_input(spark, data_dir, "landed_files"), *kinds), "file_id")
 
 
 def drafts(spark: SparkSession, data_dir: str) -> DataFrame:

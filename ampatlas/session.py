@@ -60,12 +60,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. Larger scans are left unshuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that small ones fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.crs import GDA2020, WGS84, epsg_of, with_epsg
 from ampatlas.sources import storage
+from ampatlas.sources.storage import Location
 from ampatlas.sources.tables import read_table
 
 GEOMETRY = "geometry"
@@ -52,7 +53,7 @@ def _projjson(epsg: int) -> dict:
     }
 
 
-def write_geoparquet(frame: DataFrame, folder: object, geometry_types: Sequence[str] = ()) -> None:
+def write_geoparquet(frame: DataFrame, folder: Location, geometry_types: Sequence[str] = ()) -> None:
     """Write a table whose `geometry` is WKB in a declared system into a new folder, one file per partition.
 
     A file is named after its partition and appears only when complete, so a repeated task doubles nothing.
@@ -106,7 +107,7 @@ def _read_footers(paths: pa.Array) -> pa.Array:
     return pa.array([describe(path) for path in paths.to_pylist()], kind)
 
 
-def read_geoparquet(spark: SparkSession, folder: object, allow_empty: bool = False) -> DataFrame:
+def read_geoparquet(spark: SparkSession, folder: Location, allow_empty: bool = False) -> DataFrame:
     """Read a table whose files all declare the same EPSG system, which its WKB column then carries."""
     table = read_table(spark, folder)
     footers = spark.read.format("binaryFile").load(str(folder)).select(

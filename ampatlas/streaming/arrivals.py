@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ampatlas.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA
+from ampatlas.sources.storage import Location
 from ampatlas.sources.tables import read_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(spark: SparkSession, folder: object, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: Location, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream under the register's declared schema."""
     reader = spark.readStream.schema(REGISTER_SCHEMA)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
-def replay_table(spark: SparkSession, path: object, staging: object, batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, path: Location, staging: Location, batches: int = 3) -> DataFrame:
     """Stream a stored table in several batches, to backfill a job. Too few files are first cut up in `staging`."""
     table = read_table(spark, path, REGISTER_COLUMNS)
     if len(table.inputFiles()) < batches:
@@ -50,14 +51,14 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: object) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: Location) -> None:
     """Process all that has arrived since the last run in `folder`. Schedule it as often as results are needed."""
     with _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def apply_updates(totals: DataFrame, store: Callable[[DataFrame], object], folder: object) -> None:
+def apply_updates(totals: DataFrame, store: Callable[[DataFrame], object], folder: Location) -> None:
     """Hand `store` the new totals of each key that a batch changed.
 
     They are whole totals and not increments, so a batch that is repeated after a stop counts nothing twice.

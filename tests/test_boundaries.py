@@ -160,9 +160,8 @@ def test_overlaps_match_brute_force(spark):
             shapes.append([[[*ring, ring[0]]]])
     coded = {str(180 + number): shape for number, shape in enumerate(shapes)}
     relations = [(a, b, brute_force.relation(coded[a], coded[b]), a[0] == b[0]) for a, b in combinations(coded, 2)]
-    assert sorted(
-        map(tuple, find_overlaps(regions(spark, coded)).collect())
-    ) == [r for r in relations if r[2] is not None]
+    found = sorted(map(tuple, find_overlaps(regions(spark, coded)).collect()))
+    assert found == [r for r in relations if r[2] is not None]
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -195,9 +194,8 @@ def test_repairs_recover_the_intended_area(spark):
     for row, (*_, method, area) in zip(rows, cases, strict=False):
         assert brute_force.validity(row.geometry_wkb) == row.status_after == "valid"
         assert (row.repair_method, brute_force.area(brute_force.parse_wkb(row.geometry_wkb))) == (method, area)
-    assert [
-        (row.outcome, row.geometry_wkb) for row in rows[len(cases) :]
-    ] == [("unrepairable", data) for data in hopeless]
+    found = [(row.outcome, row.geometry_wkb) for row in rows[len(cases) :]]
+    assert found == [("unrepairable", data) for data in hopeless]
 
 
 def test_sample_repairs_are_valid_and_leave_valid_features_alone(spark, sample):
@@ -210,9 +208,8 @@ def test_sample_repairs_are_valid_and_leave_valid_features_alone(spark, sample):
         elif row.outcome == "unchanged":
             assert bytes.fromhex(row.geometry_hex) == features[key]["geometry_wkb"]
         else:
-            assert brute_force.area(
-                [r for r in brute_force.parse_wkb(features[key]["geometry_wkb"] or b"") or [] if r]
-            ) == 0
+            shape = brute_force.parse_wkb(features[key]["geometry_wkb"] or b"") or []
+            assert brute_force.area(filter(None, shape)) == 0
 
 
 def test_the_outlook_tells_what_repair_can_rescue(spark):

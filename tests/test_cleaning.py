@@ -139,9 +139,8 @@ def test_coordinates_are_flagged_but_kept(spark):
         latitude=["-33.86", "120", "-34", "0", None, "-90", "-31,6"],
         longitude=["151.21", "151", "-151", "0", "150", "180", "-1"],
     )
-    assert values(
-        cleaning.parse_coordinates(raw), "latitude", "coordinate_invalid", "coordinate_direction_suspicious"
-    ) == [
+    found = values(cleaning.parse_coordinates(raw), "latitude", "coordinate_invalid", "coordinate_direction_suspicious")
+    assert found == [
         (-33.86, False, False),
         (120.0, True, True),
         (-34.0, False, True),

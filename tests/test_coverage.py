@@ -56,13 +56,11 @@ def test_region_summary_skips_missing_values(tally):
 
 def test_other_summaries_count_each_thing_once(tally):
     parents = summaries.summarise_parent_areas(tally)
-    assert values(
-        parents, "charging_location_count", "operator_count", "sa4_count", order="gcc_code"
-    ) == [(3, 2, 1), (4, 1, 2)]
+    found = values(parents, "charging_location_count", "operator_count", "sa4_count", order="gcc_code")
+    assert found == [(3, 2, 1), (4, 1, 2)]
     operators = summaries.summarise_operators(tally)
-    assert values(
-        operators, "operator_name", "sa4_coverage_count", order="operator_name"
-    ) == [("", 1), ("Amp", 2), ("Zap", 1)]
+    found = values(operators, "operator_name", "sa4_coverage_count", order="operator_name")
+    assert found == [("", 1), ("Amp", 2), ("Zap", 1)]
     types = summaries.summarise_charger_types(tally).select("charger_type", "charging_location_count")
     assert dict(types.collect()) == {"AC": 2, "DC": 2, "Unknown": 3}
 
@@ -109,9 +107,8 @@ def test_headlines_are_ratios_of_sums(spark):
 
 
 def test_a_headline_without_its_figures_is_null(tally, population):
-    assert dict(
-        findings.headline_sentences(tally, population, Study(focus_region="108", rest="Nowhere")).collect()
-    ) == {
+    found = dict(findings.headline_sentences(tally, population, Study(focus_region="108", rest="Nowhere")).collect())
+    assert found == {
         "focus_region": None,
         "share_gap": None,
         "top_operators": "Zap, Amp: 75.0% of existing locations",

@@ -246,9 +246,8 @@ def test_only_archives_that_pass_publish_their_regions(spark, tmp_path):
         (2, 2, "failed_checks"),
     ]
     stored = GeoTable(spark, tmp_path, "MultiPolygon").read()
-    assert values(
-        stored, "file_id", "sa4_code26", "geometry", order="file_id"
-    ) == [(1, "101", wkb([[shell(0, 0, 1, 1)]]))]
+    found = values(stored, "file_id", "sa4_code26", "geometry", order="file_id")
+    assert found == [(1, "101", wkb([[shell(0, 0, 1, 1)]]))]
 
 
 def test_register_files_are_cleaned_together_from_their_current_copies(spark, tmp_path):

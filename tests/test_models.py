@@ -26,9 +26,8 @@ def test_suggested_types_halve_the_error_of_guessing(spark, sample):
     assert len(rows) == views.register(spark, sample).count()
     assert all(0 <= row.dc_probability <= 1 for row in rows)
     assert 0.15 <= len(held_out) / sum(row.known_type is not None for row in rows) <= 0.25
-    assert 2 * sum(
-        row.suggested_type != row.known_type for row in held_out
-    ) <= sum(row.known_type != commoner for row in held_out)
+    errors = sum(row.suggested_type != row.known_type for row in held_out)
+    assert 2 * errors <= sum(row.known_type != commoner for row in held_out)
 
 
 def test_estimated_power_beats_the_median(spark, sample):

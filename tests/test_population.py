@@ -5,6 +5,7 @@ import pytest
 from ampatlas.operators import crosswalk
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.population import extract_population, reconcile_population
+from ampatlas.operators.redistribution import redistribute_population
 from ampatlas.queries import population as queries
 from tests.builders import box, cells, correspondence, figures, link, population_sheets, regions, values
 
@@ -88,7 +89,7 @@ def test_redistribution_keeps_every_resident(spark):
     ]
     residents = [("101", 100), ("104", 5), ("105", 6), ("106", 7), ("106", 7), ("107", 50), ("108", 8), ("109", None)]
     codes = ("101", "102", "103", "104", "106", "107", "108", "109", "111")
-    carried = crosswalk.redistribute_population(*inputs(spark, links, [*residents, ("110", 9), ("112", 2)], codes))
+    carried = redistribute_population(*inputs(spark, links, [*residents, ("110", 9), ("112", 2)], codes))
     assert values(carried, "sa4_code", "method", "resident_population", "needs_review", order="sa4_code") == [
         (None, "unallocated", 7, True),
         ("101", "apportioned", 34, False),

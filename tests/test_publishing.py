@@ -5,6 +5,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.crs import GDA2020, WGS84, epsg_of, with_epsg
@@ -46,9 +47,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path):
         rows = [(key, value) for key in update for value in update[key]]
         table.upsert(spark.createDataFrame(rows, "key string, value long"))
         expected |= update
-        assert {
-            value: key for key, value in table.read().collect()
-        } == {v: key for key in expected for v in expected[key]}
+        found = {value: key for key, value in table.read().collect()}
+        assert found == {v: key for key in expected for v in expected[key]}
     assert table.read().count() == 4
     assert table.superseded()
 
@@ -66,6 +66,19 @@ def test_every_geoparquet_file_declares_its_system(spark, tmp_path):
         assert (column["encoding"], column["crs"]["id"]) == ("WKB", {"authority": "EPSG", "code": GDA2020})
 
 
+def test_a_task_that_fails_while_writing_doubles_and_loses_nothing(spark, tmp_path):
+    def fail_midway_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 15 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+            yield batch
+
+    rows = spark.range(400_000, numPartitions=2).mapInArrow(fail_midway_once, "id long")
+    points = with_epsg(rows.selectExpr("id", "binary(string(id)) AS geometry"), "geometry", WGS84)
+    stored = GeoTable(spark, tmp_path, "Point").publish(points)
+    assert tuple(stored.selectExpr("count(*)", "count(DISTINCT id)").first()) == (400_000, 400_000)
+
+
 def test_geoparquet_must_exist_have_rows_and_declare_a_system(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_geoparquet(spark, tmp_path / "absent")

@@ -76,9 +76,8 @@ def warehouse(spark, built, tmp_path):
 
 
 def test_every_record_is_placed_or_quarantined(warehouse):
-    assert values(
-        warehouse.enriched.read(), "sa4_code", "sa4_match_method"
-    ) == [*[("101", "within")] * 3, ("106", "nearest_fallback")]
+    found = values(warehouse.enriched.read(), "sa4_code", "sa4_match_method")
+    assert found == [*[("101", "within")] * 3, ("106", "nearest_fallback")]
     assert values(warehouse.rejected.read(), "reject_reason") == ["too_far", "invalid_coordinates"]
     assert len(warehouse.region_summary.read().columns) == 21
 
@@ -95,10 +94,8 @@ def test_the_silver_csv_holds_the_same_text(warehouse):
 def test_the_evidence_can_be_audited(warehouse, tmp_path):
     folder = local(warehouse.evidence.current())
     document = json.loads((folder / "findings.json").read_text())
-    assert (
-        document["findings"]["existing_locations"],
-        document["findings"]["focus_dc_per_10000_residents"],
-    ) == (3, 0.5)
+    assert document["findings"]["existing_locations"] == 3
+    assert document["findings"]["focus_dc_per_10000_residents"] == 0.5
     assert document["top_three_operators"][0]["operator_standardised"] == "Zap"
     assert document["population_provenance"]["state_population"] == 30_000
     assert [line["provenance"] for line in json_lines(folder / "download_provenance")] == [{"publisher": "Counts"}]
@@ -213,3 +210,33 @@ def test_silver_jobs_also_take_downloaded_files(spark, warehouse):
 
     raw = read(decode_registers, f"{','.join(REGISTER_HEADERS)}\n17.0\n".encode())
     assert silver.publish_locations(warehouse, raw, builders.aliases(spark), LINE_ID).first().source_object_id == 17
+
+
+def test_a_rebuild_can_start_from_a_folder_of_downloads(spark, tmp_path, capsys):
+    listing = f"{','.join(REGISTER_HEADERS)}\n,,,Zap Motors,2,DC,50 kW,-33.5,150.5\n".encode()
+    files = {
+        "register/north.csv": listing,
+        "register/south.csv": listing,
+        "register/south.csv.metadata.json": b'{"publisher": "South"}',
+        "register/error.csv": b"<html>",
+        "operator_aliases/reviewed.csv": b"operator_alias,standard_name\nZap Motors,Zap\n",
+        "boundaries/regions.zip": builders.archive(
+            builders.shapefile([(builders.attributes("101"), [box(150, -34, 151, -33)[::-1]])])
+        ),
+        "population/residents.xlsx": builders.workbook(builders.population_sheets({151: 40_000}, 40_000)),
+        "correspondence/links.csv": f"{','.join(CORRESPONDENCE_HEADERS)}\n151,101,A,1,Good,Good,0\n".encode(),
+    }
+    downloads, outputs = tmp_path / "downloads", Warehouse(spark, tmp_path / "outputs")
+    for name, content in files.items():
+        (downloads / name).parent.mkdir(parents=True, exist_ok=True)
+        (downloads / name).write_bytes(content)
+
+    assert main([str(downloads), outputs.folder, "--from-files"]) == 0
+    assert values(outputs.enriched.read(), "record_id", "operator_standardised") == [(1, "Zap"), (2, "Zap")]
+    assert read_density(outputs).first().dc_locations_per_10000_residents == 0.5
+    (sidecar,) = json_lines(local(outputs.evidence.current()) / "download_provenance")
+    assert sidecar["file_path"] == "register/south.csv"
+
+    (downloads / "correspondence/links.csv").write_bytes(b"<html>")
+    assert main([str(downloads), outputs.folder, "--from-files", "--from-silver"]) == 1
+    assert "unreadable_file" in capsys.readouterr().err

@@ -17,9 +17,8 @@ from ampatlas.schemas import INPUT_COLUMNS, SOURCE_COLUMNS
 from tests.compare import assert_same_rows, run_duckdb
 
 MODULES = [
-    importlib.import_module(
-        f"ampatlas.queries.{found.name}"
-    ) for found in pkgutil.iter_modules(ampatlas.queries.__path__)
+    importlib.import_module(f"ampatlas.queries.{found.name}")
+    for found in pkgutil.iter_modules(ampatlas.queries.__path__)
 ]
 QUERIES = {
     name: function
