@@ -1,5 +1,7 @@
 """Where the jobs publish their outputs."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,6 +10,9 @@ from ampatlas.sources import storage
 from ampatlas.sources.published import GeoTable, Output, Table
 from ampatlas.sources.storage import Location
 
+# Replacing a name takes two catalog calls, which jobs in other threads of the session must not come between.
+_CATALOG = threading.Lock()
+
 
 class Warehouse:
     """The imported inputs, the Silver and Gold tables and the evidence under one output folder."""
@@ -20,7 +25,7 @@ class Warehouse:
         self.locations_csv = Output(spark, f"{folder}/silver/ev_locations_csv")
         self.regions = GeoTable(spark, f"{folder}/silver/sa4_regions", "MultiPolygon")
         self.enriched = GeoTable(spark, f"{folder}/silver/ev_locations_sa4", "Point")
-        self.rejected = Table(spark, f"{folder}/silver/ev_locations_rejected")
+        self.rejected = GeoTable(spark, f"{folder}/silver/ev_locations_rejected", "Point")
         self.population = Table(spark, f"{folder}/silver/sa4_population")
         self.region_summary = Table(spark, f"{folder}/gold/sa4_ev_summary")
         self.parent_summary = Table(spark, f"{folder}/gold/gcc_ev_summary")
@@ -50,10 +55,11 @@ class Warehouse:
     def register(self, table: Table) -> None:
         """Point the table's name in the session's catalog at its published version, creating its schema if absent."""
         name, version, catalog = self.name_of(table), table.current(), self.spark.catalog
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
-        if catalog.tableExists(name):
-            # Dropping an external table leaves its files alone. Any other table of this name is not ours to drop.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise CheckFailed("name_taken", f"the catalog already has a managed table or view {name}")
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, version.folder, "parquet", StructType.fromJson(version.facts["schema"]))
+        with _CATALOG:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.partition('.')[0]}")
+            if catalog.tableExists(name):
+                # Dropping an external table leaves its files alone. Any other table of this name is not ours to drop.
+                if catalog.getTable(name).tableType != "EXTERNAL":
+                    raise CheckFailed("name_taken", f"the catalog already has a managed table or view {name}")
+                self.spark.sql(f"DROP TABLE {name}")
+            catalog.createTable(name, version.folder, "parquet", StructType.fromJson(version.facts["schema"]))

@@ -4,8 +4,9 @@ Spark's writer cannot add footer keys, so each task writes its partition with Ar
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ampatlas.functions.expressions import quoted
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.crs import GDA2020, WGS84, epsg_of, with_epsg
 from ampatlas.sources import storage
@@ -23,6 +25,8 @@ from ampatlas.sources.tables import read_table
 
 GEOMETRY = "geometry"
 
+_ROW_GROUP_BYTES = 32 * 2**20
+
 # Name, datum, ellipsoid and inverse flattening of the systems that can be written, from the EPSG registry.
 _SYSTEMS = {
     WGS84: ("WGS 84", "World Geodetic System 1984", "WGS 84", 298.257223563),
@@ -53,46 +57,72 @@ def _projjson(epsg: int) -> dict:
     }
 
 
-def write_geoparquet(frame: DataFrame, folder: Location, geometry_types: Sequence[str] = ()) -> None:
-    """Write a table whose `geometry` is WKB in a declared system into a new folder, one file per partition.
+class Share(NamedTuple):
+    """Some of a table's columns, for the rows that meet an SQL condition."""
 
-    A file is named after its partition and appears only when complete, so a repeated task doubles nothing.
-    """
-    folder = storage.qualify(frame.sparkSession, folder)
-    if storage.list_names(folder):
-        raise FileExistsError(folder)
+    columns: Sequence[str]
+    condition: str = "true"
+
+
+def _file_schema(frame: DataFrame, geometry_types: Sequence[str]) -> pa.Schema:
     column = {"encoding": "WKB", "geometry_types": list(geometry_types), "crs": _projjson(epsg_of(frame, GEOMETRY))}
     footer = {"version": "1.1.0", "primary_column": GEOMETRY, "columns": {GEOMETRY: column}}
-    fields = [(field.name, field.type) for field in to_arrow_schema(frame.schema)]
-    schema = pa.schema(fields, {"geo": json.dumps(footer)})
+    return pa.schema([(field.name, field.type) for field in to_arrow_schema(frame.schema)], {"geo": json.dumps(footer)})
 
-    def write_part(number: int, batches: Iterator[pa.RecordBatch]) -> None:
-        with storage.create_file(f"{folder}/part-{number:05d}.parquet") as file, pq.ParquetWriter(file, schema) as out:
-            for group in _row_groups(batches):
-                out.write_table(group.cast(schema))
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is not None:
-            write_part(TaskContext.get().partitionId(), chain([first], batches))
-            yield pa.record_batch({"written": [True]})
 
-    if not frame.mapInArrow(write_partition, "written boolean").collect():
-        write_part(0, iter(()))
+@contextmanager
+def _part_writer(folder: str, number: int, schema: pa.Schema) -> Iterator[pq.ParquetWriter]:
+    with storage.create_file(f"{folder}/part-{number:05d}.parquet") as file, pq.ParquetWriter(file, schema) as writer:
+        yield writer
 
 
-def _row_groups(batches: Iterator[pa.RecordBatch], size_bytes: int = 64 * 2**20) -> Iterator[pa.Table]:
+def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     group, size = [], 0
     for batch in batches:
         group.append(batch)
         size += batch.nbytes
-        if size >= size_bytes:
+        if size >= _ROW_GROUP_BYTES:
             yield pa.Table.from_batches(group)
             group, size = [], 0
     if group:
         yield pa.Table.from_batches(group)
 
 
+def write_shares(frame: DataFrame, shares: Mapping[Location, Share], geometry_types: Sequence[str] = ()) -> None:
+    """Write several shares of a table in one pass, each into its own new folder, with one file per partition.
+
+    A file is named after its partition and appears only when complete, so a repeated task doubles nothing.
+    """
+    folders = [storage.qualify(frame.sparkSession, folder) for folder in shares]
+    if occupied := [folder for folder in folders if storage.list_names(folder)]:
+        raise FileExistsError(", ".join(occupied))
+    schemas = [_file_schema(frame.selectExpr(*map(quoted, share.columns)), geometry_types) for share in shares.values()]
+    flags = [f"{share.condition} AS _in_share_{number}" for number, share in enumerate(shares.values())]
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition, writers = TaskContext.get().partitionId(), {}
+        with ExitStack() as files:
+            for group in _row_groups(batches):
+                for number, schema in enumerate(schemas):
+                    rows = group.select(schema.names).filter(group[f"_in_share_{number}"])
+                    if rows.num_rows:
+                        if number not in writers:
+                            writers[number] = files.enter_context(_part_writer(folders[number], partition, schema))
+                        writers[number].write_table(rows.cast(schema))
+        yield pa.record_batch({"share": pa.array(list(writers), pa.int32())})
+
+    written = frame.selectExpr("*", *flags).mapInArrow(write_partition, "share int").collect()
+    # A share without rows still gets one file, which records its columns and its coordinate system.
+    for number in set(range(len(folders))) - {row.share for row in written}:
+        with _part_writer(folders[number], 0, schemas[number]) as writer:
+            writer.write_table(schemas[number].empty_table())
+
+
+def write_geoparquet(frame: DataFrame, folder: Location, geometry_types: Sequence[str] = ()) -> None:
+    """Write a table whose `geometry` is WKB in a declared system into a new folder."""
+    write_shares(frame, {folder: Share(frame.columns)}, geometry_types)
+
+
 def _read_footers(paths: pa.Array) -> pa.Array:
     def describe(path: str) -> tuple[str | None, int | None, int]:
         with storage.open_file(unquote(path)) as file:

@@ -10,15 +10,16 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from ampatlas.functions.expressions import derive, named, quoted
 from ampatlas.operators.checks import require_equal
 from ampatlas.operators.joins import look_up
 from ampatlas.sources import storage
-from ampatlas.sources.geoparquet import read_geoparquet, write_geoparquet
+from ampatlas.sources.geoparquet import Share, read_geoparquet, write_geoparquet, write_shares
 from ampatlas.sources.storage import Location
 
 MARKER = "_PUBLISHED"
@@ -87,10 +88,11 @@ class Output:
         return [folder for folder in map(self._folder, self._numbers()) if folder < oldest]
 
 
-def fingerprint(frame: DataFrame) -> list[Column]:
-    """Aggregates that agree for two tables with the same rows, in any order and partitioning."""
-    row_hash = f"xxhash64({', '.join(map(quoted, frame.columns))})"
-    return named(rows="count(*)", checksum=f"string(ifnull(sum(cast({row_hash} AS decimal(20))), 0))")
+def _fingerprint(share: Share) -> str:
+    """An SQL aggregate that agrees for two tables with the same rows, in any order and partitioning."""
+    row_hash = f"cast(xxhash64({', '.join(map(quoted, share.columns))}) AS decimal(20))"
+    checksum = f"string(ifnull(sum(if({share.condition}, {row_hash}, NULL)), 0))"
+    return f"struct(count_if({share.condition}) AS rows, {checksum} AS checksum)"
 
 
 def _layout(frame: DataFrame) -> list[tuple]:
@@ -106,16 +108,18 @@ class Table(Output):
     def _read_back(self, folder: str) -> DataFrame:
         return self.spark.read.parquet(folder)
 
+    def _audit(self, version: Version, written: DataFrame, fingerprint: Row) -> Version:
+        stored = self._read_back(version.folder)
+        require_equal("round_trip_columns", _layout(stored), _layout(written))
+        (found,) = stored.selectExpr(_fingerprint(Share(stored.columns))).first()
+        require_equal("round_trip_rows", found, fingerprint)
+        return Version(version.folder, {**found.asDict(), "schema": stored.schema.jsonValue()})
+
     def stage(self, frame: DataFrame) -> Version:
         """Write a new version without publishing it, and check that its columns and rows read back unchanged."""
-        version, written = self.begin(), Observation()
-        self._write(frame.observe(written, *fingerprint(frame)), version.folder)
-        stored = self._read_back(version.folder)
-        require_equal("round_trip_columns", _layout(stored), _layout(frame))
-        found = stored.agg(*fingerprint(stored)).first().asDict()
-        require_equal("round_trip_rows", found, written.get)
-        version.facts = {**found, "schema": stored.schema.jsonValue()}
-        return version
+        version, seen = self.begin(), Observation()
+        self._write(frame.observe(seen, *named(rows=_fingerprint(Share(frame.columns)))), version.folder)
+        return self._audit(version, frame, seen.get["rows"])
 
     def publish(self, frame: DataFrame) -> DataFrame:
         """Replace the table, and return it as stored."""
@@ -144,6 +148,16 @@ class GeoTable(Table):
     def _read_back(self, folder: str) -> DataFrame:
         return read_geoparquet(self.spark, folder, allow_empty=True)
 
+    def stage_with(self, other: Self, frame: DataFrame, own: Share, others: Share) -> tuple[Version, Version]:
+        """Stage one share of `frame` here and another in `other`, computing `frame` only once."""
+        first, second, seen = self.begin(), other.begin(), Observation()
+        observed = frame.observe(seen, *named(own=_fingerprint(own), others=_fingerprint(others)))
+        write_shares(observed, {first.folder: own, second.folder: others}, [self._geometry_type])
+        return (
+            self._audit(first, frame.selectExpr(*own.columns), seen.get["own"]),
+            other._audit(second, frame.selectExpr(*others.columns), seen.get["others"]),
+        )
+
 
 class KeyedTable(Table):
     """A Parquet table that is updated by key, at a cost that follows the change and not the table.

@@ -66,7 +66,9 @@ def test_every_geoparquet_file_declares_its_system(spark, tmp_path):
         assert (column["encoding"], column["crs"]["id"]) == ("WKB", {"authority": "EPSG", "code": GDA2020})
 
 
-def test_a_task_that_fails_while_writing_doubles_and_loses_nothing(spark, tmp_path):
+def test_a_task_that_fails_while_writing_doubles_and_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ampatlas.sources.geoparquet._ROW_GROUP_BYTES", 1)
+
     def fail_midway_once(batches):
         for number, batch in enumerate(batches):
             if number == 15 and TaskContext.get().attemptNumber() == 0:
