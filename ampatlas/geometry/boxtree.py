@@ -15,6 +15,11 @@ def squared_gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nda
     return (np.maximum(np.maximum(low - points, points - high), 0) ** 2).sum(axis=0)
 
 
+def _by_rows(array: np.ndarray) -> np.ndarray:
+    """The array in row-major order. In any other, each `take` would first copy all of it."""
+    return np.ascontiguousarray(array)
+
+
 class BoxTree:
     """Boxes given by their corners, of shape (axes, n), halved again and again along the widest axis.
 
@@ -25,12 +30,12 @@ class BoxTree:
         axes, count = low.shape
         self.depth = max(count - 1, 1).bit_length()
         spare = np.full((axes, (1 << self.depth) - count), np.nan)
-        low, high = np.hstack([low, spare]), np.hstack([high, spare])
+        low, high = _by_rows(np.hstack([low, spare])), _by_rows(np.hstack([high, spare]))
         centres = low / 2 + high / 2
         order = np.arange(1 << self.depth)
         for level in range(self.depth - 1):
             nodes = order.reshape(1 << level, -1)
-            members = centres[:, nodes]
+            members = centres.take(nodes, axis=1)
             extents = np.fmax.reduce(members, axis=2) - np.fmin.reduce(members, axis=2)
             along_widest = members[np.nan_to_num(extents).argmax(axis=0), np.arange(len(nodes))]
             order = np.take_along_axis(nodes, along_widest.argpartition(nodes.shape[1] // 2, axis=1), 1).ravel()
@@ -66,6 +71,7 @@ class BoxTree:
 
     def overlapping(self, low: np.ndarray, high: np.ndarray) -> Iterator[Pairs]:
         """Pairs of a given box and an item's box that share a point."""
+        low, high = _by_rows(low), _by_rows(high)
 
         def follow(searches: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
             node_low, node_high = self.boxes(level, nodes)
@@ -75,6 +81,7 @@ class BoxTree:
 
     def within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[Pairs]:
         """Pairs of a point and an item's box that lies within the point's radius."""
+        points = _by_rows(points)
 
         def follow(searches: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
             return squared_gap(points.take(searches, axis=1), *self.boxes(level, nodes)) <= radii[searches] ** 2

@@ -25,17 +25,34 @@ def side(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
     return signs
 
 
-def in_box(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """Whether p lies in the box that a and b span."""
+def _in_box(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
     between = (np.minimum(a, b) <= p) & (p <= np.maximum(a, b))
     return between[:, 0] & between[:, 1]
 
 
+def on_edge(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Whether p lies on the edge from a to b, ends included."""
+    on = _in_box(a, b, p)
+    near = np.flatnonzero(on)
+    on[near] = side(a[near], b[near], p[near]) == 0
+    return on
+
+
+def edges_cross(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """Whether the edges from a to b and from c to d meet in a single point that is an end of neither."""
+    # Edges that follow each other cannot cross, and along a straight border they would all need exact arithmetic.
+    cross = (b != c).any(axis=1)
+    apart = np.flatnonzero(cross)
+    a, b, c, d = a[apart], b[apart], c[apart], d[apart]
+    cross[apart] = (side(a, b, c) * side(a, b, d) < 0) & (side(c, d, a) * side(c, d, b) < 0)
+    return cross
+
+
 def meet_ray(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether the edge from a to b crosses the ray from p to the east, and whether p lies on the edge."""
     turn = side(a, b, p)
     straddles = (a[:, 1] > p[:, 1]) != (b[:, 1] > p[:, 1])
-    return straddles & (turn == np.where(b[:, 1] > a[:, 1], 1, -1)), (turn == 0) & in_box(a, b, p)
+    return straddles & (turn == np.where(b[:, 1] > a[:, 1], 1, -1)), (turn == 0) & _in_box(a, b, p)
 
 
 def ring_encloses(outer: np.ndarray, inner: np.ndarray) -> bool:

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 
 from ampatlas.geometry.boxtree import all_pairs
-from ampatlas.geometry.predicates import in_box, side, signed_area
+from ampatlas.geometry.predicates import edges_cross, on_edge, signed_area
 from ampatlas.geometry.rings import assemble
 from ampatlas.geometry.validity import Outlines
 from ampatlas.geometry.wkb import Ring, Shape
@@ -31,8 +31,7 @@ def tidy_ring(ring: Ring) -> Ring:
 
 def _crossing_edges(outlines: Outlines) -> tuple[np.ndarray, np.ndarray]:
     i, j = all_pairs(outlines.neighbouring_edges())
-    a, b, c, d = outlines.start[i], outlines.end[i], outlines.start[j], outlines.end[j]
-    cross = (side(a, b, c) * side(a, b, d) < 0) & (side(c, d, a) * side(c, d, b) < 0)
+    cross = edges_cross(outlines.start[i], outlines.end[i], outlines.start[j], outlines.end[j])
     return i[cross], j[cross]
 
 
@@ -68,7 +67,7 @@ def _split_edges(outlines: Outlines) -> np.ndarray:
             cuts[edge].add(tuple(start[i] + along * (end[i] - start[i])))
     i, j = all_pairs(outlines.neighbouring_edges())
     for edges, points in ((i, start[j]), (j, start[i])):
-        touch = (side(start[edges], end[edges], points) == 0) & in_box(start[edges], end[edges], points)
+        touch = on_edge(start[edges], end[edges], points)
         for edge, point in zip(edges[touch], points[touch], strict=True):
             cuts[edge].add(tuple(point))
     return np.array(sorted({piece for points in cuts for piece in pairwise(sorted(points))})).reshape(-1, 2, 2)

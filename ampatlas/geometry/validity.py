@@ -1,16 +1,20 @@
 """Find what is wrong with each shape of a batch. Only edges whose boxes meet are ever compared."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 from ampatlas.geometry.boxtree import BoxTree, Pairs
-from ampatlas.geometry.predicates import in_box, meet_ray, side
-from ampatlas.geometry.wkb import Shape, stack_rings
+from ampatlas.geometry.predicates import edges_cross, meet_ray, on_edge
+from ampatlas.geometry.wkb import Shape, stack_rings, vertex_count
 
-# Shapes are laid out this far apart along a third axis, so that one tree serves the whole batch.
+# Shapes are laid out this far apart along a third axis, so that one tree serves many of them.
 _SHAPE_SPACING = 1e9
 
+# Shapes are examined in runs of about this many vertices, so a task's memory does not grow with its batch.
+_RUN_VERTICES = 16_000
+
 
 class Outlines:
     """The rings of a batch of shapes, and the edges of the shapes whose rings are all well formed."""
@@ -42,6 +46,19 @@ class Outlines:
         for first, second in self._tree.overlapping(self._low, self._high):
             yield first[first < second], second[first < second]
 
+    def starts_near_other_shell(self) -> np.ndarray:
+        """Whether each edge starts in the box of one of its shape's shells, other than its own ring."""
+        rings, firsts = np.unique(self.ring, return_index=True)
+        low, high = np.minimum.reduceat(self._low, firsts, axis=1), np.maximum.reduceat(self._high, firsts, axis=1)
+        is_shell = self.shell_of[rings] == rings
+        shells, tree = rings[is_shell], BoxTree(low[:, is_shell], high[:, is_shell])
+        edges = np.flatnonzero(np.bincount(self.shape_of)[self.shape_of[self.ring]] > 1)
+        starts = np.vstack([self.start[edges].T, self._low[2, edges]])
+        near = np.zeros(len(self.ring), bool)
+        for start, shell in tree.overlapping(starts, starts):
+            near[edges[start[shells[shell] != self.ring[edges[start]]]]] = True
+        return near
+
     def rings_around(self, points: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(point, ring, is_on) for each ring of the point's shape that it lies in or on."""
         low = np.vstack([points.T, shapes * _SHAPE_SPACING])
@@ -66,12 +83,10 @@ def _contact_faults(outlines: Outlines) -> tuple[np.ndarray, np.ndarray]:
     edge_counts = np.bincount(outlines.ring)
     for i, j in outlines.neighbouring_edges():
         a, b, c, d = outlines.start[i], outlines.end[i], outlines.start[j], outlines.end[j]
-        side_a, side_b, side_c, side_d = side(c, d, a), side(c, d, b), side(a, b, c), side(a, b, d)
-        cross = (side_a * side_b < 0) & (side_c * side_d < 0)
-        ring = outlines.ring[i]
+        ring, cross = outlines.ring[i], edges_cross(a, b, c, d)
         # Consecutive edges may share b and c, and a ring's first and last edge may share a and d.
-        inner = ((side_b == 0) & in_box(c, d, b) | (side_c == 0) & in_box(a, b, c)) & (j - i != 1)
-        outer = ((side_a == 0) & in_box(c, d, a) | (side_d == 0) & in_box(a, b, d)) & (j - i != edge_counts[ring] - 1)
+        inner = (on_edge(c, d, b) | on_edge(a, b, c)) & (j - i != 1)
+        outer = (on_edge(c, d, a) | on_edge(a, b, d)) & (j - i != edge_counts[ring] - 1)
         same_ring = ring == outlines.ring[j]
         meets_itself[ring[same_ring & (cross | inner | outer)]] = True
         crosses_other[ring[~same_ring & cross]] = True
@@ -80,22 +95,20 @@ def _contact_faults(outlines: Outlines) -> tuple[np.ndarray, np.ndarray]:
 
 def _nesting_faults(outlines: Outlines) -> tuple[np.ndarray, np.ndarray]:
     """Which holes have a vertex outside their shell, and which shells have one within another polygon."""
-    shape = outlines.shape_of[outlines.ring]
-    tested = np.bincount(outlines.shape_of)[shape] > 1
-    own = outlines.ring[tested]
-    vertex, ring, is_on = outlines.rings_around(outlines.start[tested], shape[tested])
-    shell = outlines.shell_of[ring]
+    own = outlines.ring
+    tested = np.flatnonzero(outlines.starts_near_other_shell())
+    point, ring, is_on = outlines.rings_around(outlines.start[tested], outlines.shape_of[own[tested]])
+    vertex, shell = tested[point], outlines.shell_of[ring]
+    polygon = vertex * len(outlines.shape_of) + shell
 
-    in_own_shell = np.zeros(len(own), bool)
+    in_own_shell, in_other_polygon = np.zeros((2, len(own)), bool)
     in_own_shell[vertex[ring == outlines.shell_of[own[vertex]]]] = True
-
-    polygon = vertex * len(outlines.shape_of) + shell
-    within = vertex[(ring == shell) & ~is_on & ~np.isin(polygon, polygon[ring != shell])]
-    return own[~in_own_shell], own[within][outlines.shell_of[own[within]] == own[within]]
+    in_other_polygon[vertex[(ring == shell) & ~is_on & ~np.isin(polygon, polygon[ring != shell])]] = True
+    is_hole = outlines.shell_of[own] != own
+    return own[is_hole & ~in_own_shell], own[~is_hole & in_other_polygon]
 
 
-def diagnose(shapes: Sequence[Shape]) -> list[str]:
-    """The first fault of each shape, or 'valid'. Repeated consecutive vertices and winding do not matter."""
+def _diagnose_together(shapes: Sequence[Shape]) -> list[str]:
     outlines = Outlines(shapes)
     meets_itself, crosses_other = _contact_faults(outlines)
     stray_holes, nested_shells = _nesting_faults(outlines)
@@ -111,3 +124,10 @@ def diagnose(shapes: Sequence[Shape]) -> list[str]:
     for fault, rings in reversed(faulty_rings.items()):
         statuses[outlines.shape_of[rings]] = fault
     return statuses.tolist()
+
+
+def diagnose(shapes: Sequence[Shape]) -> list[str]:
+    """The first fault of each shape, or 'valid'. Repeated consecutive vertices and winding do not matter."""
+    runs = np.cumsum([vertex_count(shape) for shape in shapes]) // _RUN_VERTICES
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(shapes)]
+    return [status for start, end in pairwise(cuts) for status in _diagnose_together(shapes[start:end])]

@@ -62,6 +62,11 @@ def encode(shape: Shape | None) -> bytes | None:
     return b"".join(parts)
 
 
+def vertex_count(shape: Shape) -> int:
+    """The stored vertices, closing and repeated ones included."""
+    return sum(len(ring) for rings in shape for ring in rings)
+
+
 def stack_rings(rings: Sequence[Ring]) -> np.ndarray:
     """All vertices of the rings in one native (n, 2) array."""
     return np.concatenate([np.empty((0, 2)), *rings], dtype=np.float64)

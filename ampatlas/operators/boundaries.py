@@ -45,7 +45,7 @@ def _inspect(values: pa.Array) -> pa.Array:
     decoded = [wkb.decode(value) for value in values.to_pylist()]
     faults = diagnose([shape or [] for _, shape in decoded])
     rows = [
-        (kind, kind, 0) if shape is None else (kind, fault, sum(len(ring) for rings in shape for ring in rings))
+        (kind, kind, 0) if shape is None else (kind, fault, wkb.vertex_count(shape))
         for (kind, shape), fault in zip(decoded, faults, strict=True)
     ]
     return pa.array(rows, pa.struct({"geometry_type": pa.string(), "status": pa.string(), "vertex_count": pa.int64()}))

@@ -76,9 +76,11 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's current edition, from downloads that came out of order and delivered lines twice."""
-    return jobs.track_current_editions(_replay(spark, data_dir, "location_refreshes"), fresh_folder(spark, "stream"))
+    arrivals = _replay(spark, data_dir, "location_refreshes")
+    return jobs.track_current_editions(arrivals, fresh_folder(spark, "stream"), spark.sparkContext.defaultParallelism)
 
 
 def stream_duplicate_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of potential duplicates, however far apart their records arrived."""
-    return jobs.watch_duplicates(_replay(spark, data_dir), fresh_folder(spark, "stream"))
+    arrivals = _replay(spark, data_dir)
+    return jobs.watch_duplicates(arrivals, fresh_folder(spark, "stream"), spark.sparkContext.defaultParallelism)

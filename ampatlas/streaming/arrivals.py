@@ -1,6 +1,7 @@
 """Read register rows as a stream, and run a stream until it has caught up."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -11,7 +12,15 @@ from ampatlas.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA
 from ampatlas.sources.storage import Location
 from ampatlas.sources.tables import read_table
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires, so unless the session has chosen otherwise, RocksDB keeps it on disk instead of on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, folder: Location, files_per_batch: int | None = None) -> DataFrame:
@@ -31,37 +40,43 @@ def replay_table(spark: SparkSession, path: Location, staging: Location, batches
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream that is being started, where the session has not chosen its own.
-
-    Records may come any time late, so state never expires. RocksDB keeps it on disk instead of on the heap.
+def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so its own are in place only for that moment."""
+    with _STARTING:
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def catch_up(
+    spark: SparkSession, writer: DataStreamWriter, folder: Location, state_partitions: int | None = None
+) -> None:
+    """Process all that has arrived since the last run in `folder`. Schedule it as often as results are needed.
+
+    The first run fixes the number of state partitions, by default at the session's shuffle partitions.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: Location) -> None:
-    """Process all that has arrived since the last run in `folder`. Schedule it as often as results are needed."""
-    with _state_settings(spark):
+    with _settings_for_start(spark, state_partitions):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def apply_updates(totals: DataFrame, store: Callable[[DataFrame], object], folder: Location) -> None:
+def apply_updates(
+    totals: DataFrame, store: Callable[[DataFrame], object], folder: Location, state_partitions: int | None = None
+) -> None:
     """Hand `store` the new totals of each key that a batch changed.
 
     They are whole totals and not increments, so a batch that is repeated after a stop counts nothing twice.
     """
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
-    catch_up(totals.sparkSession, writer, folder)
+    catch_up(totals.sparkSession, writer, folder, state_partitions)

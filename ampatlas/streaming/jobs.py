@@ -19,6 +19,9 @@ from ampatlas.streaming.arrivals import apply_updates, catch_up
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 10**6
 
+# Regions and days are few, and tasks add up their own rows first, so their state needs few partitions at any scale.
+_FEW_KEYS_PARTITIONS = 4
+
 LOCATED_COLUMNS = (
     "record_id",
     "dataset_id",
@@ -69,7 +72,9 @@ def track_region_coverage(
         )
     )
     table = KeyedTable(arrivals.sparkSession, f"{folder}/coverage", ["sa4_code"])
-    apply_updates(totals, lambda changed: table.upsert(with_coverage_rates(changed, residents)), folder)
+    apply_updates(
+        totals, lambda changed: table.upsert(with_coverage_rates(changed, residents)), folder, _FEW_KEYS_PARTITIONS
+    )
     return table.read()
 
 
@@ -92,11 +97,11 @@ def track_daily_quality(arrivals: DataFrame, folder: Location) -> DataFrame:
         )
     )
     table = KeyedTable(arrivals.sparkSession, f"{folder}/days", ["published_day"])
-    apply_updates(totals, table.upsert, folder)
+    apply_updates(totals, table.upsert, folder, _FEW_KEYS_PARTITIONS)
     return table.read()
 
 
-def track_current_editions(arrivals: DataFrame, folder: Location) -> DataFrame:
+def track_current_editions(arrivals: DataFrame, folder: Location, state_partitions: int | None = None) -> DataFrame:
     """Keep each dataset's current edition and its counts. A line counts once, however often it is delivered."""
     edition = ("dataset_id", "published_at", "retrieved_at")
     counts = {
@@ -122,11 +127,11 @@ def track_current_editions(arrivals: DataFrame, folder: Location) -> DataFrame:
         )
         datasets.upsert(latest.select("dataset_id", "latest.*", "edition_count"))
 
-    apply_updates(totals, store, folder)
+    apply_updates(totals, store, folder, state_partitions)
     return datasets.read()
 
 
-def watch_duplicates(arrivals: DataFrame, folder: Location) -> DataFrame:
+def watch_duplicates(arrivals: DataFrame, folder: Location, state_partitions: int | None = None) -> DataFrame:
     """Keep the groups of potential duplicates. State holds four values per group, however many records it has."""
     groups = (
         cleaning.parse_equipment(cleaning.parse_coordinates(arrivals))
@@ -142,5 +147,5 @@ def watch_duplicates(arrivals: DataFrame, folder: Location) -> DataFrame:
         )
     )
     table = KeyedTable(arrivals.sparkSession, f"{folder}/groups", DUPLICATE_KEY)
-    apply_updates(groups.where("record_count > 1"), table.upsert, folder)
+    apply_updates(groups.where("record_count > 1"), table.upsert, folder, state_partitions)
     return table.read()

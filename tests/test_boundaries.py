@@ -81,6 +81,15 @@ def test_geometry_survives_wkb_and_arrow(shapes):
     assert list(map(encode, returned)) == [None if shape is None else wkb(shape) for shape in shapes]
 
 
+def test_one_fault_is_found_among_tens_of_thousands_of_vertices():
+    circle = [(math.cos(step * math.tau / 20_000), math.sin(step * math.tau / 20_000)) for step in range(20_000)]
+    twisted = [*circle[:9000], circle[9001], circle[9000], *circle[9002:]]
+    hole = box(0.8, 0.8, 0.9, 0.9)
+    shapes = [[[[*circle, circle[0]]]], [], [[[*twisted, circle[0]]]], [[SQUARE]], [[[*circle, circle[0]], hole]]]
+    found = diagnose([decode(wkb(shape))[1] for shape in shapes])
+    assert found == ["valid", "empty", "self_intersection", "valid", "hole_outside"]
+
+
 def test_sample_statuses_and_profile_match_brute_force(spark, sample):
     folder, features = sample
     found = by_key(queries.check_geometry_validity(spark, folder), "feature_id")

@@ -78,6 +78,12 @@ def test_an_edition_may_span_batches_and_repeat_its_lines(run_twice):
     assert values(datasets, "record_count", "dc_count", "edition_count", order="dataset_id") == [(3, 3, 3), (1, 0, 1)]
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, run_twice):
+    before = spark.conf.getAll
+    run_twice(jobs.track_daily_quality, [{}], [{}])
+    assert spark.conf.getAll == before
+
+
 def test_a_twin_is_remembered_across_runs(run_twice):
     groups = run_twice(
         jobs.watch_duplicates,
