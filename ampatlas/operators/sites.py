@@ -44,6 +44,7 @@ def _packed(name: str) -> str:
 
 
 def _grid_part(side: float) -> str:
+    """SQL for the key of the operator's square, `side` metres wide, that holds a position."""
     x, y = (f"double(floor({axis} / {double(side)}))" for axis in ("x_m", "y_m"))
     return f"named_struct('operator', operator, 'x', {x}, 'y', {y}, 'is_position', false)"
 
@@ -97,7 +98,7 @@ def _link_cells(positions: DataFrame, cells: DataFrame, distance_m: float) -> Da
 
 
 def cluster_sites(locations: DataFrame, distance_m: float = 10.0) -> DataFrame:
-    """Add `site_id` (the site's least record id), `site_records` and `site_positions` to rows with valid coordinates.
+    """The `site_id` (its least record id), `site_records` and `site_positions` of each record with valid coordinates.
 
     Records are linked if they have the same named `operator_standardised` and lie at most `distance_m` apart.
     A site is a chain of such links, of any length.

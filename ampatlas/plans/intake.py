@@ -26,7 +26,7 @@ from ampatlas.sources.files import accepted, read_folder, rejected_files
 from ampatlas.sources.published import Output
 from ampatlas.sources.shapefiles import decode_shapefile_folder, decode_zipped_shapefiles
 from ampatlas.sources.sidecars import read_sidecar_folder
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 from ampatlas.sources.tables import input_path
 from ampatlas.sources.workbooks import decode_workbooks
 
@@ -89,7 +89,7 @@ _FOR_ANALYSIS: dict[str, _Source] = {
 }
 
 
-def import_downloads(downloads: Location, tables: Output, from_silver: bool = False) -> str:
+def import_downloads(downloads: AnyPath, tables: Output, from_silver: bool = False) -> str:
     """Publish the input tables, or only those needed `from_silver`, and return the folder that holds them."""
     downloads, version = storage.qualify(tables.spark, downloads), tables.begin()
     for name, (subfolder, read) in (_FOR_ANALYSIS if from_silver else _FOR_SILVER | _FOR_ANALYSIS).items():

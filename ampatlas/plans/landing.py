@@ -21,7 +21,7 @@ from ampatlas.sources.delimited import decode_correspondences, decode_registers
 from ampatlas.sources.files import accepted, of_kind, rejected_files
 from ampatlas.sources.published import GeoTable, Table
 from ampatlas.sources.shapefiles import decode_zipped_shapefiles, shapefile_problems
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 from ampatlas.sources.workbooks import decode_workbooks
 
 LINE_ID = ("file_id", "line_no")
@@ -39,7 +39,7 @@ def find_problems(landed: DataFrame) -> DataFrame:
 
 
 def publish_register_files(
-    files: DataFrame, aliases: DataFrame, regions: DataFrame, folder: Location, study: Study = DEFAULT_STUDY
+    files: DataFrame, aliases: DataFrame, regions: DataFrame, folder: AnyPath, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Clean and locate the records in the current copy of each CSV file, into `records` and `rejected_files`."""
     spark = files.sparkSession
@@ -57,7 +57,7 @@ def publish_register_files(
     return records.read()
 
 
-def publish_boundary_files(archives: DataFrame, folder: Location, study: Study = DEFAULT_STUDY) -> DataFrame:
+def publish_boundary_files(archives: DataFrame, folder: AnyPath, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Publish, as GeoParquet, the state's regions from each archive that passes; return every archive's `status`."""
     decoded = checkpoint(inspect_geometries(decode_zipped_shapefiles(archives)))
     features = accepted(decoded)
@@ -83,7 +83,7 @@ def publish_boundary_files(archives: DataFrame, folder: Location, study: Study =
     return statuses
 
 
-def publish_workbooks(workbooks: DataFrame, folder: Location, study: Study = DEFAULT_STUDY) -> DataFrame:
+def publish_workbooks(workbooks: DataFrame, folder: AnyPath, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Publish the state's populations from each workbook that adds up; return every workbook's `status`."""
     decoded = checkpoint(decode_workbooks(workbooks))
     cells = accepted(decoded)

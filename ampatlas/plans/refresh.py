@@ -15,7 +15,7 @@ from ampatlas.operators.summaries import summarise_regions, tally_locations
 from ampatlas.schemas import REGION_FIELDS
 from ampatlas.session import checkpoint
 from ampatlas.sources.published import KeyedTable, Table
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 
 _LOCATED_COLUMNS = (
     "origin",
@@ -37,7 +37,7 @@ _LOCATED_COLUMNS = (
 class StoredRegister(KeyedTable):
     """The current edition of every dataset."""
 
-    def __init__(self, spark: SparkSession, path: Location):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         super().__init__(spark, path, ["dataset_id"])
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class StoredRegister(KeyedTable):
 class LocatedRegister(StoredRegister):
     """The current editions, cleaned and located. Rejected records stay, so that their edition is remembered."""
 
-    def __init__(self, path: Location, aliases: DataFrame, index: RegionIndex):
+    def __init__(self, path: AnyPath, aliases: DataFrame, index: RegionIndex):
         super().__init__(aliases.sparkSession, path)
         self._aliases = aliases
         self._index = index

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.sources import storage
 from ampatlas.sources.published import GeoTable, Output, Table
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 
 # Replacing a name takes two catalog calls, which jobs in other threads of the session must not come between.
 _CATALOG = threading.Lock()
@@ -17,7 +17,7 @@ _CATALOG = threading.Lock()
 class Warehouse:
     """The imported inputs, the Silver and Gold tables and the evidence under one output folder."""
 
-    def __init__(self, spark: SparkSession, folder: Location):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         self.spark = spark
         self.folder = folder = storage.qualify(spark, folder)
         self.imported = Output(spark, f"{folder}/bronze/tables")

@@ -20,7 +20,7 @@ from ampatlas.functions.expressions import quoted
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.crs import GDA2020, WGS84, epsg_of, with_epsg
 from ampatlas.sources import storage
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 from ampatlas.sources.tables import read_table
 
 GEOMETRY = "geometry"
@@ -88,7 +88,7 @@ def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(group)
 
 
-def write_shares(frame: DataFrame, shares: Mapping[Location, Share], geometry_types: Sequence[str] = ()) -> None:
+def write_shares(frame: DataFrame, shares: Mapping[AnyPath, Share], geometry_types: Sequence[str] = ()) -> None:
     """Write several shares of a table in one pass, each into its own new folder, with one file per partition.
 
     A file is named after its partition and appears only when complete, so a repeated task doubles nothing.
@@ -118,7 +118,7 @@ def write_shares(frame: DataFrame, shares: Mapping[Location, Share], geometry_ty
             writer.write_table(schemas[number].empty_table())
 
 
-def write_geoparquet(frame: DataFrame, folder: Location, geometry_types: Sequence[str] = ()) -> None:
+def write_geoparquet(frame: DataFrame, folder: AnyPath, geometry_types: Sequence[str] = ()) -> None:
     """Write a table whose `geometry` is WKB in a declared system into a new folder."""
     write_shares(frame, {folder: Share(frame.columns)}, geometry_types)
 
@@ -137,7 +137,7 @@ def _read_footers(paths: pa.Array) -> pa.Array:
     return pa.array([describe(path) for path in paths.to_pylist()], kind)
 
 
-def read_geoparquet(spark: SparkSession, folder: Location, allow_empty: bool = False) -> DataFrame:
+def read_geoparquet(spark: SparkSession, folder: AnyPath, allow_empty: bool = False) -> DataFrame:
     """Read a table whose files all declare the same EPSG system, which its WKB column then carries."""
     table = read_table(spark, folder)
     footers = spark.read.format("binaryFile").load(str(folder)).select(

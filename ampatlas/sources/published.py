@@ -20,7 +20,7 @@ from ampatlas.operators.checks import require_equal
 from ampatlas.operators.joins import look_up
 from ampatlas.sources import storage
 from ampatlas.sources.geoparquet import Share, read_geoparquet, write_geoparquet, write_shares
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 
 MARKER = "_PUBLISHED"
 
@@ -48,7 +48,7 @@ class Version:
 class Output:
     """A versioned folder of any files."""
 
-    def __init__(self, spark: SparkSession, path: Location):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         self.spark = spark
         self.path = storage.qualify(spark, path)
 
@@ -138,7 +138,7 @@ class Table(Output):
 class GeoTable(Table):
     """A GeoParquet table. Its `geometry` column holds WKB and carries its coordinate system."""
 
-    def __init__(self, spark: SparkSession, path: Location, geometry_type: str):
+    def __init__(self, spark: SparkSession, path: AnyPath, geometry_type: str):
         super().__init__(spark, path)
         self._geometry_type = geometry_type
 
@@ -166,7 +166,7 @@ class KeyedTable(Table):
     When patches have piled up, the next update folds them into a full version.
     """
 
-    def __init__(self, spark: SparkSession, path: Location, key: Sequence[str], max_patches: int = 8):
+    def __init__(self, spark: SparkSession, path: AnyPath, key: Sequence[str], max_patches: int = 8):
         super().__init__(spark, path)
         self._key = list(key)
         self._max_patches = max_patches

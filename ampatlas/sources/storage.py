@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # A path or a URI.
-Location = str | os.PathLike
+AnyPath = str | os.PathLike
 
 # Hadoop's names for the schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -24,7 +24,7 @@ _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(?://([^/]*))?(/.*)", re.DOTALL)
 _MAX_SEGMENT = 180
 
 
-def qualify(spark: SparkSession, path: Location) -> str:
+def qualify(spark: SparkSession, path: AnyPath) -> str:
     """The absolute URI that Spark means by `path`, so that tasks on other machines mean the same place."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(str(path))

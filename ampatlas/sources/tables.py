@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ampatlas.operators.checks import CheckFailed, require_columns
 from ampatlas.operators.crs import GDA2020, with_epsg
 from ampatlas.schemas import INPUT_COLUMNS
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 
 
 @contextmanager
-def reporting_missing(path: Location) -> Iterator[None]:
+def reporting_missing(path: AnyPath) -> Iterator[None]:
     """Turn Spark's error for an absent path into `FileNotFoundError`."""
     try:
         yield
@@ -24,7 +24,7 @@ def reporting_missing(path: Location) -> Iterator[None]:
 
 
 def read_table(
-    spark: SparkSession, path: Location, columns: Sequence[str] | None = None, allow_empty: bool = True
+    spark: SparkSession, path: AnyPath, columns: Sequence[str] | None = None, allow_empty: bool = True
 ) -> DataFrame:
     """Read a Parquet table, or some of its columns. A missing table or column is an error that names it."""
     with reporting_missing(path):
@@ -37,12 +37,12 @@ def read_table(
     return table.selectExpr(*columns)
 
 
-def input_path(folder: Location, name: str) -> str:
+def input_path(folder: AnyPath, name: str) -> str:
     """Where an input folder keeps the table `name`."""
     return f"{folder}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, folder: Location, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: AnyPath, name: str) -> DataFrame:
     """Read one of the tables in `INPUT_COLUMNS`. The official boundaries are published in GDA2020."""
     table = read_table(spark, input_path(folder, name), INPUT_COLUMNS[name])
     return with_epsg(table, "geometry", GDA2020) if name == "sa4_boundaries" else table

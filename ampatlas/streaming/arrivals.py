@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ampatlas.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 from ampatlas.sources.tables import read_table
 
 # State never expires, so unless the session has chosen otherwise, RocksDB keeps it on disk instead of on the heap.
@@ -23,13 +23,13 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-def read_arrivals(spark: SparkSession, folder: Location, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: AnyPath, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream under the register's declared schema."""
     reader = spark.readStream.schema(REGISTER_SCHEMA)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
-def replay_table(spark: SparkSession, path: Location, staging: Location, batches: int = 3) -> DataFrame:
+def replay_table(spark: SparkSession, path: AnyPath, staging: AnyPath, batches: int = 3) -> DataFrame:
     """Stream a stored table in several batches, to backfill a job. Too few files are first cut up in `staging`."""
     table = read_table(spark, path, REGISTER_COLUMNS)
     if len(table.inputFiles()) < batches:
@@ -60,7 +60,7 @@ def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> It
 
 
 def catch_up(
-    spark: SparkSession, writer: DataStreamWriter, folder: Location, state_partitions: int | None = None
+    spark: SparkSession, writer: DataStreamWriter, folder: AnyPath, state_partitions: int | None = None
 ) -> None:
     """Process all that has arrived since the last run in `folder`. Schedule it as often as results are needed.
 
@@ -72,7 +72,7 @@ def catch_up(
 
 
 def apply_updates(
-    totals: DataFrame, store: Callable[[DataFrame], object], folder: Location, state_partitions: int | None = None
+    totals: DataFrame, store: Callable[[DataFrame], object], folder: AnyPath, state_partitions: int | None = None
 ) -> None:
     """Hand `store` the new totals of each key that a batch changed.
 

@@ -14,7 +14,7 @@ from ampatlas.operators.summaries import EXISTING, EXISTING_DC, with_coverage_ra
 from ampatlas.schemas import MATCH_COLUMNS
 from ampatlas.session import checkpoint
 from ampatlas.sources.published import KeyedTable
-from ampatlas.sources.storage import Location
+from ampatlas.sources.storage import AnyPath
 from ampatlas.streaming.arrivals import apply_updates, catch_up
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 10**6
@@ -40,7 +40,7 @@ LOCATED_COLUMNS = (
 )
 
 
-def enrich_locations(arrivals: DataFrame, aliases: DataFrame, index: RegionIndex, folder: Location) -> DataFrame:
+def enrich_locations(arrivals: DataFrame, aliases: DataFrame, index: RegionIndex, folder: AnyPath) -> DataFrame:
     """Append cleaned records to `records/outcome=placed`, and rejected ones to `records/outcome=quarantined`.
 
     Both go through one file sink, whose log commits each batch exactly once. Returns both, with `reject_reason`.
@@ -55,7 +55,7 @@ def enrich_locations(arrivals: DataFrame, aliases: DataFrame, index: RegionIndex
 
 
 def track_region_coverage(
-    arrivals: DataFrame, index: RegionIndex, population: DataFrame, folder: Location
+    arrivals: DataFrame, index: RegionIndex, population: DataFrame, folder: AnyPath
 ) -> DataFrame:
     """Keep each region's location counts and its rates per 10,000 residents."""
     residents = checkpoint(population.select("sa4_code", "resident_population"))
@@ -78,7 +78,7 @@ def track_region_coverage(
     return table.read()
 
 
-def track_daily_quality(arrivals: DataFrame, folder: Location) -> DataFrame:
+def track_daily_quality(arrivals: DataFrame, folder: AnyPath) -> DataFrame:
     """Keep volume, lateness and the main faults for each UTC day of publication. Undated records have a null day."""
     published, retrieved = "unix_micros(published_at)", "unix_micros(retrieved_at)"
     day = f"date_from_unix_date(int(({published} - pmod({published}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}))"
@@ -101,7 +101,7 @@ def track_daily_quality(arrivals: DataFrame, folder: Location) -> DataFrame:
     return table.read()
 
 
-def track_current_editions(arrivals: DataFrame, folder: Location, state_partitions: int | None = None) -> DataFrame:
+def track_current_editions(arrivals: DataFrame, folder: AnyPath, state_partitions: int | None = None) -> DataFrame:
     """Keep each dataset's current edition and its counts. A line counts once, however often it is delivered."""
     edition = ("dataset_id", "published_at", "retrieved_at")
     counts = {
@@ -131,7 +131,7 @@ def track_current_editions(arrivals: DataFrame, folder: Location, state_partitio
     return datasets.read()
 
 
-def watch_duplicates(arrivals: DataFrame, folder: Location, state_partitions: int | None = None) -> DataFrame:
+def watch_duplicates(arrivals: DataFrame, folder: AnyPath, state_partitions: int | None = None) -> DataFrame:
     """Keep the groups of potential duplicates. State holds four values per group, however many records it has."""
     groups = (
         cleaning.parse_equipment(cleaning.parse_coordinates(arrivals))

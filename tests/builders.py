@@ -7,6 +7,10 @@ from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 from ampatlas.operators.cleaning import parse_coordinates
 from ampatlas.operators.crs import GDA2020, with_epsg
 from ampatlas.schemas import (
@@ -26,6 +30,13 @@ def day(number: float) -> datetime:
     return datetime(2026, 1, 1, tzinfo=UTC) + timedelta(days=number)
 
 
+def frame_of(spark, rows: Sequence[Sequence | Mapping], ddl: str):
+    """A small table. It goes through Arrow, so that scanning it starts no Python tasks."""
+    schema = StructType.fromDDL(ddl)
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def values(frame, *columns, order="record_id"):
     """The rows as tuples in the given order; bare values if there is one column."""
     rows = frame.orderBy(order).select(*columns).collect()
@@ -42,7 +53,7 @@ def register(spark, rows: Sequence[Mapping] = (), **columns):
     filled = [
         {"record_id": number, "dataset_id": "d1", "retrieved_at": day(0), **row} for number, row in enumerate(rows, 1)
     ]
-    return spark.createDataFrame([[row.get(name) for name in REGISTER_COLUMNS] for row in filled], REGISTER_SCHEMA)
+    return frame_of(spark, [[row.get(name) for name in REGISTER_COLUMNS] for row in filled], REGISTER_SCHEMA)
 
 
 def at(x: float, y: float, **fields) -> dict:
@@ -54,7 +65,7 @@ def positions(spark, points):
 
 
 def aliases(spark, pairs: Mapping[str, str] | None = None):
-    return spark.createDataFrame(list((pairs or {}).items()), "operator_alias string, standard_name string")
+    return frame_of(spark, list((pairs or {}).items()), "operator_alias string, standard_name string")
 
 
 def box(west, south, east, north):
@@ -75,7 +86,7 @@ def regions(spark, shapes: Mapping[str, list | None], epsg=GDA2020, **changes):
         return shape and [[[(float(x), float(y)) for x, y in ring] for ring in rings] for rings in shape]
 
     rows = [(*attributes(code, **changes).values(), floats(shape)) for code, shape in shapes.items()]
-    table = spark.createDataFrame(rows, f"{_ATTRIBUTES}, geometry {GEOMETRY_TYPE}")
+    table = frame_of(spark, rows, f"{_ATTRIBUTES}, geometry {GEOMETRY_TYPE}")
     return with_epsg(table, "geometry", epsg) if epsg else table
 
 
@@ -96,7 +107,8 @@ def drafts(spark, features: Sequence[Mapping]):
         {"feature_id": number, "release_id": 1, "epsg": GDA2020, **attributes(str(100 + number)), **feature}
         for number, feature in enumerate(features, 1)
     ]
-    return spark.createDataFrame(
+    return frame_of(
+        spark,
         rows, f"feature_id long, release_id long, epsg int, {_ATTRIBUTES}, geometry_wkb binary"
     )
 
@@ -106,12 +118,12 @@ def link(old, new, ratio="1", quality="Good", flag="0") -> tuple:
 
 
 def correspondence(spark, links):
-    return spark.createDataFrame(links, ", ".join(f"{name} string" for name in CORRESPONDENCE_COLUMNS))
+    return frame_of(spark, links, ", ".join(f"{name} string" for name in CORRESPONDENCE_COLUMNS))
 
 
 def figures(spark, residents: Sequence[tuple]):
     rows = [(code[0], code, None if count is None else float(count)) for code, count in residents]
-    return spark.createDataFrame(rows, "state_code string, sa4_code_2021 string, resident_population double")
+    return frame_of(spark, rows, "state_code string, sa4_code_2021 string, resident_population double")
 
 
 def population_sheets(residents: Mapping[int, object], total, gap: int = 0) -> dict[str, dict]:
@@ -133,7 +145,7 @@ def cells(spark, sheets: Mapping[str, Mapping]):
         for sheet, content in sheets.items()
         for (row, column), value in content.items()
     ]
-    return spark.createDataFrame(rows, "sheet string, row_no int, col_no int, text_value string, number_value double")
+    return frame_of(spark, rows, "sheet string, row_no int, col_no int, text_value string, number_value double")
 
 
 def landed(spark, files: Sequence[bytes | Mapping]):
@@ -151,11 +163,11 @@ def landed(spark, files: Sequence[bytes | Mapping]):
         for number, file in enumerate(files, 1)
     ]
     text = "file_path string, kind string, source_url string, http_content_type string"
-    return spark.createDataFrame(rows, f"file_id long, {text}, retrieved_at timestamp, file_bytes binary")
+    return frame_of(spark, rows, f"file_id long, {text}, retrieved_at timestamp, file_bytes binary")
 
 
 def sidecars(spark, rows: Sequence[tuple] = ()):
-    return spark.createDataFrame(list(rows), "file_path string, written_at timestamp, body string")
+    return frame_of(spark, list(rows), "file_path string, written_at timestamp, body string")
 
 
 def archive(members: Mapping[str, bytes | str], compression=zipfile.ZIP_DEFLATED) -> bytes:

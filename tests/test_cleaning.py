@@ -8,11 +8,11 @@ from ampatlas.operators import cleaning
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.duplicates import flag_duplicates, summarise_colocated
 from ampatlas.schemas import REGISTER_HEADERS, SILVER_COLUMNS
-from tests.builders import aliases, at, register, values
+from tests.builders import aliases, at, frame_of, register, values
 
 
 def evaluate(spark, expression, inputs, kind="string"):
-    frame = spark.createDataFrame(list(enumerate(inputs)), f"record_id long, given {kind}")
+    frame = frame_of(spark, list(enumerate(inputs)), f"record_id long, given {kind}")
     return dict(zip(inputs, values(frame.selectExpr("*", f"{expression('given')} AS found"), "found"), strict=True))
 
 

@@ -5,7 +5,7 @@ import pytest
 from ampatlas.operators import findings, measures, summaries
 from ampatlas.operators.measures import Selection
 from ampatlas.settings import DEFAULT_STUDY, Study
-from tests.builders import attributes, by_key, values
+from tests.builders import attributes, by_key, frame_of, values
 
 RECORDS = [
     ("101", "Zap", "DC", False, 4, 150.0),
@@ -20,7 +20,8 @@ RECORDS = [
 
 def tally_of(spark, records):
     rows = [(*list(attributes(code).values())[:4], *rest) for code, *rest in records]
-    enriched = spark.createDataFrame(
+    enriched = frame_of(
+        spark,
         rows,
         "sa4_code string, sa4_name string, gcc_code string, gcc_name string, operator_standardised string,"
         " charger_type string, is_upcoming boolean, number_of_plugs long, charger_power_kw double",
@@ -33,7 +34,7 @@ def tally_of(spark, records):
 
 def residents(spark, counts):
     rows = [(code, "1", count) for code, count in counts.items()]
-    return spark.createDataFrame(rows, "sa4_code string, state_code string, resident_population long")
+    return frame_of(spark, rows, "sa4_code string, state_code string, resident_population long")
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from ampatlas.operators.labels import case_variants, suggest_alias_groups
 from ampatlas.operators.sites import cluster_sites
 from ampatlas.queries import cleaning, views
 from tests import brute_force
-from tests.builders import aliases, at, by_key, register, values
+from tests.builders import aliases, at, by_key, frame_of, register, values
 
 
 @pytest.mark.parametrize("key_rows", ["count", None])
@@ -41,7 +41,7 @@ def test_chains_and_hubs_form_one_component_each(spark, max_task_links):
         (2001, 2000),
         (3000, 3000),
     ]
-    labels = connected_components(spark.createDataFrame(links, "a long, b long"), max_task_links).collect()
+    labels = connected_components(frame_of(spark, links, "a long, b long"), max_task_links).collect()
     groups = {frozenset(node for node, own in labels if own == component) for _, component in labels}
     assert len(labels) == 302
     assert groups == {frozenset(chain), frozenset(range(1000, 1100)), frozenset((2000, 2001))}

@@ -25,6 +25,8 @@ from tests import builders
 from tests.builders import at, box, day, link, values
 
 SHAPES = {"101": [[box(150, -34, 151, -33)]], "106": [[box(151, -34, 152, -33)]], "199": None, "201": [[[(0, 0)]]]}
+
+# A made-up label with everything that CSV has to quote.
 AWKWARD_TEXT = ' "Zap", \\ and\r\nsons '
 
 

@@ -37,7 +37,7 @@ NULLABLE = {
 
 
 def _damage(name: str, table: pa.Table) -> pa.Table:
-    """Blank some values, and make a third of the register copies of one record."""
+    """Made-up damage: blank some values, and make a third of the register copies of one record."""
     rows = table.to_pylist()
     for number, row in enumerate(rows):
         # Seeding with the row keeps rows that were copies of each other alike.

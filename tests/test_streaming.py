@@ -5,7 +5,7 @@ import pytest
 from ampatlas.operators.regions import RegionIndex
 from ampatlas.streaming import jobs
 from ampatlas.streaming.arrivals import read_arrivals
-from tests.builders import aliases, at, box, day, regions, register, values
+from tests.builders import aliases, at, box, day, frame_of, regions, register, values
 
 
 @pytest.fixture
@@ -44,7 +44,7 @@ def test_records_are_stored_or_quarantined_exactly_once(spark, run_twice, index)
 
 
 def test_region_totals_count_each_record_once(spark, run_twice, index):
-    population = spark.createDataFrame([("101", 20_000)], "sa4_code string, resident_population long")
+    population = frame_of(spark, [("101", 20_000)], "sa4_code string, resident_population long")
     coverage = run_twice(
         lambda arrivals, folder: jobs.track_region_coverage(arrivals, index, population, folder),
         [at(150.5, -33.5, charger_type="DC"), at(152.5, -33.5, charger_type="AC"), at(0, 0)],
