@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ampatlas.functions.expressions import derive, double, let, named
+from ampatlas.functions.expressions import derive, let, named
 from ampatlas.operators import grid
 from ampatlas.operators.boundaries import from_wkb
 from ampatlas.operators.joins import look_up
@@ -10,11 +10,10 @@ from ampatlas.session import checkpoint
 
 
 def _with_cell_size(shapes: DataFrame) -> DataFrame:
-    """Give each shape a grid in which it has some tens of vertices per cell. Sizes are powers of four."""
-    vertices = "flatten(flatten(geometry))"
+    """Give each shape a grid in which it has some tens of vertices per cell."""
     extent = "greatest(array_max(v.x) - array_min(v.x), array_max(v.y) - array_min(v.y))"
-    level = let("v", vertices, f"round(log(4, {extent} * sqrt(16 / size(v))))")
-    return derive(shapes, cell_size=f"pow(4, greatest({level}, -12))")
+    length = let("v", "flatten(flatten(geometry))", f"{extent} * sqrt(16 / size(v))")
+    return derive(shapes, cell_size=grid.graded_size(length))
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -24,11 +23,9 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     The join is on the cell, so a point meets only shapes that reach into its own cell.
     """
     sized = checkpoint(_with_cell_size(shapes.select("shape", "geometry")))
-    # Sizes are powers of four, so there are only a handful.
-    sizes = [double(row.cell_size) for row in sized.select("cell_size").distinct().collect()]
     tiles = grid.tile_edges(grid.explode_edges(grid.explode_rings(sized)), by=("shape", "cell_size"))
     cells = tiles.selectExpr("struct(cell_size, cell_x, cell_y) AS lookup_key", "shape", "tiles")
-    probes = points.selectExpr("*", f"explode(cast(array({', '.join(sizes)}) AS array<double>)) AS cell_size")
+    probes = points.selectExpr("*", f"explode({grid.sizes_in_use(sized)}) AS cell_size")
     own_cell = "struct(cell_size, floor(x / cell_size) AS cell_x, floor(y / cell_size) AS cell_y)"
     candidates = look_up(probes, own_cell, cells, ["x", "y"]).where("shape IS NOT NULL")
     containing = let("hits", grid.ring_hits("tiles", "x", "y"), grid.shapes_containing("hits"))

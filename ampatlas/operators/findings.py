@@ -85,11 +85,13 @@ def dc_index(tally: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def _figures(tally: DataFrame, population: DataFrame, study: Study, competitors: DataFrame) -> DataFrame:
+def _populated_regions(tally: DataFrame, population: DataFrame, include_empty: bool = False) -> DataFrame:
+    residents = population.select("sa4_code", "resident_population")
+    return _by_region(tally, "gcc_name").join(residents, "sa4_code", "full" if include_empty else "left")
+
+
+def _figures(regions: DataFrame, competitors: DataFrame, study: Study) -> DataFrame:
     """The headline figures, and the `top_three_names` among the `competitors`."""
-    regions = _by_region(tally, "gcc_name").join(
-        population.select("sa4_code", "resident_population"), "sa4_code", "left"
-    )
     leaders = first_rows(competitors, _LEADER_ORDER, LEADERS, "place").withColumnRenamed("existing_locations", "held")
     areas = {
         "focus": f"sa4_code = {literal(study.focus_region)}",
@@ -127,14 +129,18 @@ def _figures(tally: DataFrame, population: DataFrame, study: Study, competitors:
     )
 
 
-def headline_figures(tally: DataFrame, population: DataFrame, study: Study) -> DataFrame:
-    """One row of 21 figures. The state's population is that of the regions that have locations."""
-    return _figures(tally, population, study, _by_operator(tally)).drop("top_three_names")
+def headline_figures(
+    tally: DataFrame, population: DataFrame, study: Study, include_empty_regions: bool = False
+) -> DataFrame:
+    """One row of 21 figures. Residents of regions without locations count in the state's rate only on request."""
+    regions = _populated_regions(tally, population, include_empty_regions)
+    return _figures(regions, _by_operator(tally), study).drop("top_three_names")
 
 
 def headline_sentences(tally: DataFrame, population: DataFrame, study: Study) -> DataFrame:
     """The report's three sentences. One is null if a figure in it is. Only named operators can lead."""
-    figures = _figures(tally, population, study, _by_operator(tally).where("operator_standardised IS NOT NULL"))
+    named_operators = _by_operator(tally).where("operator_standardised IS NOT NULL")
+    figures = _figures(_populated_regions(tally, population), named_operators, study)
 
     def percent(ratio: str) -> str:
         return format_fixed(f"100 * {ratio}", 1)

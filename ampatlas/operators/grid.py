@@ -27,6 +27,9 @@ RING = ("shape", "polygon_no", "ring_no")
 # Edges are widened by this share of a cell, which is far more than the rounding error of clipping them.
 _SLACK = 1e-6
 
+# 4**-12 degrees is less than a centimetre.
+_FINEST_GRADE = -12
+
 
 def explode_rings(shapes: DataFrame) -> DataFrame:
     """Replace `geometry` by one row per `ring`, with its `polygon_no` and `ring_no`. Ring 0 is the shell."""
@@ -45,6 +48,17 @@ def explode_edges(rings: DataFrame) -> DataFrame:
     )
 
 
+def graded_size(length: str) -> str:
+    """SQL for the power of four nearest to a length in degrees. There are few, however widely lengths differ."""
+    return f"pow(4, greatest(rint(log(4, {length})), {_FINEST_GRADE}))"
+
+
+def sizes_in_use(sized: DataFrame) -> str:
+    """SQL for the array of the distinct graded `cell_size` values of a table."""
+    sizes = sorted(row.cell_size for row in sized.select("cell_size").distinct().collect())
+    return f"cast(array({', '.join(map(double, sizes))}) AS array<double>)"
+
+
 def cover_edges(edges: DataFrame, margin: float = 0.0) -> DataFrame:
     """One row per edge and cell that lies within `margin` of it; `first_x` is the row's westernmost such cell.
 

@@ -5,11 +5,9 @@ direction at a point where their borders meet. The last test tells a shared bord
 needs no constructed points, whose rounding could put them on either side of a border.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 
-from ampatlas.functions.expressions import derive, derive_once, double, named
+from ampatlas.functions.expressions import derive, derive_once, named
 from ampatlas.functions.numbers import array_sum
 from ampatlas.functions.planar import edges_cross, on_edge
 from ampatlas.operators import grid
@@ -29,22 +27,37 @@ def _directed_edges(rings: DataFrame) -> DataFrame:
     return edges.selectExpr("shape", "x1", "y1", "x2", "y2", f"{turned} AS edge")
 
 
-def _meeting_edges(edges: DataFrame) -> DataFrame:
-    """Edges `a` and `b` of two regions that cross, or that touch in the listed `contacts`.
+def _nearby_edges(edges: DataFrame) -> DataFrame:
+    """Edges `a` and `b` of two regions that pass through the same cell.
 
-    Cells are about one edge long, so each edge is compared with the few that run beside it.
+    An edge is at home in the grid whose cells are about its own length, and visits all coarser grids. So two edges
+    meet where the longer is at home, and as few edges fit in a cell of their own length, no cell makes many pairs.
     """
-    mean_length = edges.selectExpr("avg(hypot(x2 - x1, y2 - y1))").first()[0] or 1.0
-    cells = grid.cover_edges(derive(edges, cell_size=double(2.0 ** math.floor(math.log2(mean_length)))))
-    first, second = (cells.selectExpr(*grid.CELL, f"shape AS code_{name}", f"edge AS {name}") for name in "ab")
+    sized = derive(edges, cell_size=grid.graded_size("hypot(x2 - x1, y2 - y1)"))
+    visiting = sized.withColumnRenamed("cell_size", "home_size").selectExpr(
+        "*", f"explode({grid.sizes_in_use(sized)}) AS cell_size"
+    )
+    cell = ["cell_size", *grid.CELL]
+    hosts = grid.cover_edges(sized).selectExpr(*cell, "struct(shape, edge) AS host")
+    guests = grid.cover_edges(visiting.where("cell_size >= home_size")).selectExpr(
+        *cell, "home_size", "struct(shape, edge) AS guest"
+    )
+    met = guests.join(hosts.hint("merge"), cell).where(
+        "guest.shape < host.shape OR guest.shape > host.shape AND home_size < cell_size"
+    )
+    ordered = met.selectExpr("least(guest, host) AS first", "greatest(guest, host) AS second")
+    return ordered.selectExpr("first.shape AS code_a", "second.shape AS code_b", "first.edge AS a", "second.edge AS b")
+
+
+def _meeting_edges(edges: DataFrame) -> DataFrame:
+    """Edges `a` and `b` of two regions that cross, or that touch in the listed `contacts`."""
 
     def end_on(edge: str, end: int, other: str) -> str:
         x, y = f"{edge}.x{end}", f"{edge}.y{end}"
         return f"if({on_edge(other, x, y)}, struct({x} AS x, {y} AS y), NULL)"
 
     ends = ", ".join(end_on(edge, end, other) for edge, other in ("ab", "ba") for end in (1, 2))
-    pairs = first.join(second.hint("merge"), list(grid.CELL)).where("code_a < code_b")
-    judged = derive_once(pairs, crosses=edges_cross("a", "b"), contacts=f"array({ends})")
+    judged = derive_once(_nearby_edges(edges), crosses=edges_cross("a", "b"), contacts=f"array({ends})")
     return judged.where("crosses OR coalesce(contacts[0], contacts[1], contacts[2], contacts[3]) IS NOT NULL")
 
 

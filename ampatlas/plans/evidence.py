@@ -14,6 +14,7 @@ from ampatlas.plans.warehouse import Warehouse
 from ampatlas.session import checkpoint, side_by_side
 from ampatlas.settings import DEFAULT_STUDY, Study
 from ampatlas.sources import storage
+from ampatlas.sources.files import hash_files
 from ampatlas.sources.published import CSV_OPTIONS
 from ampatlas.sources.sidecars import parse_sidecars
 
@@ -27,28 +28,23 @@ SCOPE = "Location records of the published Silver snapshot whose status is known
 
 def _hash_inputs(warehouse: Warehouse) -> DataFrame:
     folders = [table.current().folder for table in (warehouse.enriched, warehouse.population)]
-    files = warehouse.spark.read.format("binaryFile").load(folders)
-    return files.selectExpr(
-        "substring_index(path, '/', -4) AS file", "length AS size_bytes", "sha2(content, 256) AS sha256"
-    )
+    hashes = hash_files(warehouse.spark, folders)
+    return hashes.selectExpr("substring_index(path, '/', -4) AS file", "size_bytes", "sha256")
 
 
 def publish_evidence(warehouse: Warehouse, sidecars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Publish the evidence for the current Silver and Gold tables, and return the row of headline figures."""
     tally = checkpoint(tally_locations(warehouse.enriched.read()))
-    density = warehouse.region_summary.read().selectExpr(*COVERAGE_COLUMNS)
-    downloads = parse_sidecars(sidecars.distinct()).where("readable").selectExpr(
-        "file_path", "written_at", "parse_json(body) AS provenance"
-    )
+    # There is one row per region of one state, so the CSV can be a single, ordered file.
+    density = warehouse.region_summary.read().selectExpr(*COVERAGE_COLUMNS).coalesce(1).sortWithinPartitions("sa4_code")
+    readable = parse_sidecars(sidecars.distinct()).where("readable")
+    downloads = readable.selectExpr("file_path", "written_at", "parse_json(body) AS provenance")
     version = warehouse.evidence.begin()
     figures, leaders, *_ = side_by_side(
         warehouse.spark,
         lambda: checkpoint(headline_figures(tally, warehouse.population.read(), study)),
         lambda: sorted(top_operators(tally).collect()),
-        # There is one row per region of one state, so a single ordered file is in order.
-        lambda: density.coalesce(1).sortWithinPartitions("sa4_code").write.csv(
-            f"{version.folder}/{DENSITY}", **CSV_OPTIONS
-        ),
+        lambda: density.write.csv(f"{version.folder}/{DENSITY}", **CSV_OPTIONS),
         lambda: downloads.write.json(f"{version.folder}/{DOWNLOADS}"),
         lambda: _hash_inputs(warehouse).write.json(f"{version.folder}/{HASHES}"),
     )

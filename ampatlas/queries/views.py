@@ -1,4 +1,4 @@
-"""The views that queries share. They are lazy plans over the input tables, and publish nothing.
+"""The views that queries share. They are plans over the input tables, and publish nothing.
 
 Spark prunes each view to the columns that its query uses, so unused cleaning steps cost nothing.
 """
@@ -84,7 +84,7 @@ def region_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
 
 
 def tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`region_tally`, also by standardised operator."""
+    """`region_tally`, also by operator. Aliases of one operator keep their own rows, which roll-ups add together."""
     counts = region_tally(spark, data_dir, "operator")
     return cleaning.standardise_operators(counts, aliases(spark, data_dir), row_id=["sa4_code"])
 

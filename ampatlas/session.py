@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.sources.storage import qualify
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,11 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. On a cluster the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir() or ""
+    if named and not in_use.startswith(qualify(spark, named)):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ampatlas-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ampatlas-"))
     return context.getCheckpointDir()
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 from itertools import combinations, product
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.overlaps import find_overlaps
 from ampatlas.operators.repair import repair_features, repair_outlook
 from ampatlas.queries import boundaries as queries
+from ampatlas.queries.spatial import join_intersects
 from tests import brute_force
 from tests.builders import box, by_key, drafts, regions, values, wkb
 
@@ -159,6 +161,8 @@ def test_overlaps_match_brute_force(spark):
         [[box(22, 2, 24, 4)]],
         [[box(22, 2, 24, 4)[::-1]]],
         [[box(20.5, 0.5, 21, 1)]],
+        [[box(19.999, 3, 20, 3.001)]],
+        [[box(19.999, 4, 20.0001, 4.001)]],
         [[box(26, 1, 27, 2)], [box(26, 6, 27, 7)]],
         [[[(22, 3), (23, 2), (24, 3), (23, 4), (22, 3)]]],
     ]
@@ -173,6 +177,25 @@ def test_overlaps_match_brute_force(spark):
     assert found == [r for r in relations if r[2] is not None]
 
 
+def test_sample_regions_that_share_a_vertex_or_a_location_are_paired(spark, data_root):
+    folder = data_root / "sf0.01"
+    found = {
+        (row.code_a, row.code_b): row.interiors_overlap for row in queries.region_overlaps(spark, str(folder)).collect()
+    }
+    at_vertex, at_location = defaultdict(set), defaultdict(set)
+    for region in pq.read_table(folder / "sa4_boundaries.parquet").to_pylist():
+        for start, _ in brute_force.edges_of(region["geometry"] or []):
+            at_vertex[start["x"], start["y"]].add(region["sa4_code26"])
+    for record_id, code, _ in join_intersects(spark, str(folder)).where("NOT on_boundary").collect():
+        at_location[record_id].add(code)
+
+    def pairs(groups):
+        return {pair for codes in groups.values() for pair in combinations(sorted(codes), 2)}
+
+    assert pairs(at_vertex) and pairs(at_vertex) <= set(found)
+    assert pairs(at_location) <= {pair for pair, overlaps in found.items() if overlaps}
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.lists(st.lists(st.tuples(lattice_points, lattice_points), min_size=1, max_size=3), min_size=1, max_size=3))
 def test_dissolving_keeps_exactly_the_covered_area(corners):

@@ -107,6 +107,12 @@ def test_headlines_are_ratios_of_sums(spark):
     }
 
 
+def test_regions_without_locations_can_count_in_the_states_rate(tally, population):
+    for included, residents_counted in ((False, 40_000), (True, 100_000)):
+        figures = findings.headline_figures(tally, population, DEFAULT_STUDY, include_empty_regions=included).first()
+        assert (figures.state_population, figures.existing_locations) == (residents_counted, 4)
+
+
 def test_a_headline_without_its_figures_is_null(tally, population):
     found = dict(findings.headline_sentences(tally, population, Study(focus_region="108", rest="Nowhere")).collect())
     assert found == {
