@@ -18,17 +18,22 @@ from ampatlas.session import checkpoint
 MAX_TASK_LINKS = 250_000
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For links that fit one task, between nodes numbered from 0: the least node connected with each node."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = list(batches)
     if not links:
         return
     ends = pa.concat_arrays([batch[end] for end in "ab" for batch in links]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = least_connected(*ends.indices.to_numpy().reshape(2, -1), len(ends.dictionary))
     yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
 
 
