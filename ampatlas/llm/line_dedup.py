@@ -48,7 +48,7 @@ class LineRuns:
     `with` block ends. No file is removed, so compacted runs stay until a retention policy takes them.
     """
 
-    def __init__(self, spark: SparkSession, folder: AnyPath, buckets: int, fan_in: int = 3):
+    def __init__(self, spark: SparkSession, folder: AnyPath, buckets: int, fan_in: int = 2):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
         self._spark, self._folder, self._buckets, self._fan_in = spark, qualify(spark, folder), buckets, fan_in
@@ -79,7 +79,7 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Add the `doc_id` and `line_hash` of a batch of new documents. Its largest id keeps each unseen line."""
         totals = lines.groupBy("line_hash").agg(*named(n_docs="count(DISTINCT doc_id)", keeper="max(doc_id)"))
-        batch = settle(totals).repartition(self._buckets, "line_hash")
+        batch = totals.repartition(self._buckets, "line_hash")
         unseen = self.unseen(batch.select("line_hash", "keeper"))
         own = batch.select("line_hash", "n_docs").join(unseen.hint("merge"), "line_hash", "left")
         self.runs.append(self._write(own, self.batches, self.batches + 1))
@@ -156,7 +156,7 @@ def drop_common_lines(documents: DataFrame, lines: DataFrame, runs: LineRuns, mi
 
 
 def dedup_lines(
-    documents: DataFrame, min_length: int = 40, min_documents: int = 5, batches: int = 4, fan_in: int = 3
+    documents: DataFrame, min_length: int = 40, min_documents: int = 5, batches: int = 3, fan_in: int = 2
 ) -> DataFrame:
     """Drop every line whose key is in at least `min_documents` documents, except in the one with the largest id.
 

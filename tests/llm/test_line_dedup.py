@@ -31,7 +31,7 @@ def test_dropping_equals_brute_force(spark, either_scale):
     rows = numbered(rng, [*texts, "\n".join([pool[1], prose(rng, 10), ""] * 4000)])
     expected = brute_force(rows)
     assert sum(row[3] > 0 for row in expected) > 30
-    found = dedup_lines(corpus(spark, rows), **({"batches": 3, "fan_in": 2} if "tiny" in either_scale else {}))
+    found = dedup_lines(corpus(spark, rows), **({"batches": 4, "fan_in": 3} if "tiny" in either_scale else {}))
     assert bag(found, "doc_id", "text", "n_lines", "n_dropped") == expected
     assert found.first().lost == "lost"
 
