@@ -12,7 +12,9 @@ Whole sets are intersected only for leaders. A member's overlaps are derived fro
 
 Families are cut into blocks of bounded size, and the index lists *units* rather than sets. A unit is one block or, if
 only classes are wanted, the *core* of a family: all members that are linked with the leader, and so need no
-comparing with each other. Copies and near copies then cost time in proportion to their number.
+comparing with each other. Copies and near copies then cost time in proportion to their number. Every aggregate is
+partial first, and every join on a key that can be hot has a plain shuffle on both sides, which adaptive execution
+splits.
 """
 
 from collections.abc import Iterator
@@ -29,7 +31,6 @@ from ampatlas.llm.arrays import enumerate_pieces, locate
 from ampatlas.llm.corpus import by_row_key, enclosed, restore, settle
 from ampatlas.llm.shingle_sets import HASH_BITS, shingle_sets
 from ampatlas.operators.components import connected_components, least_connected
-from ampatlas.operators.joins import look_up
 
 # A block of a family holds about this many shingles, a member counting as `_MEMBER_SHINGLES` more than it has.
 BLOCK_SHINGLES = 2**18
@@ -58,45 +59,46 @@ def _suffices(overlap: str, size_a: str, size_b: str, min_percent: int) -> str:
     return f"{100 + min_percent}L * ({overlap}) >= {min_percent}L * ({size_a} + {size_b})"
 
 
-def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """The sets that may have a link, each once, with the `first_row` that has it."""
-    alike = {name: f"first({name})" for name in ("size", "tokens", "family", "centrality")}
-    first_row = "min(struct(doc_id IS NULL AS no_id, doc_id, text_hash))"
-    return settle(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(*named(first_row=first_row, **alike)))
-
-
-def _families(sets: DataFrame) -> DataFrame:
-    """Each family's `leader`, its number of `sets`, and the number of `parts` that it is cut into."""
+def _families(rows: DataFrame) -> DataFrame:
+    """Each family's `leader`, whether that is its only set (`is_lone`), and the number of `parts` to cut it into."""
+    sets = "approx_count_distinct(set_id, 0.2)"
     totals = named(
         leader="max_by(struct(set_id, size, tokens), struct(centrality, size, set_id))",
-        sets="count(*)",
-        parts=f"least(count(*), ceil(sum(size + {_MEMBER_SHINGLES}) / {BLOCK_SHINGLES}))",
+        is_lone="min(set_id) = max(set_id)",
+        parts=f"greatest(1, least({sets}, ceil({sets} * (max(size) + {_MEMBER_SHINGLES}) / {BLOCK_SHINGLES})))",
     )
-    return settle(sets.groupBy("family").agg(*totals))
+    return settle(rows.where("set_id IS NOT NULL").groupBy("family").agg(*totals))
 
 
-def _blocks(sets: DataFrame, families: DataFrame, min_percent: int, with_cores: bool) -> DataFrame:
-    """For each `unit` and `part`: its `members` as differences from the leader, and their `prefixes`."""
-    large = families.where("parts > 1").selectExpr("family AS lookup_key", "parts", "sets")
-    dealt = look_up(sets, "family", large, ["set_id"], key_rows="sets").selectExpr(
-        "family", "pmod(xxhash64(set_id), ifnull(parts, 1)) AS part", "set_id", "size", "tokens"
-    )
-    leaders = families.selectExpr("family", "explode(sequence(0L, parts - 1)) AS part", "leader", "sets")
+def _blocks(rows: DataFrame, families: DataFrame, min_percent: int, with_cores: bool) -> DataFrame:
+    """For each `unit` and `part`: its `members` as differences from the leader, their `prefixes` and their `sets`.
+
+    Equal sets are one member. A member's `node` in the graph of links is its own id, or in a core its leader's.
+    """
+    alike = {name: f"first({name})" for name in ("size", "tokens", "family")}
+    first_row = "min(struct(doc_id IS NULL AS no_id, doc_id, text_hash))"
+    sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(*named(first_row=first_row, **alike))
+    linked = _suffices("size(tokens) - size(added)", "size", "leader.size", min_percent)
+    in_core = f"set_id = leader.set_id OR {linked}" if with_cores else "is_lone"
     members = derive(
-        dealt.join(leaders.hint("merge"), ["family", "part"]),
+        sets.join(families.hint("merge"), "family"),
+        part="pmod(xxhash64(set_id), parts)",
         added="array_except(tokens, leader.tokens)",
         dropped="array_except(leader.tokens, tokens)",
         private="size - size(tokens)",
         prefix=f"slice(tokens, 1, int(size(tokens) - ({min_percent} * size + 99) DIV 100 + 1))",
     )
-    linked = _suffices("size(tokens) - size(added)", "size", "leader.size", min_percent)
-    in_core = f"(set_id = leader.set_id OR {linked})" if with_cores else "sets = 1"
+    members = derive(
+        members,
+        unit=f"struct(family, if({in_core}, {_CORE}, part) AS part)",
+        node=f"if({in_core}, leader.set_id, set_id)",
+    )
     lists = named(
-        members="collect_list(struct(set_id, size, added, dropped))",
+        members="collect_list(struct(node, size, added, dropped))",
         prefixes="collect_list(struct(size, private, prefix))",
+        sets="collect_list(struct(set_id, node, first_row, size))",
     )
-    blocks = members.groupBy("family", "part", *named(in_core=in_core, leader_id="leader.set_id")).agg(*lists)
-    return settle(derive(blocks, unit=f"struct(family, if(in_core, {_CORE}, part) AS part)"))
+    return settle(members.groupBy("unit", "part").agg(*lists))
 
 
 def _candidate_units(blocks: DataFrame, min_percent: int) -> DataFrame:
@@ -127,25 +129,25 @@ def _candidate_units(blocks: DataFrame, min_percent: int) -> DataFrame:
     )
     met = opened.selectExpr("unit", f"explode(slice(listed, 1, {binary_search}).unit) AS other").where("unit != other")
     across = met.selectExpr("least(unit, other) AS unit_a", "greatest(unit, other) AS unit_b").distinct()
-    return across.union(blocks.where("NOT in_core AND size(members) > 1").select("unit", "unit"))
+    return across.union(blocks.where(f"unit.part != {_CORE} AND size(members) > 1").select("unit", "unit"))
 
 
 def _leader_answers(candidates: DataFrame, families: DataFrame, min_percent: int) -> DataFrame:
     """The `overlap` of each pair's leaders. A pair is `settled` if that leaves nothing to learn from the members."""
     for side in "ab":
-        leaders = families.selectExpr("family", f"struct(leader.*, sets, parts) AS leader_{side}").hint("merge")
+        leaders = families.selectExpr("family", f"struct(leader.*, is_lone, parts) AS leader_{side}").hint("merge")
         candidates = candidates.join(leaders, F.expr(f"unit_{side}.family = family")).drop("family")
     answers = derive(candidates, overlap="bigint(size(array_intersect(leader_a.tokens, leader_b.tokens)))")
     answers = derive(answers, linked=_suffices("overlap", "leader_a.size", "leader_b.size", min_percent))
     cores = f"unit_a.part = {_CORE} AND unit_b.part = {_CORE}"
-    return settle(derive(answers, settled=f"{cores} AND (linked OR leader_a.sets + leader_b.sets = 2)"))
+    return derive(answers, settled=f"{cores} AND (linked OR leader_a.is_lone AND leader_b.is_lone)")
 
 
 class _Differences:
     """The members of a block as sparse vectors that are 1 for an added token and -1 for a dropped one."""
 
     def __init__(self, members: pa.StructArray):
-        self.ids, self.sizes = members.field("set_id"), members.field("size").to_numpy()
+        self.ids, self.sizes = members.field("node"), members.field("size").to_numpy()
         changes = [members.field("added"), members.field("dropped")]
         rows = [enumerate_pieces(change.value_lengths().to_numpy())[0] for change in changes]
         self.tokens = np.concatenate([change.flatten().to_numpy() for change in changes])
@@ -184,24 +186,22 @@ def _derive_links(min_percent: int, forest: bool, tiles: Iterator[pa.RecordBatch
             yield pa.record_batch({"a": ids.take(left), "b": ids.take(right), "overlap": shared})
 
 
-def _links(sets: DataFrame, min_percent: int, classes_only: bool) -> DataFrame:
-    """Links between sets `a` and `b` with their `overlap`; or, for `classes_only`, enough to connect each class."""
-    families = _families(sets)
-    blocks = _blocks(sets, families, min_percent, with_cores=classes_only)
-    answers = _leader_answers(_candidate_units(blocks, min_percent), families, min_percent)
-
-    tiles = answers.where("NOT settled")
+def _links(families: DataFrame, blocks: DataFrame, min_percent: int, forest: bool) -> DataFrame:
+    """Links between nodes `a` and `b` with their `overlap`; or, as a `forest`, just enough to connect each class."""
+    tiles = _leader_answers(_candidate_units(blocks, min_percent), families, min_percent).where("linked OR NOT settled")
     for side in "ab":
-        parts = f"if(unit_{side}.part = {_CORE}, sequence(0L, leader_{side}.parts - 1), array(unit_{side}.part))"
-        members = blocks.selectExpr(f"unit AS unit_{side}", "part", f"members AS members_{side}").hint("merge")
-        tiles = derive(tiles, part=f"explode({parts})").join(members, [f"unit_{side}", "part"])
+        unit, leader, members = f"unit_{side}", f"leader_{side}", f"members_{side}"
+        parts = f"if({unit}.part = {_CORE}, sequence(0L, {leader}.parts - 1), array({unit}.part))"
+        # A settled pair asks for a part that does not exist, and its leaders stand in for the members.
+        no_part = f"array(xxhash64(unit_a, unit_b) | {-(2**62)})"
+        listed = blocks.selectExpr(f"unit AS {unit}", "part", f"members AS {members}").hint("merge")
+        tiles = derive(tiles, part=f"explode(if(settled, {no_part}, {parts}))").join(listed, [unit, "part"], "left")
+        alone = f"array(struct({leader}.set_id AS node, {leader}.size AS size, array() AS added, array() AS dropped))"
+        tiles = derive(tiles, **{members: f"ifnull({members}, {alone})"})
     derived = tiles.selectExpr(
         "overlap", "unit_a = unit_b AS same", "leader_a.tokens AS a", "leader_b.tokens AS b", "members_a", "members_b"
-    ).mapInArrow(partial(_derive_links, min_percent, classes_only), _LINKS)
-
-    between_leaders = answers.where("settled AND linked").select("leader_a.set_id", "leader_b.set_id", "overlap")
-    within_cores = blocks.where("in_core").selectExpr("leader_id", "explode(members.set_id)", "NULL")
-    return derived.union(between_leaders).union(within_cores).where("a != b")
+    )
+    return derived.mapInArrow(partial(_derive_links, min_percent, forest), _LINKS).where("a != b")
 
 
 def jaccard_pairs(documents: DataFrame, width: int = 5, min_percent: int = 80) -> JaccardPairs:
@@ -210,8 +210,9 @@ def jaccard_pairs(documents: DataFrame, width: int = 5, min_percent: int = 80) -
     Sets and odd rows are as in `jaccard_classes`. Rows with equal sets are members of one set, not pairs.
     """
     rows = shingle_sets(documents, width, min_percent)
-    sets = _distinct_sets(rows)
-    links = _links(sets, min_percent, classes_only=False)
+    families = _families(rows)
+    blocks = _blocks(rows, families, min_percent, with_cores=False)
+    sets, links = blocks.selectExpr("inline(sets)"), _links(families, blocks, min_percent, forest=False)
     for side in "ab":
         ends = sets.selectExpr(f"set_id AS {side}", f"first_row AS row_{side}", f"size AS size_{side}")
         links = links.join(ends, side)
@@ -227,8 +228,9 @@ def jaccard_pairs(documents: DataFrame, width: int = 5, min_percent: int = 80) -
 
 def _with_first_row(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """Give each row the `first_row` that `firsts` has for its set. A row without a set is its own first."""
-    table = firsts.selectExpr("set_id AS lookup_key", "first_row")
-    return look_up(rows.drop("tokens"), "set_id", table, ["doc_id", "text_hash"]).selectExpr(
+    spread_key = "ifnull(set_id, unhex(hex(xxhash64(doc_id, text_hash))))"
+    table = firsts.selectExpr("set_id AS key", "first_row")
+    return derive(rows, key=spread_key).join(table, "key", "left").selectExpr(
         "doc_id",
         "text_hash",
         "size AS n_shingles",
@@ -249,12 +251,13 @@ def jaccard_classes(documents: DataFrame, width: int = 5, min_percent: int = 80)
     columns are ignored, and no rows give no rows.
     """
     rows = shingle_sets(documents, width, min_percent)
-    sets = _distinct_sets(rows)
-    labels = connected_components(_links(sets, min_percent, classes_only=True))
-    labelled = sets.select("set_id", "first_row").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-    labelled = settle(derive(labelled, component="ifnull(component, set_id)"))
-    firsts = labelled.groupBy(*named(lookup_key="component")).agg(*named(first_row="min(first_row)", sets="count(*)"))
-    classes = look_up(labelled.drop("first_row"), "component", firsts, ["set_id"], key_rows="sets")
+    families = _families(rows)
+    blocks = _blocks(rows, families, min_percent, with_cores=True)
+    labels = connected_components(_links(families, blocks, min_percent, forest=True))
+    labelled = derive(blocks.selectExpr("inline(sets)").join(labels, "node", "left"), label="ifnull(component, node)")
+    # Grouping by a struct makes the join shuffle this side anew, without which it could not be split.
+    firsts = labelled.groupBy(*named(group="struct(label)")).agg(*named(first_row="min(first_row)"))
+    classes = labelled.select("set_id", "label").join(firsts.select("group.label", "first_row"), "label")
     return _with_first_row(rows, classes).selectExpr(
         "doc_id", "n_shingles", "first_id AS component_id", "text_hash", "is_first"
     )

@@ -70,5 +70,9 @@ def test_a_large_family_costs_links_in_proportion_to_its_size(spark):
     rng = random.Random(2)
     base = prose(rng, 300)
     rows = [(number, edited(rng, base, number % 3)) for number in range(3000)]
-    sets = jaccard_join._distinct_sets(shingle_sets(corpus(spark, rows), 5, 80))
-    assert 1000 < sets.count() - 1 <= jaccard_join._links(sets, 80, classes_only=True).count() < 1.1 * sets.count()
+    sets = shingle_sets(corpus(spark, rows), 5, 80)
+    families = jaccard_join._families(sets)
+    blocks = jaccard_join._blocks(sets, families, 80, with_cores=True)
+    members, largest = blocks.selectExpr("sum(size(members))", "max(size(members))").first()
+    assert members > 1000 and largest < 700
+    assert jaccard_join._links(families, blocks, 80, forest=True).count() < members
