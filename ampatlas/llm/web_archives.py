@@ -51,7 +51,7 @@ _RECORDS = (
 def list_archives(spark: SparkSession, folder: AnyPath, pattern: str = "*") -> DataFrame:
     """The `path` of every file under `folder` whose name matches `pattern`. No file is opened."""
     files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.selectExpr("url_decode(replace(path, '+', '%2B')) AS path")
+    return files.select("path")
 
 
 def _distinct_paths(files: DataFrame) -> tuple[DataFrame, int]:

@@ -32,7 +32,7 @@ VERSION_2 = [
 
 
 def test_conversion_round_trip(spark, tmp_path, either_scale):
-    (legacy := tmp_path / "old crawl+").mkdir()
+    (legacy := tmp_path / "old crawl+%41").mkdir()
     (legacy / "one.arc").write_bytes(b"".join(VERSION_1))
     (legacy / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, VERSION_2)))
     (legacy / "cut.arc").write_bytes(VERSION_1[0] + VERSION_1[1][:-9])
