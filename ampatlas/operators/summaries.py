@@ -34,12 +34,25 @@ COVERAGE_COLUMNS = (
     "dc_locations_per_10000_residents",
 )
 
+# Columns of the tally. Dropping them before it is stored spares reading and parsing what they come from.
+PLUG_MEASURES = ("plugs", "with_plugs")
+POWER_MEASURES = ("power_kw", "with_power", "top_power_kw")
+
 MEAN_POWER = "try_divide(sum(power_kw), sum(with_power))"
 
+
+def plug_total(condition: str = "true") -> str:
+    """SQL for the plugs of the tally rows that meet `condition`. A total beyond 64 bits fails a named check."""
+    total, counted = f"try_sum(if({condition}, plugs, NULL))", f"({condition}) AND with_plugs > 0"
+    overflows = f"bool_or({counted} AND plugs IS NULL) OR bool_or({counted}) AND {total} IS NULL"
+    failure = literal("check 'plug_total' failed: a total of plugs does not fit 64 bits")
+    return f"if({overflows}, raise_error({failure}), {total})"
+
+
 _METRICS = {
     "charging_location_count": "sum(locations)",
-    "total_plug_count": "sum(plugs)",
-    "avg_plugs_per_location": "round(try_divide(sum(plugs), sum(with_plugs)), 2)",
+    "total_plug_count": plug_total(),
+    "avg_plugs_per_location": f"round(try_divide({plug_total()}, sum(with_plugs)), 2)",
     "avg_charger_power_kw": f"round({MEAN_POWER}, 2)",
     "max_charger_power_kw": "max(top_power_kw)",
     "operator_count": "count(DISTINCT operator_standardised)",
@@ -78,7 +91,7 @@ def tally_locations(located: DataFrame, by: Sequence[str] = (*REGION_FIELDS, "op
         *named(
             locations="count(*)",
             fallbacks=f"count_if(sa4_match_method = '{FALLBACK}')",
-            plugs="sum(number_of_plugs)",
+            plugs="try_sum(number_of_plugs)",
             with_plugs="count(number_of_plugs)",
             power_kw="sum(charger_power_kw)",
             with_power="count(charger_power_kw)",
@@ -87,6 +100,11 @@ def tally_locations(located: DataFrame, by: Sequence[str] = (*REGION_FIELDS, "op
     )
 
 
+def roll_up(tally: DataFrame, by: Sequence[str], *metrics: str) -> DataFrame:
+    """Some of the summaries' metrics by any columns. The tally needs only the measures that they use."""
+    return tally.groupBy(*by).agg(*_metrics(*metrics))
+
+
 def summarise_regions(tally: DataFrame) -> DataFrame:
     """One row per region that has locations, upcoming ones included."""
     return tally.groupBy(*REGION_FIELDS).agg(

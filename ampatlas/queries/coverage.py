@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ampatlas.operators import findings, summaries
 from ampatlas.queries import views
-from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY
 
 
@@ -42,9 +41,9 @@ def region_dc_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three operators with most existing locations, and their share."""
-    return findings.top_operators(checkpoint(views.tally(spark, data_dir)))
+    return findings.top_operators(views.stored_counts(spark, data_dir))
 
 
 def operator_concentration_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each region depends on its three largest operators."""
-    return findings.operator_concentration(checkpoint(views.tally(spark, data_dir)))
+    return findings.operator_concentration(views.stored_counts(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ampatlas.operators import measures
 from ampatlas.operators.cleaning import clean_text_fields
 from ampatlas.operators.findings import headline_figures, headline_sentences
+from ampatlas.operators.summaries import PLUG_MEASURES
 from ampatlas.queries import views
 from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY
@@ -28,14 +29,12 @@ def population_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 figures behind the headlines, straight from the inputs and without publishing anything."""
-    return headline_figures(checkpoint(views.tally(spark, data_dir)), views.population(spark, data_dir), DEFAULT_STUDY)
+    return headline_figures(views.stored_counts(spark, data_dir), views.population(spark, data_dir), DEFAULT_STUDY)
 
 
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three headline sentences, which no selection affects."""
-    return headline_sentences(
-        checkpoint(views.tally(spark, data_dir)), views.population(spark, data_dir), DEFAULT_STUDY
-    )
+    return headline_sentences(views.stored_counts(spark, data_dir), views.population(spark, data_dir), DEFAULT_STUDY)
 
 
 def top_operators_in_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,8 @@ def top_operators_in_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions, parent areas, operators and types, ranked as the bar charts show them."""
-    return measures.chart_rankings(checkpoint(views.tally(spark, data_dir)), views.population(spark, data_dir))
+    tally = checkpoint(views.tally(spark, data_dir).drop(*PLUG_MEASURES))
+    return measures.chart_rankings(tally, views.population(spark, data_dir))
 
 
 def location_details(

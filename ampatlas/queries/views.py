@@ -9,7 +9,8 @@ from ampatlas.operators import cleaning
 from ampatlas.operators.crosswalk import crosswalk_population
 from ampatlas.operators.population import extract_population
 from ampatlas.operators.regions import RegionIndex, mapped_regions
-from ampatlas.operators.summaries import tally_locations
+from ampatlas.operators.summaries import PLUG_MEASURES, POWER_MEASURES, tally_locations
+from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY
 from ampatlas.sources.files import of_kind
 from ampatlas.sources.tables import read_input, spread
@@ -89,6 +90,11 @@ def tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.standardise_operators(counts, aliases(spark, data_dir), row_id=["sa4_code"])
 
 
+def stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`tally` without plugs and power, checkpointed for findings that read it several times."""
+    return checkpoint(tally(spark, data_dir).drop(*PLUG_MEASURES, *POWER_MEASURES))
+
+
 def crosswalk_inputs(
     spark: SparkSession, data_dir: str, state: str | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
