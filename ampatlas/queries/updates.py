@@ -53,11 +53,11 @@ def stream_enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.where("outcome = 'placed'").selectExpr(*jobs.LOCATED_COLUMNS)
 
 
-def stream_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_coverage(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Locations per 10,000 residents of each region, kept up to date as rows arrived."""
     index = views.region_index(spark, data_dir, keep=True)
-    population = views.population(spark, data_dir)
-    coverage = jobs.track_region_coverage(_replay(spark, data_dir), index, population, fresh_folder(spark, "stream"))
+    arrivals, population = _replay(spark, data_dir), views.population(spark, data_dir)
+    coverage = jobs.track_region_coverage(arrivals, index, population, fresh_folder(spark, "stream"), state_partitions)
     return coverage.selectExpr(
         "sa4_code",
         "charging_location_count",
@@ -69,18 +69,18 @@ def stream_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quality(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Volume, lateness and faults by day of publication, kept up to date as rows arrived."""
-    return jobs.track_daily_quality(_replay(spark, data_dir), fresh_folder(spark, "stream"))
+    return jobs.track_daily_quality(_replay(spark, data_dir), fresh_folder(spark, "stream"), state_partitions)
 
 
-def stream_current_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_editions(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Each dataset's current edition, from downloads that came out of order and delivered lines twice."""
     arrivals = _replay(spark, data_dir, "location_refreshes")
-    return jobs.track_current_editions(arrivals, fresh_folder(spark, "stream"), spark.sparkContext.defaultParallelism)
+    return jobs.track_current_editions(arrivals, fresh_folder(spark, "stream"), state_partitions)
 
 
-def stream_duplicate_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicate_watch(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """The groups of potential duplicates, however far apart their records arrived."""
     arrivals = _replay(spark, data_dir)
-    return jobs.watch_duplicates(arrivals, fresh_folder(spark, "stream"), spark.sparkContext.defaultParallelism)
+    return jobs.watch_duplicates(arrivals, fresh_folder(spark, "stream"), state_partitions)

@@ -12,6 +12,8 @@ from ampatlas.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA
 from ampatlas.sources.storage import AnyPath
 from ampatlas.sources.tables import read_table
 
+BATCH_BYTES = 64 * 2**30
+
 # State never expires, so unless the session has chosen otherwise, RocksDB keeps it on disk instead of on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,20 +25,26 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-def read_arrivals(spark: SparkSession, folder: AnyPath, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream under the register's declared schema."""
-    reader = spark.readStream.schema(REGISTER_SCHEMA)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
+def read_arrivals(spark: SparkSession, folder: AnyPath, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in `folder`, as a stream. A batch takes one file, and more up to `batch_bytes`."""
+    return spark.readStream.schema(REGISTER_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(str(folder))
+
 
+def replay_table(
+    spark: SparkSession, path: AnyPath, staging: AnyPath, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream a stored table to backfill a job: in about `batches`, or as many more as `batch_bytes` demands.
 
-def replay_table(spark: SparkSession, path: AnyPath, staging: AnyPath, batches: int = 3) -> DataFrame:
-    """Stream a stored table in several batches, to backfill a job. Too few files are first cut up in `staging`."""
+    A table with too few files is first cut up in `staging`.
+    """
     table = read_table(spark, path, REGISTER_COLUMNS)
     if len(table.inputFiles()) < batches:
         rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(str(staging))
         path, table = staging, spark.read.schema(REGISTER_SCHEMA).parquet(str(staging))
-    return read_arrivals(spark, path, math.ceil(len(table.inputFiles()) / batches))
+    files = spark.read.format("binaryFile").load(str(path))
+    (share,) = files.selectExpr(f"ifnull(ceil(count(*) / {batches}) * max(length), 1)").first()
+    return read_arrivals(spark, path, min(share, batch_bytes))
 
 
 @contextmanager

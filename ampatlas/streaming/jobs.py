@@ -1,7 +1,8 @@
 """Tables that are kept up to date while register rows arrive.
 
 Each job keeps its checkpoint and its tables under `folder`, resumes from there, and returns the stored table.
-None has a watermark: downloads come weeks late or undated, and every record must count.
+None has a watermark: downloads come weeks late or undated, and every record must count. A job's first run fixes its
+`state_partitions`, by default at the session's shuffle partitions; choose them for the size that the state will reach.
 """
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,6 @@ from ampatlas.streaming.arrivals import apply_updates, catch_up
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 10**6
 
-# Regions and days are few, and tasks add up their own rows first, so their state needs few partitions at any scale.
-_FEW_KEYS_PARTITIONS = 4
-
 LOCATED_COLUMNS = (
     "record_id",
     "dataset_id",
@@ -55,7 +53,7 @@ def enrich_locations(arrivals: DataFrame, aliases: DataFrame, index: RegionIndex
 
 
 def track_region_coverage(
-    arrivals: DataFrame, index: RegionIndex, population: DataFrame, folder: AnyPath
+    arrivals: DataFrame, index: RegionIndex, population: DataFrame, folder: AnyPath, state_partitions: int | None = None
 ) -> DataFrame:
     """Keep each region's location counts and its rates per 10,000 residents."""
     residents = checkpoint(population.select("sa4_code", "resident_population"))
@@ -73,12 +71,12 @@ def track_region_coverage(
     )
     table = KeyedTable(arrivals.sparkSession, f"{folder}/coverage", ["sa4_code"])
     apply_updates(
-        totals, lambda changed: table.upsert(with_coverage_rates(changed, residents)), folder, _FEW_KEYS_PARTITIONS
+        totals, lambda changed: table.upsert(with_coverage_rates(changed, residents)), folder, state_partitions
     )
     return table.read()
 
 
-def track_daily_quality(arrivals: DataFrame, folder: AnyPath) -> DataFrame:
+def track_daily_quality(arrivals: DataFrame, folder: AnyPath, state_partitions: int | None = None) -> DataFrame:
     """Keep volume, lateness and the main faults for each UTC day of publication. Undated records have a null day."""
     published, retrieved = "unix_micros(published_at)", "unix_micros(retrieved_at)"
     day = f"date_from_unix_date(int(({published} - pmod({published}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY}))"
@@ -97,7 +95,7 @@ def track_daily_quality(arrivals: DataFrame, folder: AnyPath) -> DataFrame:
         )
     )
     table = KeyedTable(arrivals.sparkSession, f"{folder}/days", ["published_day"])
-    apply_updates(totals, table.upsert, folder, _FEW_KEYS_PARTITIONS)
+    apply_updates(totals, table.upsert, folder, state_partitions)
     return table.read()
 
 
