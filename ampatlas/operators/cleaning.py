@@ -12,10 +12,11 @@ from ampatlas.functions.expressions import derive, derive_once, double, literal
 from ampatlas.functions.numbers import finite, to_number, to_whole_number
 from ampatlas.functions.text import capture, flag_match, is_word, tidy
 from ampatlas.operators.checks import require_columns
-from ampatlas.operators.duplicates import flag_duplicates
-from ampatlas.operators.joins import RECORD_ID, look_up
+from ampatlas.operators.duplicates import flag_duplicates, take_census
+from ampatlas.operators.joins import RECORD_ID, Measured, look_up, measure
 from ampatlas.operators.quantiles import exact_quantiles
 from ampatlas.schemas import REGISTER_HEADERS, SILVER_COLUMNS, SOURCE_COLUMNS
+from ampatlas.session import side_by_side
 
 # Patterns for tidied addresses and power ratings. Digits and word boundaries are ASCII.
 LOCALITY_ONLY = r"\A[A-Za-z .'-]+,\s*\d{4}\z"
@@ -107,11 +108,15 @@ def parse_plug_counts(frame: DataFrame) -> DataFrame:
     )
 
 
+def _is_plug_outlier(frame: DataFrame, counts: DataFrame | None = None) -> str:
+    lower, upper = exact_quantiles(frame, "number_of_plugs", (0.25, 0.75), counts=counts)
+    fence = "NULL" if upper is None else double(upper + OUTLIER_RANGES * (upper - lower))
+    return f"ifnull(number_of_plugs > {fence}, false)"
+
+
 def flag_plug_outliers(frame: DataFrame) -> DataFrame:
     """Flag typed plug counts above the upper fence of the whole table. Scans that one column to find it."""
-    lower, upper = exact_quantiles(frame, "number_of_plugs", (0.25, 0.75))
-    fence = "NULL" if upper is None else double(upper + OUTLIER_RANGES * (upper - lower))
-    return derive(frame, number_of_plugs_high_outlier=f"ifnull(number_of_plugs > {fence}, false)")
+    return derive(frame, number_of_plugs_high_outlier=_is_plug_outlier(frame))
 
 
 def parse_coordinates(frame: DataFrame) -> DataFrame:
@@ -134,13 +139,20 @@ def correct_spellings(frame: DataFrame, spellings: Mapping[str, str] = OPERATOR_
     return frame.replace(dict(spellings), subset=["operator"]) if spellings else frame
 
 
-def standardise_operators(frame: DataFrame, aliases: DataFrame, row_id: Sequence[str] = RECORD_ID) -> DataFrame:
-    """Correct the spelling of tidied labels, then apply the alias list, once, into `operator_standardised`."""
-    names = aliases.selectExpr("operator_alias AS lookup_key", "standard_name AS operator_standardised")
+def _standard_names(aliases: DataFrame) -> Measured:
+    return measure(aliases.selectExpr("operator_alias AS lookup_key", "standard_name AS operator_standardised"))
+
+
+def _apply_names(frame: DataFrame, names: Measured, row_id: Sequence[str]) -> DataFrame:
     matched = look_up(correct_spellings(frame), "operator", names, row_id)
     return derive(matched, operator_standardised="ifnull(operator_standardised, operator)")
 
 
+def standardise_operators(frame: DataFrame, aliases: DataFrame, row_id: Sequence[str] = RECORD_ID) -> DataFrame:
+    """Correct the spelling of tidied labels, then apply the alias list, once, into `operator_standardised`."""
+    return _apply_names(frame, _standard_names(aliases), row_id)
+
+
 def parse_equipment(frame: DataFrame) -> DataFrame:
     """The steps that say what stands at a location: operator, type, status, power and plugs."""
     return parse_plug_counts(parse_ratings(parse_charger_type(tidy_operators(frame))))
@@ -152,12 +164,22 @@ def clean_rows(frame: DataFrame) -> DataFrame:
     return parse_equipment(parse_postcodes(clean_text_fields(parse_coordinates(identified))))
 
 
+def clean_and_count(raw: DataFrame, aliases: DataFrame, row_id: Sequence[str] = RECORD_ID) -> tuple[DataFrame, int]:
+    """The table of `clean_register` and the number of raw rows. The raw rows are scanned once now and once for it."""
+    raw = rename_headers(raw)
+    require_columns(raw, [*row_id, *SOURCE_COLUMNS], "the register")
+    spark, rows = raw.sparkSession, clean_rows(raw)
+    census, names = side_by_side(spark, lambda: take_census(rows), lambda: _standard_names(aliases))
+    flagged, is_outlier = side_by_side(
+        spark, lambda: flag_duplicates(rows, row_id, census), lambda: _is_plug_outlier(rows, census.frame)
+    )
+    cleaned = _apply_names(derive(flagged, number_of_plugs_high_outlier=is_outlier), names, row_id)
+    return cleaned.selectExpr(*row_id, *SILVER_COLUMNS), census.weight
+
+
 def clean_register(raw: DataFrame, aliases: DataFrame, row_id: Sequence[str] = RECORD_ID) -> DataFrame:
     """The Silver table: `row_id` and the 33 cleaned columns, one row per raw row.
 
     Duplicates are flagged before aliases apply, so two spellings of one operator count as different records.
     """
-    raw = rename_headers(raw)
-    require_columns(raw, [*row_id, *SOURCE_COLUMNS], "the register")
-    flagged = flag_duplicates(flag_plug_outliers(clean_rows(raw)), row_id)
-    return standardise_operators(flagged, aliases, row_id).selectExpr(*row_id, *SILVER_COLUMNS)
+    return clean_and_count(raw, aliases, row_id)[0]

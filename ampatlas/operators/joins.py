@@ -14,6 +14,14 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 RECORD_ID = ("record_id",)
 
+# The keys of a stream cannot be counted in advance, so each is dealt out over this many tasks.
+_STREAM_SALTS = 32
+
+
+def fits_broadcast(size_bytes: int) -> bool:
+    """Whether a table of this size in memory may be broadcast."""
+    return size_bytes <= MAX_BROADCAST_BYTES
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -27,7 +35,7 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether every executor can hold a copy."""
-        return self.size_bytes <= MAX_BROADCAST_BYTES
+        return fits_broadcast(self.size_bytes)
 
     def for_join(self) -> DataFrame:
         """The table, marked to be broadcast if it is small and shuffled if not. For keys that cannot be hot."""
@@ -77,22 +85,35 @@ def _salted_join(rows: DataFrame, table: DataFrame, sizes: Measured, size: str,
     return dealt.join(copied.hint("merge"), ["lookup_key", "_salt"], "left").drop("_salt")
 
 
+def _evenly_salted_join(rows: DataFrame, table: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    row_hash = f"xxhash64({', '.join(map(quoted, row_id))})"
+    dealt = derive(rows, _salt=f"if(lookup_key IS NULL, {row_hash}, pmod({row_hash}, {_STREAM_SALTS}))")
+    copied = derive(table, _salt=f"explode(sequence(0L, {_STREAM_SALTS - 1}))")
+    return dealt.join(copied.hint("merge"), ["lookup_key", "_salt"], "left").drop("_salt")
+
+
 def look_up(
-    rows: DataFrame, key: str, table: DataFrame, row_id: Sequence[str] = RECORD_ID, key_rows: str | None = None
+    rows: DataFrame,
+    key: str,
+    table: DataFrame | Measured,
+    row_id: Sequence[str] = RECORD_ID,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """A left join that no hot key can stall.
 
     Args:
         rows: The table to widen. Rows whose key is null or not in `table` get nulls.
         key: SQL for a row's key. Use a struct for several columns; null fields then equal each other.
-        table: What to look up, with its key in the column `lookup_key`.
+        table: What to look up, with its key in the column `lookup_key`. It is measured unless it already is.
         row_id: Columns that tell the rows of one key apart.
         key_rows: The column of `table` that already counts each key's rows. Without it they are counted if needed.
     """
-    measured = measure(table, key_rows or "1")
+    measured = table if isinstance(table, Measured) else measure(table, key_rows or "1")
     keyed = derive(rows, lookup_key=key)
-    if measured.is_small or rows.isStreaming:
+    if measured.is_small:
         joined = keyed.join(measured.for_join(), "lookup_key", "left")
+    elif rows.isStreaming:
+        joined = _evenly_salted_join(keyed, measured.frame, row_id)
     else:
         sizes = measured if key_rows else measure(keyed.groupBy("lookup_key").count(), "count")
         joined = _salted_join(keyed, measured.frame, sizes, key_rows or "count", row_id)

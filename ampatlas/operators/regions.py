@@ -13,7 +13,7 @@ from ampatlas.functions.projection import METRES_PER_DEGREE, albers
 from ampatlas.operators import grid
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.crs import align_crs, epsg_of, make_points, project_edges
-from ampatlas.operators.joins import RECORD_ID
+from ampatlas.operators.joins import RECORD_ID, Measured, fits_broadcast, look_up, measure
 from ampatlas.schemas import REGION_FIELDS
 from ampatlas.session import checkpoint
 from ampatlas.settings import DEFAULT_STUDY
@@ -24,15 +24,13 @@ FALLBACK = "nearest_fallback"
 # Two regions are equally near if their distances differ by no more than this.
 TIE_M = 0.001
 
-# The index takes a few hundred bytes per vertex. Beyond this size it is shuffled instead of broadcast.
-MAX_BROADCAST_VERTICES = 1_000_000
+# What the index can take in memory for each cell and vertex. If even that may be broadcast, it is not measured.
+_CELL_BYTES = 100
+_VERTEX_BYTES = 800
 
 # Finer cells cost more to build but spare more points the edge tests, so a larger cluster gets more of them.
 _MAX_EXTRA_CELLS = 1_000_000
 
-# In a shuffle, the points of one cell are dealt out over this many tasks before skew splitting has to step in.
-_SHUFFLE_SALTS = 32
-
 
 def mapped_regions(boundaries: DataFrame, state: str | None = None) -> DataFrame:
     """The boundary features that have a geometry, in one state or in all."""
@@ -54,7 +52,8 @@ class RegionIndex:
 
     Cells are sized by the number of vertices, and are no shorter than the mean edge, so the vertex count bounds
     the index. A small index is broadcast, and points are then neither shuffled nor grouped, however many of them
-    share a position. The joins also work on streams.
+    share a position. Each part of a larger one is measured, and shuffled only if it is itself too large; just the
+    crowded cells are then salted, and just the misses are shuffled a second time. The joins also work on streams.
 
     Args:
         regions: Features with the boundary attributes and a `geometry` in a declared system.
@@ -80,11 +79,14 @@ class RegionIndex:
         self._cores = regions.sparkSession.sparkContext.defaultParallelism
         self._rings = grid.explode_rings(regions.selectExpr("sa4_code26 AS shape", "geometry"))
         vertices, degrees = self._measure()
-        self._is_small = vertices <= MAX_BROADCAST_VERTICES
+        self._is_small = fits_broadcast(self._cells(vertices) * _CELL_BYTES + vertices * _VERTEX_BYTES)
         self._margin_m = tolerance_m + 2 * TIE_M
         self._cell_degrees = _power_of_two(degrees)
         self._cell_metres = _power_of_two(2 * max(degrees * METRES_PER_DEGREE, self._margin_m))
 
+    def _cells(self, vertices: int) -> int:
+        return vertices + min(vertices * self._cores // 2, _MAX_EXTRA_CELLS)
+
     def _measure(self) -> tuple[int, float]:
         """The number of vertices, and the cell size in degrees that suits them."""
         step = "abs(v.x - ring[greatest(i - 1, 0)].x) + abs(v.y - ring[greatest(i - 1, 0)].y)"
@@ -100,8 +102,7 @@ class RegionIndex:
         )
         if not length:
             return 0, 1.0
-        cells = vertices + min(vertices * self._cores // 2, _MAX_EXTRA_CELLS)
-        return vertices, max(math.sqrt(area / cells), length / vertices)
+        return vertices, max(math.sqrt(area / self._cells(vertices)), length / vertices)
 
     @cached_property
     def _edges(self) -> DataFrame:
@@ -113,31 +114,36 @@ class RegionIndex:
         return project_edges(self._edges)
 
     @cached_property
-    def _tiles_in_degrees(self) -> DataFrame:
-        return self._kept(grid.settle_interior(self._cut(self._edges, self._cell_degrees)))
+    def _tiles_in_degrees(self) -> DataFrame | Measured:
+        return self._ready(grid.settle_interior(self._cut(self._edges, self._cell_degrees)), grid.CELL)
+
+    @cached_property
+    def _tiles_in_metres(self) -> DataFrame | Measured:
+        return self._ready(self._cut(self.projected_edges, self._cell_metres, self._margin_m), grid.CELL)
 
     @cached_property
-    def _tiles_in_metres(self) -> DataFrame:
-        return self._kept(self._cut(self.projected_edges, self._cell_metres, self._margin_m))
+    def _attributes(self) -> DataFrame | Measured:
+        return self._ready(self._regions.select(*named(**REGION_FIELDS)), ["sa4_code"])
 
     def _cut(self, edges: DataFrame, cell_size: float, margin: float = 0.0) -> DataFrame:
         sized = derive(edges, cell_size=double(cell_size))
         return grid.tile_edges(sized, margin=margin, tasks=self._cores if self._is_small else None)
 
-    def _kept(self, tiles: DataFrame) -> DataFrame:
-        return checkpoint(tiles) if self._keep else tiles
+    def _ready(self, table: DataFrame, keys: Sequence[str]) -> DataFrame | Measured:
+        if self._is_small:
+            return checkpoint(table) if self._keep else table
+        return measure(table.withColumn("lookup_key", F.struct(*keys)).drop(*keys))
 
-    def _look_up(self, points: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    def _look_up(
+        self, points: DataFrame, table: DataFrame | Measured, keys: Sequence[str], row_id: Sequence[str]
+    ) -> DataFrame:
         if self._is_small:
             return points.join(F.broadcast(table), list(keys), "left")
-        row_hash = f"xxhash64({', '.join(row_id)})"
-        salted = derive(points, _salt=f"if({keys[0]} IS NULL, {row_hash}, pmod({row_hash}, {_SHUFFLE_SALTS}))")
-        copies = derive(table, _salt=f"explode(sequence(0L, {_SHUFFLE_SALTS - 1}))")
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+        return look_up(points, f"if({keys[0]} IS NULL, NULL, struct({', '.join(keys)}))", table, row_id)
 
-    def _join_cells(self, points: DataFrame, x: str, y: str, tiles: DataFrame, cell_size: float) -> DataFrame:
+    def _join_cells(self, points: DataFrame, x: str, y: str, tiles: DataFrame | Measured, side: float) -> DataFrame:
         """Add the position (_x, _y), its cell, and what the index holds for that cell."""
-        size = double(cell_size)
+        size = double(side)
         keyed = points.selectExpr(
             "*", f"{x} AS _x", f"{y} AS _y", f"floor(_x / {size}) AS cell_x", f"floor(_y / {size}) AS cell_y"
         )
@@ -163,6 +169,12 @@ class RegionIndex:
         They are null if no region lies within the tolerance. Projection bends long borders, so a point can be
         outside a region in degrees but inside it in metres; its distance is then 0.
         """
+        if self._is_small or self._tiles_in_metres.is_small:
+            return self._with_distances(located)
+        missed = self._with_distances(located.where("size(containing) = 0"))
+        return missed.unionByName(located.where("size(containing) > 0"), allowMissingColumns=True)
+
+    def _with_distances(self, located: DataFrame) -> DataFrame:
         x, y = (f"if(size(containing) = 0, {metres}, NULL)" for metres in albers("point.x", "point.y"))
         around = let("hits", grid.ring_hits("tiles", "_x", "_y"), grid.shapes_containing("hits"))
         nearby = f"""sort_array(concat(
@@ -204,8 +216,7 @@ class RegionIndex:
 
     def describe(self, assigned: DataFrame, row_id: Sequence[str] = ()) -> DataFrame:
         """Add the name, parent area and area of the region in `sa4_code`. Give `row_id` for rows other than points."""
-        fields = self._regions.select(*named(**REGION_FIELDS))
-        return self._look_up(assigned, fields, ["sa4_code"], row_id or self._row_id)
+        return self._look_up(assigned, self._attributes, ["sa4_code"], row_id or self._row_id)
 
 
 def join_within(points: DataFrame, index: RegionIndex) -> DataFrame:

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -35,7 +37,6 @@ def either_join(request, monkeypatch):
     """Run a test as it is, and again with limits so low that operators take the paths meant for large inputs."""
     if request.param == "shuffled":
         monkeypatch.setattr("ampatlas.operators.joins.MAX_BROADCAST_BYTES", -1)
-        monkeypatch.setattr("ampatlas.operators.regions.MAX_BROADCAST_VERTICES", 0)
         monkeypatch.setattr("ampatlas.operators.nearest.MAX_BROADCAST_TARGETS", 0)
         monkeypatch.setattr("ampatlas.operators.nearest.TILE_TARGETS", 25)
         monkeypatch.setattr("ampatlas.operators.nearest.TASK_POINTS", 40)

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from ampatlas.queries import cleaning, coverage, files, population, profiles, report, spatial
+from ampatlas.operators.cleaning import clean_and_count
+from ampatlas.queries import cleaning, coverage, files, population, profiles, report, spatial, views
 
 
 @pytest.fixture
@@ -53,3 +54,29 @@ def test_totals_are_combined_without_a_cross_join(plan_of, query):
 
 def test_regional_leaders_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(coverage.operator_concentration_by_region))
+
+
+def test_findings_read_neither_plugs_nor_ratings(plan_of, monkeypatch):
+    monkeypatch.setattr(views, "checkpoint", lambda frame: frame)
+    assert not re.search("number_of_plugs|charger_rating", plan_of(views.stored_counts))
+
+
+def test_a_large_register_is_scanned_twice_and_shuffled_once(spark, data_root, monkeypatch):
+    monkeypatch.setattr("ampatlas.operators.joins.MAX_BROADCAST_BYTES", 5000)
+    folder, scanned = str(data_root / "sf0.001"), spark.sparkContext.accumulator(0)
+    raw = views.register(spark, folder)
+    counted = raw.mapInArrow(lambda batches: (scanned.add(len(batch)) or batch for batch in batches), raw.schema)
+    cleaned, rows = clean_and_count(counted, views.aliases(spark, folder))
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    assert len(cleaned.collect()) == rows == scanned.value / 2
+
+
+def test_with_a_large_index_only_misses_are_shuffled_twice(spark, data_root, monkeypatch):
+    monkeypatch.setattr("ampatlas.operators.joins.MAX_BROADCAST_BYTES", 50_000)
+    folder = str(data_root / "sf0.001")
+    index = views.region_index(spark, folder)
+    described = index.describe(index.assign(views.positioned(spark, folder)))
+    assert len(described.collect()) == views.register(spark, folder).count()
+    plan = described._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.index("BroadcastHashJoin") < plan.index("Union") < plan.index("SortMergeJoin")
+    assert plan.count("FileScan parquet") == 1
