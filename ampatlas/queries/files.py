@@ -95,7 +95,7 @@ def read_correspondence_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every boundary archive, with the archives that cannot be read marked."""
-    return unpack(views.landed(spark, data_dir, "boundaries")).drop("member_bytes")
+    return unpack(views.landed(spark, data_dir, "boundaries"))
 
 
 def read_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:

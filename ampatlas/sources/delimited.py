@@ -2,18 +2,28 @@
 
 Spark's CSV source matches columns by position and judges lines one by one. Publishers move columns, and a file
 with a wrong encoding or a broken line cannot be trusted in part, so each file is matched and judged as a whole.
+Arrow parses the files whose records all have the header's width. Only the others are read record by record.
 """
 
 import csv
 import io
+from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import batched, islice
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 
-from ampatlas.functions.expressions import derive
+from ampatlas.functions.expressions import derive, literal, quoted
 from ampatlas.functions.numbers import to_number
 from ampatlas.schemas import CORRESPONDENCE_HEADERS, REGISTER_HEADERS
-from ampatlas.sources.files import Undecodable, decode_files
+from ampatlas.sources.files import Content, Undecodable, contents, decode_batches, open_content
+
+BLOCK_BYTES = 2**20
+
+_RAGGED_BATCH_ROWS = 10_000
 
 # The fields that stand for a missing value: the default markers of pandas' CSV reader.
 MISSING_MARKERS = frozenset(
@@ -41,35 +51,82 @@ MISSING_MARKERS = frozenset(
 )
 
 
-def _records(content: bytes) -> Iterator[list[str]]:
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")))
+class _Blocks(io.RawIOBase):
+    """A file in blocks that never end in a carriage return, after which Arrow drops a line feed even inside quotes."""
+
+    def __init__(self, content: Content):
+        self._file = open_content(content)
+
+    def readable(self) -> bool:
+        return True
 
+    def read(self, size: int = -1) -> bytes:
+        block = self._file.read(size)
+        if len(block) > 1 and block.endswith(b"\r"):
+            self._file.seek(-1, io.SEEK_CUR)
+            return block[:-1]
+        return block
 
-def _decode(content: bytes, headers: Sequence[str]) -> Iterator[tuple]:
+
+def _records(content: Content) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
     try:
-        widest = max(map(len, _records(content)), default=0)
+        with io.TextIOWrapper(open_content(content), "utf-8-sig", newline="") as text:
+            yield from filter(None, csv.reader(text))
     except UnicodeDecodeError as error:
         raise Undecodable("not_utf8") from error
+
+
+def _regular_batches(content: Content, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The header and the records, as long as all have the same width."""
+    options = (
+        arrow_csv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, column_names=names),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), null_values=[]),
+    )
+    if isinstance(content, bytes) and len(content) < BLOCK_BYTES:
+        yield from arrow_csv.read_csv(pa.BufferReader(content), *options).to_batches()
+    else:
+        yield from arrow_csv.open_csv(_Blocks(content), *options)
+
+
+def _batches(content: Content, width: int) -> Iterator[pa.RecordBatch]:
+    """The header and the records. From where Arrow gives up, they are read one by one and padded."""
+    names, done, too_long = list(map(str, range(width))), 0, False
+    try:
+        for batch in _regular_batches(content, names):
+            yield batch
+            done += len(batch)
+    except pa.ArrowInvalid:
+        for records in batched(islice(_records(content), done, None), _RAGGED_BATCH_ROWS):
+            too_long |= max(map(len, records)) > width
+            padded = ((record + [""] * width)[:width] for record in records)
+            yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*padded, strict=True)], names)
+    if too_long:
+        raise Undecodable("record_longer_than_header")
+
+
+def _decode(content: Content, headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
     records = _records(content)
     header = next(records, [])
     if missing := [name for name in headers if name not in header]:
+        # A wrong encoding anywhere in the file is the better explanation.
+        deque(records, maxlen=0)
         raise Undecodable(f"missing_headers: {', '.join(missing)}")
-    if widest > len(header):
-        raise Undecodable("record_longer_than_header")
-    places = [header.index(name) for name in headers]
-
-    def values(record: list[str]) -> list[str | None]:
-        padded = record + [""] * (len(header) - len(record))
-        return [None if padded[place] in MISSING_MARKERS else padded[place] for place in places]
-
-    return ((line_no, *values(record)) for line_no, record in enumerate(records, 1))
+    places, line_no = [header.index(name) for name in headers], 0
+    for batch in _batches(content, len(header)):
+        numbered = batch.select(places).add_column(0, "line_no", pa.array(np.arange(line_no, line_no + len(batch))))
+        yield numbered.slice(0 if line_no else 1)
+        line_no += len(batch)
 
 
 def decode_csv(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     """One row per data record, with its `line_no` and a lower-case column for each header."""
-    fields = ", ".join(["line_no bigint", *(f"{header.lower()} string" for header in headers)])
-    return decode_files(files.select("file_id", "file_bytes"), lambda content: _decode(content, headers), fields)
+    names = [header.lower() for header in headers]
+    fields = ", ".join(["line_no bigint", *(f"{quoted(name)} string" for name in names)])
+    decoded = decode_batches(contents(files), lambda content: _decode(content, headers), fields)
+    markers = ", ".join(map(literal, sorted(MISSING_MARKERS)))
+    return derive(decoded, **{name: f"if({quoted(name)} IN ({markers}), NULL, {quoted(name)})" for name in names})
 
 
 def decode_registers(files: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Read XLSX workbooks (ECMA-376) into one row per cell. A formula gives its cached result."""
+"""Read XLSX workbooks (ECMA-376) into one row per cell. A formula gives its cached result.
+
+Sheets are parsed a row at a time. Only a workbook's shared strings are held whole, since any cell may refer to any.
+"""
 
-import io
 import posixpath
 import re
 import zipfile
@@ -10,8 +12,8 @@ from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 
-from ampatlas.sources.archives import ZIP_ERRORS
-from ampatlas.sources.files import Undecodable, decode_files
+from ampatlas.sources.archives import ZIP_ERRORS, open_archive
+from ampatlas.sources.files import Content, Undecodable, contents, decode_files
 
 _CELL_NAME = re.compile(r"([A-Z]+)(\d+)")
 # Characters that XML cannot hold are written as _xHHHH_.
@@ -35,6 +37,15 @@ def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str
     }
 
 
+def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name in a part. Each is emptied when the next is asked for."""
+    with book.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == name:
+                yield element
+                element.clear()
+
+
 def _unescape(text: str) -> str:
     unescaped, count = _ESCAPE.subn(lambda code: chr(int(code[1], 16)), text)
     return unescaped.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if count else text
@@ -62,11 +73,11 @@ def _cell_value(cell: ElementTree.Element, space: str, shared: Sequence[str]) ->
     return _unescape(stored)
 
 
-def _sheet_cells(sheet: ElementTree.Element, shared: Sequence[str]) -> Iterator[tuple]:
+def _sheet_cells(rows: Iterator[ElementTree.Element], shared: Sequence[str]) -> Iterator[tuple]:
     """Row, column, text and number of each cell. A row or cell that gives no place follows the one before."""
-    space, row_no = _namespace(sheet), 0
-    for row in sheet.iter(f"{space}row"):
-        row_no, col_no = int(row.get("r", row_no + 1)), 0
+    row_no = 0
+    for row in rows:
+        space, row_no, col_no = _namespace(row), int(row.get("r", row_no + 1)), 0
         for cell in row.findall(f"{space}c"):
             col_no += 1
             if name := _CELL_NAME.fullmatch(cell.get("r", "")):
@@ -83,18 +94,18 @@ def _workbook_cells(book: zipfile.ZipFile) -> Iterator[tuple]:
     main = dict(_related_parts(book, "").values())["officeDocument"]
     parts = _related_parts(book, main)
     strings = dict(parts.values()).get("sharedStrings", "xl/sharedStrings.xml")
-    items = ElementTree.fromstring(book.read(strings)) if strings in book.namelist() else ()
+    items = _elements(book, strings, "si") if strings in book.namelist() else ()
     shared = [_rich_text(item) for item in items]
     for sheet in ElementTree.fromstring(book.read(main)).iterfind("{*}sheets/{*}sheet"):
         (link,) = (value for key, value in sheet.attrib.items() if key.endswith("}id"))
-        for cell in _sheet_cells(ElementTree.fromstring(book.read(parts[link][1])), shared):
+        for cell in _sheet_cells(_elements(book, parts[link][1], "row"), shared):
             yield sheet.attrib["name"], *cell
 
 
-def _decode(content: bytes) -> list[tuple]:
+def _decode(content: Content) -> Iterator[tuple]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as book:
-            return list(_workbook_cells(book))
+        with open_archive(content) as book:
+            yield from _workbook_cells(book)
     except (*ZIP_ERRORS, LookupError, ElementTree.ParseError) as error:
         raise Undecodable("unreadable") from error
 
@@ -102,4 +113,4 @@ def _decode(content: bytes) -> list[tuple]:
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Every cell that holds a value: a number in `number_value`, anything else in `text_value`."""
     fields = "sheet string, row_no int, col_no int, text_value string, number_value double"
-    return decode_files(files.select("file_id", "file_bytes"), _decode, fields)
+    return decode_files(contents(files), _decode, fields)

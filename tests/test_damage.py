@@ -3,14 +3,19 @@
 import io
 import math
 import random
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from ampatlas.operators.boundaries import inspect_geometries
 from ampatlas.operators.repair import repair_features
 from ampatlas.schemas import REGISTER_HEADERS
+from ampatlas.sources import delimited
+from ampatlas.sources.archives import scan_members
 from ampatlas.sources.delimited import decode_registers
+from ampatlas.sources.files import Undecodable, read_folder
 from ampatlas.sources.shapefiles import decode_zipped_shapefiles
 from ampatlas.sources.workbooks import decode_workbooks
 from tests import brute_force
@@ -80,3 +85,44 @@ def test_tangled_shapes_are_made_valid_or_left_alone(spark):
         assert row.status_after == brute_force.validity(row.geometry_wkb)
         assert (row.geometry_wkb == original) == (row.outcome != "repaired")
     assert sum(row.outcome == "repaired" for row in rows) > len(rows) / 2
+
+
+@pytest.mark.parametrize("block_bytes", [delimited.BLOCK_BYTES, 211])
+def test_both_csv_parsers_agree_on_damaged_files(monkeypatch, block_bytes):
+    def outcome(content):
+        try:
+            return [row for batch in delimited._decode(content, REGISTER_HEADERS) for row in batch.to_pylist()]
+        except Undecodable as problem:
+            return str(problem)
+
+    def give_up(*_):
+        raise pa.ArrowInvalid
+
+    chance = random.Random(15)
+    listings = [garble(chance, LISTING.replace(b"Hall,", b"\r\n" * chance.randrange(9))) for _ in range(1500)]
+    monkeypatch.setattr(delimited, "BLOCK_BYTES", block_bytes)
+    found = list(map(outcome, listings))
+    monkeypatch.setattr(delimited, "_regular_batches", give_up)
+    for listing, rows in zip(listings, found, strict=True):
+        assert rows == outcome(listing), listing
+
+
+def test_a_highly_compressed_archive_is_checked_in_little_memory():
+    packed = archive({"zeros.bin": bytes(64 * 2**20)})
+    tracemalloc.start()
+    try:
+        assert scan_members(packed)["zeros.bin"][0] == 64 * 2**20
+        assert tracemalloc.get_traced_memory()[1] < 8 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_folder_file_is_streamed_by_path_and_still_judged_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ampatlas.sources.files.MAX_HELD_BYTES", 1000)
+    monkeypatch.setattr(delimited, "BLOCK_BYTES", 1000)
+    long = LISTING + LISTING.partition(b"\n")[2] * 99
+    (tmp_path / "sound.csv").write_bytes(long + b"7\n")
+    (tmp_path / "bad at the end.csv").write_bytes(long + b"\xff")
+    decoded = decode_registers(read_folder(spark, tmp_path))
+    assert "content" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert dict(decoded.groupBy("problem").count().collect()) == {None: 901, "not_utf8": 1}
