@@ -1,12 +1,16 @@
-"""Put loose rings together into polygons."""
+"""Put loose edges together into rings, and loose rings into polygons."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from ampatlas.geometry.predicates import ring_encloses, signed_area
 from ampatlas.geometry.wkb import Ring, Shape
 
+Point = tuple[float, float]
+
 
 def assemble(shells: Sequence[Ring], holes: Sequence[Ring]) -> Shape:
     """Give each hole to the smallest shell around it. A hole in no shell becomes a polygon of its own."""
@@ -24,3 +28,33 @@ def assemble(shells: Sequence[Ring], holes: Sequence[Ring]) -> Shape:
         else:
             polygons[host].append(hole)
     return polygons
+
+
+def _trace_rings(edges: np.ndarray) -> Iterator[Ring]:
+    """Follow directed edges, keeping to the left at junctions, and cut off a ring whenever a point recurs."""
+    leaving: dict[Point, list[Point]] = defaultdict(list)
+    for start, end in edges.tolist():
+        leaving[tuple(start)].append(tuple(end))
+
+    def bearing(origin: Point, target: Point) -> float:
+        return math.atan2(target[1] - origin[1], target[0] - origin[0])
+
+    for origin in list(leaving):
+        path, places, here, back = [origin], {origin: 0}, origin, 0.0
+        while leaving[here]:
+            turns = [(back - bearing(here, target)) % math.tau for target in leaving[here]]
+            following = leaving[here].pop(turns.index(min(turns)))
+            here, back = following, bearing(following, here)
+            if here in places:
+                yield np.array([*path[places[here] :], here])
+                while path[-1] != here:
+                    del places[path.pop()]
+            else:
+                places[here] = len(path)
+                path.append(here)
+
+
+def enclosed_by(edges: np.ndarray) -> Shape:
+    """The polygons that lie to the left of directed edges, of shape (n, 2, 2), which meet only at their ends."""
+    rings = list(_trace_rings(edges))
+    return assemble([r for r in rings if signed_area(r) > 0], [r for r in rings if signed_area(r) < 0])

@@ -3,64 +3,46 @@
 No shape is invented: a feature that is missing, unreadable or without area stays unrepaired, and says so.
 """
 
-import math
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ampatlas.functions.expressions import derive, derive_once
+from ampatlas.functions.expressions import derive, derive_once, double, named
+from ampatlas.functions.numbers import array_sum
 from ampatlas.functions.projection import METRES_PER_DEGREE
-from ampatlas.geometry import wkb
-from ampatlas.geometry.predicates import signed_area
-from ampatlas.geometry.repair import dissolve, tidy_ring, untangle_ring
-from ampatlas.geometry.validity import diagnose
-from ampatlas.operators.boundaries import REGION_CHECKS, inspect_geometries, release_violations
+from ampatlas.operators.boundaries import REGION_CHECKS, from_wkb, inspect_geometries, release_violations, to_wkb
+from ampatlas.operators.joins import look_up
+from ampatlas.operators.redrawing import dissolve, tidy, untangle
+from ampatlas.session import checkpoint
 
 REPAIRABLE = ("bad_ring", "self_intersection", "rings_cross", "hole_outside", "nested_shell")
 
+_DAMAGED = f"if(status IN {REPAIRABLE}, unhex(sha2(geometry_wkb, 256)), NULL)"
 
-def _map_rings(shape: wkb.Shape, change: Callable[[wkb.Ring], wkb.Ring]) -> wkb.Shape:
-    """Change every ring. Rings that collapse are dropped, and a polygon goes with its shell."""
-    changed = [[change(ring) for ring in rings] for rings in shape if rings]
-    return [[ring for ring in rings if len(ring) > 3] for rings in changed if len(rings[0]) > 3]
-
-
-def _rough_sqkm(shape: wkb.Shape) -> float:
-    square_degrees = sum(abs(signed_area(shell)) - sum(abs(signed_area(h)) for h in holes) for shell, *holes in shape)
-    return square_degrees * math.cos(math.radians(shape[0][0][0, 1])) * (METRES_PER_DEGREE / 1000) ** 2
 
+def _rough_sqkm() -> str:
+    term = "(v.x - ring[0].x) * (ring[least(i + 1, size(ring) - 1)].y - ring[greatest(i - 1, 0)].y)"
+    ring = f"abs({array_sum(f'transform(ring, (v, i) -> {term})')}) / 2"
+    polygon = array_sum(f"transform(rings, (ring, place) -> if(place = 0, 1, -1) * {ring})")
+    square_degrees = array_sum(f"transform(geometry, rings -> {polygon})")
+    return f"{square_degrees} * cos(radians(geometry[0][0][0].y)) * {double((METRES_PER_DEGREE / 1000) ** 2)}"
 
-def _is_valid(shape: wkb.Shape) -> bool:
-    return diagnose([shape]) == ["valid"]
 
+def _judged(shapes: DataFrame) -> DataFrame:
+    inspected = inspect_geometries(derive_once(shapes, geometry_wkb=to_wkb("geometry")))
+    return checkpoint(inspected.select("shape", "geometry", "geometry_wkb", "status"))
 
-def _readings(shape: wkb.Shape) -> Iterator[tuple[str, wkb.Shape]]:
-    """The shapes that may have been meant, the likeliest first, each with the name of its method."""
-    tidied = _map_rings(shape, tidy_ring)
-    (fault,) = diagnose([tidied])
-    if fault == "self_intersection":
-        untangled = _map_rings(tidied, untangle_ring)
-        yield "vertices_reordered", untangled if _is_valid(untangled) else dissolve(untangled)
-    yield ("rings_tidied", tidied) if fault == "valid" else ("overlaps_dissolved", dissolve(tidied))
 
-
-def _repair(geometry: bytes | None, stated_sqkm: float | None) -> tuple[str | None, bytes | None]:
-    _, shape = wkb.decode(geometry)
-    valid = [(method, reading) for method, reading in _readings(shape) if _is_valid(reading)] if shape else []
-    if not valid:
-        return None, None
-    # A tangled ring may be one outline out of order, or really be several lobes. The stated area tells which.
-    if stated_sqkm and stated_sqkm > 0:
-        valid.sort(key=lambda candidate: abs(_rough_sqkm(candidate[1]) - stated_sqkm))
-    method, repaired = valid[0]
-    return method, wkb.encode(repaired)
-
-
-def _repair_batch(geometries: pa.Array, areas: pa.Array) -> pa.Array:
-    repairs = list(map(_repair, geometries.to_pylist(), areas.to_pylist()))
-    return pa.array(repairs, pa.struct({"method": pa.string(), "wkb": pa.binary()}))
+def _readings(inspected: DataFrame) -> DataFrame:
+    """For each distinct damaged geometry, the valid `readings` of what may have been meant. There are two at most."""
+    damaged = inspected.where(f"status IN {REPAIRABLE}").select(*named(shape=_DAMAGED), "geometry_wkb").distinct()
+    tidied = _judged(tidy(derive_once(damaged, geometry=from_wkb("geometry_wkb"))))
+    untangled = _judged(untangle(tidied.where("status = 'self_intersection'")))
+    drawn = derive(tidied, method="if(status = 'valid', 'rings_tidied', 'overlaps_dissolved')").union(
+        derive(untangled, method="'vertices_reordered'")
+    )
+    drawn = derive(drawn, shape="struct(shape AS digest, method)").drop("method")
+    valid = drawn.union(_judged(dissolve(drawn.where("status != 'valid'")))).where("status = 'valid'")
+    reading = f"struct(shape.method, {_rough_sqkm()} AS sqkm, geometry_wkb AS wkb)"
+    return valid.groupBy(*named(lookup_key="shape.digest")).agg(*named(readings=f"collect_list({reading})"))
 
 
 def repair_features(features: DataFrame) -> DataFrame:
@@ -72,16 +54,19 @@ def repair_features(features: DataFrame) -> DataFrame:
     * `vertices_reordered`: a tangled ring was redrawn through the same vertices.
     * `overlaps_dissolved`: lobes were separated, overlapping shells merged, and holes clipped to their shell.
     """
-    faulty = F.expr(f"if(status IN {REPAIRABLE}, geometry_wkb, NULL)")
-    repair = F.arrow_udf(_repair_batch, "method string, wkb binary")(faulty, "areasqkm26")
+    inspected = checkpoint(inspect_geometries(features))
+    # A tangled ring may be one outline out of order, or really be several lobes. The stated area tells which.
+    misfit = "if(areasqkm26 > 0, abs(one.sqkm - areasqkm26), 0)"
+    ranked = f"struct({misfit}, one.method != 'vertices_reordered', one.method AS method, one.wkb AS wkb)"
+    read = look_up(inspected, _DAMAGED, _readings(inspected), ["feature_id"])
     return derive(
-        derive_once(inspect_geometries(features), repair=repair),
+        derive(read, repair=f"array_min(transform(readings, one -> {ranked}))"),
         geometry_wkb="ifnull(repair.wkb, geometry_wkb)",
         status_before="status",
         status_after="if(repair.wkb IS NULL, status, 'valid')",
         outcome="if(status = 'valid', 'unchanged', if(repair.wkb IS NULL, 'unrepairable', 'repaired'))",
         repair_method="repair.method",
-    ).drop("repair", "status", "geometry_type", "vertex_count")
+    ).drop("readings", "repair", "status", "geometry_type", "vertex_count")
 
 
 def repair_outlook(features: DataFrame, state: str) -> DataFrame:

@@ -10,12 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ampatlas.geometry.repair import dissolve, tidy_ring
 from ampatlas.geometry.validity import diagnose
 from ampatlas.geometry.wkb import decode, encode, from_arrow, to_arrow
 from ampatlas.operators import boundaries
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.operators.overlaps import find_overlaps
+from ampatlas.operators.redrawing import dissolve, tidy
 from ampatlas.operators.repair import repair_features, repair_outlook
 from ampatlas.queries import boundaries as queries
 from ampatlas.queries.spatial import join_intersects
@@ -196,14 +196,32 @@ def test_sample_regions_that_share_a_vertex_or_a_location_are_paired(spark, data
     assert pairs(at_location) <= {pair for pair, overlaps in found.items() if overlaps}
 
 
-@settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(st.tuples(lattice_points, lattice_points), min_size=1, max_size=3), min_size=1, max_size=3))
-def test_dissolving_keeps_exactly_the_covered_area(corners):
-    shape = [[box(x, y, x + width + 1, y + height + 1) for (x, y), (width, height) in rings] for rings in corners]
-    redrawn = encode(dissolve([[tidy_ring(ring) for ring in rings] for rings in decode(wkb(shape))[1]]))
-    assert brute_force.validity(redrawn) in ("valid", "empty")
-    for point in product([i + 0.5 for i in range(11)], repeat=2):
-        assert brute_force.place(brute_force.parse_wkb(redrawn), point) == brute_force.place(shape, point)
+def test_dissolving_keeps_exactly_the_covered_area(spark):
+    chance = random.Random(14)
+
+    def ring():
+        x, y, width, height = (chance.randrange(5) for _ in range(4))
+        return box(x, y, x + width + 1, y + height + 1)
+
+    shapes = [[[ring() for _ in range(chance.randint(1, 3))] for _ in range(chance.randint(1, 3))] for _ in range(150)]
+    stored = drafts(spark, [{"geometry_wkb": wkb(shape), "release_id": place} for place, shape in enumerate(shapes)])
+    decoded = stored.select(stored.release_id.alias("shape"), boundaries.from_wkb("geometry_wkb").alias("geometry"))
+    found = dict(dissolve(tidy(decoded)).select("shape", boundaries.to_wkb("geometry")).collect())
+    for place, shape in enumerate(shapes):
+        redrawn = found.get(place, wkb([]))
+        assert brute_force.validity(redrawn) in ("valid", "empty")
+        for point in product([i + 0.5 for i in range(11)], repeat=2):
+            assert brute_force.place(brute_force.parse_wkb(redrawn), point) == brute_force.place(shape, point)
+
+
+def test_a_long_ring_with_hundreds_of_tangles_gets_its_outline_back(spark):
+    circle = [(150 + math.cos(step * math.tau / 2000), -30 + math.sin(step * math.tau / 2000)) for step in range(2000)]
+    tangled = list(circle)
+    for place in range(1, 2000, 5):
+        tangled[place], tangled[place + 1] = tangled[place + 1], tangled[place]
+    feature = {"geometry_wkb": wkb([[tangled + tangled[:1]]]), "areasqkm26": None}
+    repaired = repair_features(drafts(spark, [feature])).first()
+    assert (repaired.repair_method, repaired.geometry_wkb) == ("vertices_reordered", wkb([[circle + circle[:1]]]))
 
 
 def test_repairs_recover_the_intended_area(spark):
