@@ -37,20 +37,22 @@ def _rows_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return marked.where(f"{EDITION} = latest").selectExpr(*rows.columns)
 
 
-def replacements(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replacements(stored: DataFrame, incoming: DataFrame, editions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the datasets that a merge has to rewrite, as two tables.
 
     First the incoming rows of editions that are newer than any stored one. Then, for datasets that are stored in
-    several editions and get no newer one, the stored rows of their latest.
+    several editions and get no newer one, the stored rows of their latest. `editions` has a row or more for each
+    stored edition, and `stored` itself is read only if there are such datasets.
     """
-    known = checkpoint(_latest_editions(stored))
+    known = checkpoint(_latest_editions(editions))
     newer = (
         _latest_editions(incoming)
         .join(known.selectExpr("lookup_key", "latest AS known"), "lookup_key", "left")
         .where("ifnull(latest > known, true)")
     )
-    mixed = known.where("editions > 1").join(newer, "lookup_key", "left_anti")
-    return _rows_of(incoming, newer), _rows_of(stored, mixed)
+    mixed = known.where("editions > 1")
+    kept = stored.limit(0) if mixed.isEmpty() else _rows_of(stored, mixed.join(newer, "lookup_key", "left_anti"))
+    return _rows_of(incoming, newer), kept
 
 
 def changed_datasets(register: DataFrame, refreshes: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ _LOCATED_COLUMNS = (
     "sa4_match_method",
     "reject_reason",
 )
+_EDITION_COLUMNS = ("origin", "dataset_id", "published_at", "retrieved_at")
+_TALLIED_BY = (*_EDITION_COLUMNS, *REGION_FIELDS, "operator_standardised", "reject_reason")
+# Readers of a version's records pass over a folder whose name starts with an underscore.
+_TALLY = "_totals/tally"
 
 
 class StoredRegister(KeyedTable):
@@ -44,6 +48,10 @@ class StoredRegister(KeyedTable):
         """What is stored for the raw rows of new editions."""
         return rows
 
+    def editions(self) -> DataFrame:
+        """The smallest table that has a row for every stored edition."""
+        return self.read()
+
     def load_register(self, register: DataFrame) -> None:
         """Store the register as the starting table, unless an earlier run has done so."""
         if not self.exists():
@@ -51,12 +59,16 @@ class StoredRegister(KeyedTable):
 
     def merge_refreshes(self, refreshes: DataFrame) -> None:
         """Take in later downloads, leaving one edition of each dataset. A line delivered twice counts once."""
-        arrived, kept = replacements(self.read(), checkpoint(with_origin(refreshes.distinct(), REFRESH)))
+        incoming = checkpoint(with_origin(refreshes.distinct(), REFRESH))
+        arrived, kept = replacements(self.read(), incoming, self.editions())
         self.upsert(self._prepare(arrived).unionByName(kept))
 
 
 class LocatedRegister(StoredRegister):
-    """The current editions, cleaned and located. Rejected records stay, so that their edition is remembered."""
+    """The current editions, cleaned and located. Rejected records stay, so that their edition is remembered.
+
+    Each version also holds the tally of its records by edition, which is so published in the same step as they are.
+    """
 
     def __init__(self, path: AnyPath, aliases: DataFrame, index: RegionIndex):
         super().__init__(aliases.sparkSession, path)
@@ -67,15 +79,24 @@ class LocatedRegister(StoredRegister):
         located = self._index.describe(self._index.assign(parse_coordinates(rows)))
         return standardise_operators(parse_equipment(located), self._aliases).selectExpr(*_LOCATED_COLUMNS)
 
+    def _write(self, frame: DataFrame, folder: str) -> None:
+        super()._write(frame, folder)
+        stored = self.spark.read.schema(frame.schema).parquet(folder)
+        tally_locations(stored, _TALLIED_BY).write.parquet(f"{folder}/{_TALLY}")
+
+    def editions(self) -> DataFrame:
+        """The tally of the stored records by edition, region, operator and reason for rejection."""
+        return self._overlay(lambda version: self.spark.read.parquet(f"{version.folder}/{_TALLY}"))
+
 
 def update_region_summary(located: LocatedRegister, summary: Table) -> DataFrame:
     """Replace the stored region summary from the located records; return it with each region's `location_change`.
 
-    Distinct operators and greatest power cannot be subtracted, so the summary is rolled up again from the few
-    stored columns that it needs. No text is parsed and no geometry tested.
+    Distinct operators and greatest power cannot be subtracted, so the summary is rolled up again from the stored
+    tallies. The records themselves are only counted, to reconcile it.
     """
     placed = located.read().where("reject_reason IS NULL")
-    version = summary.stage(summarise_regions(tally_locations(placed)))
+    version = summary.stage(summarise_regions(located.editions().where("reject_reason IS NULL")))
     current = summary.load(version)
     (total,) = current.selectExpr("ifnull(sum(charging_location_count), 0)").first()
     require_equal("summary_total", total, placed.count())

@@ -7,7 +7,7 @@ a table in one step, while a failed check or a stop leaves the earlier table as
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Self
@@ -82,10 +82,10 @@ class Output:
         """A new version to write into. Readers ignore it until it is published."""
         return Version(self._folder(max(self._numbers(), default=0) + 1))
 
-    def superseded(self) -> list[str]:
-        """The folders of older and abandoned versions, which no new reader will use."""
+    def superseded(self, keep: int = 0) -> list[str]:
+        """The folders of older and abandoned versions, which no new reader will use, but for the newest `keep`."""
         oldest = min((version.folder for version in self._live()), default="")
-        return [folder for folder in map(self._folder, self._numbers()) if folder < oldest]
+        return [folder for folder in map(self._folder, self._numbers()) if folder < oldest][keep:]
 
 
 def _fingerprint(share: Share) -> str:
@@ -173,9 +173,13 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The published rows, with all patches applied."""
-        newest_first = [self.load(version) for version in self._live()]
+        return self._overlay(self.load)
+
+    def _overlay(self, load: Callable[[Version], DataFrame]) -> DataFrame:
+        """For each key, what `load` gives from the newest version that has it."""
+        newest_first = [load(version) for version in self._live()]
         if len(newest_first) <= 1:
-            return super().read()
+            return load(self.current())
         *patches, base = (derive(rows, _age=str(age)) for age, rows in enumerate(newest_first))
         patched, key = reduce(DataFrame.unionByName, patches), f"struct({', '.join(map(quoted, self._key))})"
         newest = patched.groupBy(*named(lookup_key=key)).agg(*named(_newest="min(_age)"))
