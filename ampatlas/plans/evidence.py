@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ampatlas.operators.findings import headline_figures, top_operators
-from ampatlas.operators.summaries import COVERAGE_COLUMNS, tally_locations
+from ampatlas.operators.summaries import COVERAGE_COLUMNS, PLUG_MEASURES, POWER_MEASURES, tally_locations
 from ampatlas.plans.silver import POPULATION_SIDECAR
 from ampatlas.plans.warehouse import Warehouse
 from ampatlas.session import checkpoint, side_by_side
@@ -34,11 +34,15 @@ def _hash_inputs(warehouse: Warehouse) -> DataFrame:
 
 def publish_evidence(warehouse: Warehouse, sidecars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Publish the evidence for the current Silver and Gold tables, and return the row of headline figures."""
-    tally = checkpoint(tally_locations(warehouse.enriched.read()))
+    warehouse.require_consistent(warehouse.enriched, warehouse.population, warehouse.region_summary)
+    tally = checkpoint(tally_locations(warehouse.enriched.read()).drop(*PLUG_MEASURES, *POWER_MEASURES))
     # There is one row per region of one state, so the CSV can be a single, ordered file.
     density = warehouse.region_summary.read().selectExpr(*COVERAGE_COLUMNS).coalesce(1).sortWithinPartitions("sa4_code")
     readable = parse_sidecars(sidecars.distinct()).where("readable")
-    downloads = readable.selectExpr("file_path", "written_at", "parse_json(body) AS provenance")
+    # A sound body that Spark cannot hold as a value, because it is very large or repeats a member, is kept as text.
+    downloads = readable.selectExpr(
+        "file_path", "written_at", "try_parse_json(body) AS provenance", "if(provenance IS NULL, body, NULL) AS body"
+    )
     version = warehouse.evidence.begin()
     figures, leaders, *_ = side_by_side(
         warehouse.spark,
@@ -58,6 +62,7 @@ def publish_evidence(warehouse: Warehouse, sidecars: DataFrame, study: Study = D
     }
     storage.write_json(f"{version.folder}/{FINDINGS}", document)
     version.facts = {"density_schema": density.schema.jsonValue()}
+    version.facts |= warehouse.lineage(warehouse.enriched, warehouse.population, warehouse.region_summary)
     version.publish()
     return figures
 

@@ -6,15 +6,17 @@
     correspondence/    CSV files that link old regions to new ones
     operator_aliases/  optional CSV files with the headers operator_alias and standard_name
 
-Provenance sidecars may lie anywhere in the folder.
+Provenance sidecars may lie anywhere in the folder. A workbook or correspondence that has one must still match it.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ampatlas.functions.expressions import derive
 from ampatlas.operators.checks import CheckFailed, log_findings, require_equal
 from ampatlas.operators.crs import GDA2020, epsg_of
+from ampatlas.operators.downloads import verify_downloads, with_checksums
 from ampatlas.operators.joins import look_up
 from ampatlas.operators.ranking import number_rows
 from ampatlas.plans.landing import LINE_ID, boundaries_from_shapefile
@@ -25,7 +27,7 @@ from ampatlas.sources.delimited import decode_correspondences, decode_csv, decod
 from ampatlas.sources.files import accepted, read_folder, rejected_files
 from ampatlas.sources.published import Output
 from ampatlas.sources.shapefiles import decode_shapefile_folder, decode_zipped_shapefiles
-from ampatlas.sources.sidecars import read_sidecar_folder
+from ampatlas.sources.sidecars import parse_sidecars, read_sidecar_folder
 from ampatlas.sources.storage import AnyPath
 from ampatlas.sources.tables import input_path
 from ampatlas.sources.workbooks import decode_workbooks
@@ -87,11 +89,30 @@ _FOR_ANALYSIS: dict[str, _Source] = {
     "sa4_correspondence": ("correspondence", _correspondence),
     "provenance_sidecars": ("", read_sidecar_folder),
 }
+# The inputs of population, with the names of their files.
+_VERIFIED = {"population_cells": "*.xlsx", "sa4_correspondence": "*.csv"}
+
+
+def _verified_source(spark: SparkSession, folder: str, pattern: str) -> str:
+    """Where the few files in `folder` came from. Fails if one has a sidecar that does not vouch for its bytes."""
+    files = with_checksums(read_folder(spark, folder, pattern)).select("file_path", "file_id", "source_url", "sha256")
+    files = derive(files, file_path=f"substr(file_path, {len(folder) + 2})")
+    recorded = checkpoint(parse_sidecars(read_sidecar_folder(spark, folder)))
+    urls = recorded.selectExpr("file_path", "source_url AS recorded_url")
+    found = verify_downloads(files, recorded).where("file_id IS NOT NULL").join(urls, "file_path", "left").collect()
+    for file in found:
+        if file.status in ("unreadable_sidecar", "checksum_mismatch"):
+            raise CheckFailed(file.status, f"{folder}/{file.file_path}")
+    return " ".join(sorted(file.recorded_url or file.source_url for file in found))
 
 
 def import_downloads(downloads: AnyPath, tables: Output, from_silver: bool = False) -> str:
     """Publish the input tables, or only those needed `from_silver`, and return the folder that holds them."""
     downloads, version = storage.qualify(tables.spark, downloads), tables.begin()
+    version.facts["sources"] = {
+        name: _verified_source(tables.spark, f"{downloads}/{_FOR_ANALYSIS[name][0]}", pattern)
+        for name, pattern in _VERIFIED.items()
+    }
     for name, (subfolder, read) in (_FOR_ANALYSIS if from_silver else _FOR_SILVER | _FOR_ANALYSIS).items():
         table = read(tables.spark, f"{downloads}/{subfolder}")
         table.selectExpr(*INPUT_COLUMNS[name]).write.parquet(input_path(version.folder, name))

@@ -32,6 +32,7 @@ class Warehouse:
         self.operator_summary = Table(spark, f"{folder}/gold/operator_ev_summary")
         self.type_summary = Table(spark, f"{folder}/gold/charger_type_summary")
         self.evidence = Output(spark, f"{folder}/evidence")
+        self.snapshots = Output(spark, f"{folder}/snapshots")
 
     @property
     def silver(self) -> list[Table]:
@@ -43,14 +44,35 @@ class Warehouse:
         """The four summaries."""
         return [self.region_summary, self.parent_summary, self.operator_summary, self.type_summary]
 
-    def name_of(self, table: Table) -> str:
+    @property
+    def tables(self) -> list[Table]:
+        """All tables of a snapshot."""
+        return [*self.silver, self.population, *self.gold]
+
+    def name_of(self, table: Output) -> str:
         """A table's name in the catalog, such as 'gold.sa4_ev_summary'."""
         return table.path.removeprefix(f"{self.folder}/").replace("/", ".")
 
     def require_silver(self) -> None:
-        """Fail, naming it, if one of the `silver` tables has not been published."""
-        for table in self.silver:
-            table.current()
+        """Fail, naming it, if one of the `silver` tables has not been published or belongs to another snapshot."""
+        self.require_consistent(*self.silver)
+
+    def lineage(self, *inputs: Table) -> dict:
+        """The facts by which a new version records the content of the published tables that it is made from."""
+        return {"inputs": {self.name_of(table): table.current().facts["checksum"] for table in inputs}}
+
+    def require_consistent(self, *outputs: Output) -> None:
+        """Fail if an output was made from a table whose content has been replaced since, as a stop can leave it."""
+        tables = {self.name_of(table): table for table in self.tables}
+        for output in outputs:
+            for name, checksum in output.current().facts.get("inputs", {}).items():
+                if tables[name].current().facts["checksum"] != checksum:
+                    raise CheckFailed("mixed_snapshot", f"{self.name_of(output)} was made from an earlier {name}")
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that a retention policy may remove, if `keep` earlier versions of each output are to stay."""
+        outputs = [self.imported, *self.tables, self.locations_csv, self.evidence, self.snapshots]
+        return [folder for output in outputs for folder in output.superseded(keep)]
 
     def register(self, table: Table) -> None:
         """Point the table's name in the session's catalog at its published version, creating its schema if absent."""

@@ -31,6 +31,15 @@ def qualify(spark: SparkSession, path: AnyPath) -> str:
     return location.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(location).toString()
 
 
+def rename(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a name that is not in use."""
+    context = spark.sparkContext
+    old, new = (context._jvm.org.apache.hadoop.fs.Path(path) for path in (folder, target))
+    system = old.getFileSystem(context._jsc.hadoopConfiguration())
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Cannot rename {folder} to {target}")
+
+
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified URI, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups("")

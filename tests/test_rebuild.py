@@ -6,6 +6,7 @@ import json
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ampatlas.cli import main
@@ -15,7 +16,9 @@ from ampatlas.plans.evidence import read_density
 from ampatlas.plans.gold import publish_gold
 from ampatlas.plans.landing import LINE_ID
 from ampatlas.plans.report import publish_report_model, report_model
+from ampatlas.plans.snapshot import export_path
 from ampatlas.plans.warehouse import Warehouse
+from ampatlas.queries import jobs
 from ampatlas.schemas import CORRESPONDENCE_HEADERS, REGISTER_HEADERS, SILVER_COLUMNS
 from ampatlas.settings import Study
 from ampatlas.sources.delimited import decode_correspondences, decode_registers
@@ -128,6 +131,41 @@ def test_a_rebuild_from_silver_replaces_stale_gold_and_leaves_silver_alone(spark
     assert [contents(local(table.current()).parent) for table in warehouse.silver] == saved
 
 
+def test_other_tools_read_each_table_once_at_a_fixed_path(spark, built, warehouse, tmp_path):
+    inputs = shutil.copytree(built / "inputs", tmp_path / "inputs", ignore=shutil.ignore_patterns("charging_*"))
+    register = builders.register(spark, [at(150.5, -33.5, charger_type="DC")])
+    register.coalesce(1).write.parquet(str(inputs / "charging_locations.parquet"))
+    path = export_path(warehouse, warehouse.locations)
+    assert path.endswith("/outputs/current/silver/ev_locations") and spark.read.parquet(path).count() == 6
+
+    assert main([str(inputs), warehouse.folder]) == 0
+    exported = [pq.read_table(export_path(warehouse, table).removeprefix("file:")) for table in warehouse.tables]
+    assert [table.num_rows for table in exported] == [1, 2, 1, 0, 2, 1, 1, 0, 1]
+    assert spark.read.parquet(path).count() == 1
+    assert (tmp_path / "outputs/current/evidence/findings.json").exists()
+    assert warehouse.superseded(keep=1) == []
+    assert f"{warehouse.snapshots.path}/v000001" in warehouse.superseded(keep=0)
+
+
+def test_a_mixed_snapshot_is_refused_even_if_its_counts_agree(built, warehouse, capsys):
+    warehouse.locations.publish(warehouse.locations.read().replace("Zap", "Amp"))
+    assert main([str(built / "inputs"), warehouse.folder, "--from-silver"]) == 1
+    assert "mixed_snapshot" in capsys.readouterr().err
+
+
+def test_gold_fails_on_a_broken_correspondence(spark, built, warehouse, tmp_path, monkeypatch):
+    inputs = shutil.copytree(built / "inputs", tmp_path / "inputs", ignore=shutil.ignore_patterns("sa4_corr*"))
+    builders.correspondence(spark, [link("101", "101")]).write.parquet(str(inputs / "sa4_correspondence.parquet"))
+    monkeypatch.setattr(jobs, "_silver_warehouse", lambda *_: warehouse)
+    before = warehouse.region_summary.current()
+    for query in (jobs.build_gold, jobs.refresh_report_model):
+        with pytest.raises(CheckFailed):
+            query(spark, str(inputs))
+    assert warehouse.region_summary.current() == before
+    jobs.build_gold(spark, str(inputs), with_population=False)
+    assert len(warehouse.region_summary.read().columns) == 13
+
+
 def test_a_missing_input_stops_the_job_before_it_writes(spark, built, tmp_path, capsys):
     assert main([str(built / "inputs"), str(tmp_path), "--from-silver"]) == 1
     assert "silver/ev_locations" in capsys.readouterr().err
@@ -228,6 +266,9 @@ def test_a_rebuild_can_start_from_a_folder_of_downloads(spark, tmp_path, capsys)
         "population/residents.xlsx": builders.workbook(builders.population_sheets({151: 40_000}, 40_000)),
         "correspondence/links.csv": f"{','.join(CORRESPONDENCE_HEADERS)}\n151,101,A,1,Good,Good,0\n".encode(),
     }
+    recorded = {"source_url": "https://counts.example/residents.xlsx"}
+    recorded["sha256"] = hashlib.sha256(files["population/residents.xlsx"]).hexdigest()
+    files["population/residents.xlsx.metadata.json"] = json.dumps(recorded).encode()
     downloads, outputs = tmp_path / "downloads", Warehouse(spark, tmp_path / "outputs")
     for name, content in files.items():
         (downloads / name).parent.mkdir(parents=True, exist_ok=True)
@@ -236,9 +277,16 @@ def test_a_rebuild_can_start_from_a_folder_of_downloads(spark, tmp_path, capsys)
     assert main([str(downloads), outputs.folder, "--from-files"]) == 0
     assert values(outputs.enriched.read(), "record_id", "operator_standardised") == [(1, "Zap"), (2, "Zap")]
     assert read_density(outputs).first().dc_locations_per_10000_residents == 0.5
-    (sidecar,) = json_lines(local(outputs.evidence.current()) / "download_provenance")
-    assert sidecar["file_path"] == "register/south.csv"
+    sidecars = json_lines(local(outputs.evidence.current()) / "download_provenance")
+    assert sorted(sidecar["file_path"] for sidecar in sidecars) == ["population/residents.xlsx", "register/south.csv"]
+    provenance = json.loads((local(outputs.evidence.current()) / "findings.json").read_text())["population_provenance"]
+    assert provenance["population_source"] == recorded["source_url"]
+    assert provenance["correspondence_source"].endswith("/correspondence/links.csv")
 
     (downloads / "correspondence/links.csv").write_bytes(b"<html>")
     assert main([str(downloads), outputs.folder, "--from-files", "--from-silver"]) == 1
     assert "unreadable_file" in capsys.readouterr().err
+
+    (downloads / "population/residents.xlsx").write_bytes(builders.workbook(builders.population_sheets({151: 4}, 4)))
+    assert main([str(downloads), outputs.folder, "--from-files"]) == 1
+    assert "checksum_mismatch" in capsys.readouterr().err
