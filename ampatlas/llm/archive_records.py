@@ -1,7 +1,6 @@
 """The records of web archives, one at a time: read ARC versions 1 and 2, and read and write WARC 1.1."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -22,6 +21,7 @@ ARC_FIELDS = {
 
 _MAX_LINE = 2**24
 _READ_BYTES = 2**20
+_INFLATE_BYTES = 2**14
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 
@@ -53,14 +53,35 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
+class _Inflated(io.RawIOBase):
+    """The content of consecutive gzip members. `gzip` copies its large input buffer for each, which small ones feel."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._member, self._unread = file, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and ((compressed := self._unread or self._file.read(_INFLATE_BYTES)) or self._member):
+            member = self._member or zlib.decompressobj(wbits=31)
+            try:
+                data = member.decompress(compressed, len(buffer))
+            except zlib.error as error:
+                raise Damaged("bad_compression") from error
+            if not (compressed or data or member.eof):
+                raise Damaged("bad_compression")
+            self._member, self._unread = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 @contextmanager
 def _opened(uri: str) -> Iterator[BinaryIO]:
     """The content of a file, inflated if it consists of gzip members."""
     with io.BufferedReader(storage.open_file(uri), _READ_BYTES) as file:
-        try:
-            yield gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(b"\x1f\x8b") else file
-        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise Damaged("bad_compression") from error
+        yield io.BufferedReader(_Inflated(file), 4 * _INFLATE_BYTES) if file.peek(2).startswith(b"\x1f\x8b") else file
 
 
 def _header_lines(stream: BinaryIO) -> Iterator[bytes]:

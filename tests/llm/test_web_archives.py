@@ -84,6 +84,7 @@ def test_converting_again_writes_the_same_bytes_and_small_payloads_may_stay(spar
         (VERSION_1[0] + b"http://a.example/ - 19961104142105 text/html -1\n", "bad_length"),
         (VERSION_1[0] + b"http://a.example/ - 19961104142105 text/html 999999999999999\n", "cut_off"),
         (gzip.compress(VERSION_1[0])[:-12], "bad_compression"),
+        (gzip.compress(VERSION_1[0]) + b"no gzip member", "bad_compression"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
