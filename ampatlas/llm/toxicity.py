@@ -2,8 +2,11 @@
 
 The learner is that of McMahan and others, "Ad click prediction: a view from the trenches" (2013). Each feature has
 its own learning rate, so rare insults are learned from few examples, and the L1 penalty leaves all but a few
-thousand weights at exactly zero. Tasks each learn from one shard of the examples, and Spark averages their weights.
-Scoring broadcasts those weights and shuffles nothing.
+thousand weights at exactly zero. While it learns, features are scaled by their log-count ratios, after Wang and
+Manning, "Baselines and bigrams" (2012), so that the ordinary words of a toxic text do not share the insult's blame.
+
+Tasks each learn from one shard of the examples, and Spark averages their weights. Scoring broadcasts those weights
+and shuffles nothing.
 """
 
 import math
@@ -35,11 +38,13 @@ class Features:
         shapes: Where the words of a sequence stand, from its first: words, bigrams, and pairs that skip 1 or 2 words.
         sequence_value: The value of a feature of several words. A single word has 1.
         bits: There are 2 ** bits features, and at most as many weights. Single words have the even ones.
+        smoothing: How many occurrences that favour neither label are added to each feature's counts in `ratios`.
     """
 
     shapes: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
     sequence_value: float = 0.25
     bits: int = 22
+    smoothing: float = 4.0
 
     def values(self, features: np.ndarray) -> np.ndarray:
         return np.array([1, self.sequence_value], np.float32)[features & 1]
@@ -59,6 +64,16 @@ class Features:
         pairs = pairs[run_heads(pairs)]
         return pairs >> self.bits, pairs & (2**self.bits - 1)
 
+    def ratios(self, examples: list[np.ndarray], labels: list[int]) -> np.ndarray:
+        """How one-sided each feature is: the absolute log of the ratio between its frequencies under the two labels."""
+        counts = np.zeros((2, 2**self.bits), np.float32)
+        for present, label in zip(examples, labels, strict=True):
+            counts[label, present] += 1
+        totals = counts.sum(axis=1, keepdims=True) + 1
+        counts *= totals.sum() / totals
+        counts += self.smoothing
+        return np.abs(np.log(counts[1] / counts[0]))
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -73,18 +88,25 @@ class Ftrl:
     def weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + root) / self.alpha + self.l2)
 
-    def fit(self, examples: list[np.ndarray], labels: list[int], features: Features) -> np.ndarray:
-        """The weight of every feature, followed by the intercept, from the features that each example has."""
+    def fit(
+        self, examples: list[np.ndarray], labels: list[int], features: Features, scales: np.ndarray | float = 1.0
+    ) -> np.ndarray:
+        """The weight of every feature, followed by the intercept, from the features that each example has.
+
+        Features are multiplied by their `scales` for learning. The weights include them, so scoring does not need them.
+        """
         z, root = np.zeros((2, 2**features.bits + 1), np.float32)
+        factors = np.ones_like(z)
+        factors[:-1] = scales
         for epoch in range(self.epochs):
             for example in np.random.default_rng(epoch).permutation(len(examples)):
                 present = np.append(examples[example], len(z) - 1)
-                values, own_z, own_root = features.values(present), z[present], root[present]
+                values, own_z, own_root = features.values(present) * factors[present], z[present], root[present]
                 weights = self.weights(own_z, own_root)
                 gradient = (0.5 + 0.5 * math.tanh(weights @ values / 2) - labels[example]) * values
                 root[present] = new_root = np.sqrt(own_root**2 + gradient**2)
                 z[present] = own_z + gradient - (new_root - own_root) / self.alpha * weights
-        return self.weights(z, root)
+        return self.weights(z, root) * factors
 
 
 @dataclass(frozen=True)
@@ -146,7 +168,8 @@ def train_toxicity(
         for chunk in chunks(shard.to_batches(), _CHUNK_BYTES):
             rows, found = features.of(chunk["text"])
             present += np.split(found.astype(np.int32), np.searchsorted(rows, np.arange(1, len(chunk))))
-        weights = learner.fit(present, shard["label"].to_pylist(), features)
+        toxic = shard["label"].to_pylist()
+        weights = learner.fit(present, toxic, features, features.ratios(present, toxic))
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     shards = examples.size_bytes // SHARD_BYTES + 1

@@ -37,7 +37,7 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = queries.read_corpus(spark, folder, "labels")
     outcomes = bag(queries.toxicity(spark, folder).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.75
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.95
 
 

@@ -38,6 +38,29 @@ def test_features_stay_within_their_text():
     assert np.bincount(rows, minlength=4).tolist() == [4 + 3 + 2 + 1, 0, 1 + 1, 0]
 
 
+def test_ratios_measure_how_one_sided_a_feature_is():
+    examples = [np.array(present, int) for present in ([0, 1], [0, 1], [0, 2], [0, 2])]
+    ratios = Features(bits=2, smoothing=4).ratios(examples, [1, 1, 0, 0])
+    assert ratios == pytest.approx([0, math.log(2), math.log(2), 0])
+    assert np.isfinite(Features(bits=2).ratios([np.array([], int), np.array([1])], [1, 0])).all()
+
+
+def test_rare_insults_are_learned_from_long_texts(spark):
+    # The insults are made up for the test. Each is in only four labelled texts, among 300 ordinary words.
+    rng, insults = random.Random(7), [f"grobnik{number}" for number in range(30)]
+
+    def texts(remarks):
+        return [f"{prose(rng, 150, vocabulary=2000)} {remark} {prose(rng, 150, vocabulary=2000)}" for remark in remarks]
+
+    remarks = insults * 4 + [""] * 900
+    labels = corpus(spark, [(doc_id, int(bool(remark))) for doc_id, remark in enumerate(remarks)], LABELS)
+    model = train_toxicity(corpus(spark, list(enumerate(texts(remarks)))), labels)
+    scored = score_toxicity(corpus(spark, list(enumerate(texts(insults + [""] * 200)))), model)
+    is_right = [row.doc_id < len(insults) for row in scored.where("predicted = 1").collect()]
+    assert is_right.count(True) >= len(insults) / 2
+    assert is_right.count(False) <= 4
+
+
 def test_it_learns_words_and_skip_grams_sparsely(spark, either_scale):
     # The insults are made up for the test. The words of the second are harmless in any other order.
     rng = random.Random(6)

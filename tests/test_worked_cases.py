@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from ampatlas.operators.crosswalk import key_differences
 from ampatlas.operators.profiling import key_profile, row_counts
-from ampatlas.queries import cleaning, coverage, files, profiles, report, spatial, views
+from ampatlas.queries import cleaning, coverage, files, population, profiles, report, spatial, views
 from tests import builders
 from tests.builders import at, box, day, link
 
@@ -126,6 +127,36 @@ def test_stations_are_listed_by_name(spark, folder):
     assert builders.values(listed, "record_id", order="list_position") == [5, 4, 3]
 
 
+def test_selections_shrink_the_locations_of_a_rate_but_not_its_residents(rows, monkeypatch):
+    monkeypatch.setattr(report, "FEATURED_OPERATORS", ("Zap",))
+    grid = {row[:4]: row[4:] for row in rows(report.population_measures)}
+    assert len(grid) == len({selection[:2] for selection in grid}) * 4 * 2
+    assert grid["state", "1", "ALL", "ALL"] == pytest.approx((30_000, 5, 2, 5 / 3, 2 / 3))
+    assert grid["state", "1", "AC", "ALL"] == (30_000, 3, 0, 1, 0)
+    assert grid["state", "1", "Unknown", "ALL"] == (30_000, 0, 0, 0, 0)
+    assert grid["region", "101", "ALL", "Zap"] == (10_000, 2, 2, 2, 2)
+    assert grid["region", "106", "ALL", "ALL"] == (20_000, 1, 0, 0.5, 0)
+    assert grid["region", "106", "ALL", "Zap"] == (20_000, 0, 0, 0, 0)
+
+
+def test_codes_that_the_tables_disagree_on(spark, rows):
+    assert rows(population.key_differences) == []
+
+    def table(schema, *lines):
+        return builders.frame_of(spark, [line if isinstance(line, tuple) else (line,) for line in lines], schema)
+
+    mapped = ("101", "102", "103", "103", "201")
+    regions = table("sa4_code26 string, ste_code26 string", *((code, code[0]) for code in mapped))
+    links = table("sa4_code_2026 string", "101", "102", "103", "201", "999", "999", None)
+    residents = table("sa4_code string, status string", ("101", "ok"), ("102", "ok"), ("103", None), ("201", "ok"))
+    located = table("sa4_code string", "101", "101", "103", None)
+    assert sorted(map(tuple, key_differences(regions, links, residents, located, "1").collect())) == [
+        ("102", 1, 1, 1, 0),
+        ("103", 2, 1, 0, 1),
+        ("999", 0, 2, 0, 0),
+    ]
+
+
 def test_a_sidecar_without_a_file(rows):
     assert rows(files.verify_manifest, "file_path", "status") == [("bronze/1/file", "new"), ("lost", "file_gone")]
 
