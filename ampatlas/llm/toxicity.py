@@ -4,6 +4,7 @@ The learner is that of McMahan and others, "Ad click prediction: a view from the
 its own learning rate, so rare insults are learned from few examples, and the L1 penalty leaves all but a few
 thousand weights at exactly zero. While it learns, features are scaled by their log-count ratios, after Wang and
 Manning, "Baselines and bigrams" (2012), so that the ordinary words of a toxic text do not share the insult's blame.
+Words also count by their stems, so that a rare form of an insult is recognised from the others.
 
 Tasks each learn from one shard of the examples, and Spark averages their weights. Scoring broadcasts those weights
 and shuffles nothing.
@@ -36,12 +37,14 @@ class Features:
 
     Attributes:
         shapes: Where the words of a sequence stand, from its first: words, bigrams, and pairs that skip 1 or 2 words.
+        stem_bytes: A word also counts as its first so many bytes, up to 8, so that inflected forms share evidence.
         sequence_value: The value of a feature of several words. A single word has 1.
-        bits: There are 2 ** bits features, and at most as many weights. Single words have the even ones.
+        bits: There are 2 ** bits features, and at most as many weights. Words and stems have the even ones.
         smoothing: How many occurrences that favour neither label are added to each feature's counts in `ratios`.
     """
 
     shapes: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
+    stem_bytes: tuple[int, ...] = (4, 6, 8)
     sequence_value: float = 0.25
     bits: int = 22
     smoothing: float = 4.0
@@ -49,17 +52,24 @@ class Features:
     def values(self, features: np.ndarray) -> np.ndarray:
         return np.array([1, self.sequence_value], np.float32)[features & 1]
 
+    def _even(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (65 - self.bits)).view(np.int64) << 1
+
     def of(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The distinct (text, feature) pairs, in ascending order; only those of `wanted` features if that is given."""
         words = Words(texts, LOWER_BARE)
         hashes, rows, pairs = words.hashes(), np.repeat(np.arange(len(texts)), words.counts), []
         for seed, shape in enumerate(self.shapes):
             count = max(len(hashes) - shape[-1], 0)
-            hashed = combine((hashes[shift : shift + count] for shift in shape), seed) >> (65 - self.bits)
-            features = hashed.view(np.int64) << 1 | (len(shape) > 1)
+            hashed = combine((hashes[shift : shift + count] for shift in shape), seed)
+            features = self._even(hashed) | (len(shape) > 1)
             kept = rows[:count] == rows[shape[-1] :]
             kept = np.flatnonzero(kept if wanted is None else kept & wanted[features])
             pairs.append(rows[kept] << self.bits | features[kept])
+        for stemmed, hashed in map(words.stems, self.stem_bytes):
+            features = self._even(hashed)
+            kept = slice(None) if wanted is None else wanted[features]
+            pairs.append(rows[stemmed[kept]] << self.bits | features[kept])
         pairs = np.sort(np.concatenate(pairs))
         pairs = pairs[run_heads(pairs)]
         return pairs >> self.bits, pairs & (2**self.bits - 1)
@@ -145,18 +155,29 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labels: int) -> DataF
     return labelled.selectExpr("ifnull(text, '') AS text", "label").distinct()
 
 
+def _without_rare(examples: list[np.ndarray], n_features: int, min_examples: int) -> list[np.ndarray]:
+    counts = np.zeros(n_features, np.int32)
+    for present in examples:
+        counts[present] += 1
+    return [present[counts[present] >= min_examples] for present in examples]
+
+
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     features: Features = Features(),
     learner: Ftrl = Ftrl(),
     max_labels: int = 50_000,
+    min_examples: int = 3,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     At most `max_labels` labelled ids are used, chosen by hash. Only the text is an input, and equal examples count
     once. Null ids and other labels are ignored, and an id with both labels is toxic. If the examples are not of both
     kinds, every text gets one score: near 1 if all are toxic, and near 0 if none is or there are none.
+
+    A feature needs `min_examples` examples in a shard to be learned there, since a rarer one would only memorise its
+    texts.
     """
     with releasing_shuffles(documents.sparkSession):
         examples = measure(_examples(documents, labels, max_labels), weight="label")
@@ -169,7 +190,8 @@ def train_toxicity(
             rows, found = features.of(chunk["text"])
             present += np.split(found.astype(np.int32), np.searchsorted(rows, np.arange(1, len(chunk))))
         toxic = shard["label"].to_pylist()
-        weights = learner.fit(present, toxic, features, features.ratios(present, toxic))
+        ratios = features.ratios(present, toxic)
+        weights = learner.fit(_without_rare(present, len(ratios), min_examples), toxic, features, ratios)
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     shards = examples.size_bytes // SHARD_BYTES + 1

@@ -84,10 +84,18 @@ class Words:
         buffers = [None, pa.py_buffer(offsets(self._lengths)), pa.py_buffer(self._bytes.translate(None, b" "))]
         return pa.Array.from_buffers(pa.large_binary(), len(self._lengths), buffers)
 
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each offset, as one integer."""
+        return np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least `length` bytes, which may be 8 at most, and a hash of that many of their first."""
+        long_enough = np.flatnonzero(self._lengths >= length)
+        return long_enough, scramble(self._eights()[self._starts[long_enough]] & _LOW_BYTES[length])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, equal on all machines."""
-        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        starts, lengths = self._starts, self._lengths
+        eights, starts, lengths = self._eights(), self._starts, self._lengths
         hashes, unfinished = lengths.astype(np.uint64) * _STEP, slice(None)
         for done in range(0, min(lengths.max(initial=0), _LONG_WORD), 8):
             part = eights[starts[unfinished] + done] & _LOW_BYTES[np.minimum(lengths[unfinished] - done, 8)]

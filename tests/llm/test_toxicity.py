@@ -38,6 +38,12 @@ def test_features_stay_within_their_text():
     assert np.bincount(rows, minlength=4).tolist() == [4 + 3 + 2 + 1, 0, 1 + 1, 0]
 
 
+def test_inflected_forms_share_their_stems():
+    rows, found = Features().of(pa.array(["turnip", "Turnips", "turning", "tur"]))
+    base, plural, other, short = (set(found[rows == row]) for row in range(4))
+    assert [len(base & features) for features in (base, plural, other, short)] == [3, 2, 1, 0]
+
+
 def test_ratios_measure_how_one_sided_a_feature_is():
     examples = [np.array(present, int) for present in ([0, 1], [0, 1], [0, 2], [0, 2])]
     ratios = Features(bits=2, smoothing=4).ratios(examples, [1, 1, 0, 0])
