@@ -82,7 +82,8 @@ class Features:
         totals = counts.sum(axis=1, keepdims=True) + 1
         counts *= totals.sum() / totals
         counts += self.smoothing
-        return np.abs(np.log(counts[1] / counts[0]))
+        ratios = counts[1] / counts[0]
+        return np.abs(np.log(ratios, out=ratios), out=ratios)
 
 
 @dataclass(frozen=True)
@@ -155,11 +156,13 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labels: int) -> DataF
     return labelled.selectExpr("ifnull(text, '') AS text", "label").distinct()
 
 
-def _without_rare(examples: list[np.ndarray], n_features: int, min_examples: int) -> list[np.ndarray]:
+def _drop_rare(examples: list[np.ndarray], n_features: int, min_examples: int) -> None:
+    """Take out the features of fewer than `min_examples` examples, in place, so that a shard is never held twice."""
     counts = np.zeros(n_features, np.int32)
     for present in examples:
         counts[present] += 1
-    return [present[counts[present] >= min_examples] for present in examples]
+    for number, present in enumerate(examples):
+        examples[number] = present[counts[present] >= min_examples]
 
 
 def train_toxicity(
@@ -191,7 +194,8 @@ def train_toxicity(
             present += np.split(found.astype(np.int32), np.searchsorted(rows, np.arange(1, len(chunk))))
         toxic = shard["label"].to_pylist()
         ratios = features.ratios(present, toxic)
-        weights = learner.fit(_without_rare(present, len(ratios), min_examples), toxic, features, ratios)
+        _drop_rare(present, len(ratios), min_examples)
+        weights = learner.fit(present, toxic, features, ratios)
         return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
     shards = examples.size_bytes // SHARD_BYTES + 1
