@@ -16,14 +16,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ampatlas.functions.expressions import derive, double, let, literal, named
+from ampatlas.functions.expressions import derive, derive_once, double, let, literal, named
 from ampatlas.llm.corpus import ROW_KEY, settle
 from ampatlas.llm.words import SPACED_WORD
+from ampatlas.session import shuffle_partitions
 
 # A source is laid out in this many strips, so that no task sorts more than that share of it.
 _STRIPS = 4096
 _TICKET_CELLS = 2**16
 _SHUFFLE_ROUNDS = 24
+_MIN_TASK_DRAWS = 4096
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,10 @@ class Mix:
 
     def texts(self, documents: DataFrame) -> DataFrame:
         """Each `shard` and `slot` with its `source`, `n_words`, `doc_ids` and `text`: its words, parted by spaces."""
-        pieces = self.blocks.selectExpr("shard", "slot", "source", "inline(pieces)").groupBy("row_key")
-        wanted = pieces.agg(*named(wanted="collect_list(struct(shard, slot, source, offset, first_word, n_words))"))
+        pieces = self.blocks.selectExpr("shard", "slot", "source", "inline(pieces)")
+        # Copies of a row share its key but not its start, so no list grows with their number.
+        by_row = pieces.groupBy("row_key", "source", "start")
+        wanted = by_row.agg(*named(wanted="collect_list(struct(shard, slot, source, offset, first_word, n_words))"))
         texts = documents.select(*named(row_key=ROW_KEY), "text").dropDuplicates(["row_key"])
         words = "array_join(slice(words, int(piece.first_word) + 1, int(piece.n_words)), ' ')"
         cut = let(
@@ -60,7 +64,7 @@ class Mix:
             f"regexp_extract_all(text, {literal(SPACED_WORD)}, 0)",
             f"transform(wanted, piece -> struct(piece AS piece, {words} AS words))",
         )
-        filled = texts.join(wanted.hint("merge"), "row_key").selectExpr("row_key.doc_id", f"inline({cut})")
+        filled = wanted.join(texts.hint("merge"), "row_key").selectExpr("row_key.doc_id", f"inline({cut})")
         gathered = filled.groupBy("piece.shard", "piece.slot", "piece.source").agg(
             *named(n_words="sum(piece.n_words)", parts="sort_array(collect_list(struct(piece.offset, doc_id, words)))")
         )
@@ -133,9 +137,8 @@ def _pack(layout: DataFrame, length: int) -> DataFrame:
     return pieces.groupBy("source_id", "block").agg(*named(packed=listed))
 
 
-def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+def _draw_counts(sources: DataFrame, total: int, shard_blocks: int, seed: int) -> DataFrame:
     """For each shard and source, the number of `slots` and the source's `first_draw` among them."""
-    total = sources.selectExpr("sum(quota)").first()[0] or 0
     cell = total // _TICKET_CELLS + 1
     drawn = sources.where("quota > 0")
     holders = derive(drawn, cell=f"explode(sequence(first_ticket DIV {cell}, (first_ticket + quota - 1) DIV {cell}))")
@@ -149,7 +152,7 @@ def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     return derive(counts, slots="least(count, quota - first_draw)").where("slots > 0")
 
 
-def _slots(counts: DataFrame, length: int, seed: int) -> DataFrame:
+def _slots(counts: DataFrame, total: int, length: int, seed: int) -> DataFrame:
     """Interleave each shard's draws, and find their blocks. A source's one short block ends each of its epochs."""
     counts = derive(
         counts,
@@ -157,12 +160,15 @@ def _slots(counts: DataFrame, length: int, seed: int) -> DataFrame:
         shard_slots="sum(slots) OVER (PARTITION BY shard)",
         whole=f"source_size DIV {length}",
     )
-    draws = derive(counts, draw="explode(sequence(first_draw, first_draw + slots - 1))")
+    # A row of counts stands for up to a shard of draws. Judging by its bytes, Spark would give them all to one task.
+    tasks = min(total // _MIN_TASK_DRAWS + 1, shuffle_partitions(counts.sparkSession))
+    dealt = counts.repartition(tasks, "shard", "source_id")
+    draws = derive(dealt, draw="explode(sequence(first_draw, first_draw + slots - 1))")
     draws = derive(draws, epoch="draw DIV per_epoch", place="draw % per_epoch")
+    block = f"if(place < whole, {permuted('place', 'whole', f'{seed}, source, epoch')}, place)"
     return derive(
-        draws,
+        derive_once(draws, block=block),
         slot=permuted("first_slot + draw - first_draw", "shard_slots", f"{seed}, shard"),
-        block=f"if(place < whole, {permuted('place', 'whole', f'{seed}, source, epoch')}, place)",
         n_words=f"least({length}, least(source_size, budget - epoch * source_size) - place * {length})",
     ).select("shard", "slot", "source", "source_id", "epoch", "block", "n_words")
 
@@ -196,7 +202,8 @@ def mix_sources(
     sources = settle(_with_quotas(_targets(strips, weight, share, max_epochs), block_words))
     layout = settle(_lay_out(sized, strips, sources))
 
-    slots = _slots(_draw_counts(sources, shard_blocks, seed), block_words, seed)
+    total = sources.selectExpr("sum(quota)").first()[0] or 0
+    slots = _slots(_draw_counts(sources, total, shard_blocks, seed), total, block_words, seed)
     piece = (
         "struct(piece.offset AS offset, piece.first_word AS first_word, piece.start AS start, "
         "piece.row_key AS row_key, least(piece.size - piece.first_word, n_words - piece.offset) AS n_words)"

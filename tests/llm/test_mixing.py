@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -67,6 +68,18 @@ def test_named_weights_leave_other_sources_out(spark):
     assert set(bag(mix.usage(), "doc_id", "taken")) == {(1, 150), (2, 50), (3, 0)}
 
 
+def test_every_copy_of_a_repeated_row_gives_its_words(spark):
+    documents = corpus(spark, [(1, "a b c", "x")] * 200 + [(1, "a b c", "y")] * 100 + [(2, "d " * 300, "y")], SCHEMA)
+    blocks = mix_sources(documents, (1,), block_words=8).texts(documents).collect()
+    assert Counter(word for block in blocks for word in block.text.split(" ")) == dict.fromkeys("abcd", 300)
+
+
+def test_many_draws_are_permuted_in_many_tasks(spark):
+    mix = mix_sources(corpus(spark, [(1, "a " * 40_000, "x")], SCHEMA), (1,), block_words=1)
+    plan = mix.blocks._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(shard#\w+, source_id#\w+, 8\), REPARTITION_BY_NUM", plan)
+
+
 def test_a_corpus_without_words_has_no_blocks(spark):
     mix = mix_sources(corpus(spark, [(1, None, "a"), (2, " ", None)], SCHEMA), (1,))
     assert bag(mix.usage(), "size", "target", "taken") == {(0, 0.0, 0): 2}
