@@ -1,7 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
-from ampatlas.llm.line_dedup import LineRuns, dedup_lines
+from ampatlas.llm.line_dedup import LineRuns, dedup_lines, line_hashes
 from tests.llm.samples import bag, corpus, lower, numbered, prose
 
 
@@ -36,6 +36,14 @@ def test_dropping_equals_brute_force(spark, either_scale):
     assert found.first().lost == "lost"
 
 
+def test_lines_hash_alike_only_if_their_keys_are_equal(spark):
+    lines = ["café a", "CAFé A", " café a\r", "CAFÉ A", "café+a", "caf%C3%A9+a", "caf%c3%a9+a", "café%20a", "café\0a"]
+    lines += ["İ", "i", "I", "ı", "\N{KELVIN SIGN}", "k", "\U0001f600Z", "\U0001f600z", "\U0001f601z"]
+    hashed = line_hashes(corpus(spark, list(enumerate(lines))), min_length=1).collect()
+    pairs = {(key(lines[row.doc_id]), bytes(row.line_hash)) for row in hashed}
+    assert len(pairs) == len(set(map(key, lines))) == len({line_hash for _, line_hash in pairs})
+
+
 def test_runs_are_compacted_and_carry_on_after_a_restart(spark, tmp_path):
     def batch(doc_id):
         return spark.range(1).selectExpr(f"{doc_id}L AS doc_id", f"explode(array(X'FF', X'0{doc_id}')) AS line_hash")
