@@ -33,6 +33,7 @@ def inputs(spark, tmp_path_factory):
     "job",
     [
         jobs.refresh_report_model,
+        jobs.rebuild_from_silver,
     ],
 )
 def test_only_records_at_shared_positions_reach_the_shuffle(spark, inputs, monkeypatch, job):
