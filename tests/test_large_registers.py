@@ -35,6 +35,7 @@ def inputs(spark, tmp_path_factory):
         jobs.refresh_report_model,
         jobs.rebuild_from_silver,
         jobs.full_rebuild,
+        jobs.export_evidence,
     ],
 )
 def test_only_records_at_shared_positions_reach_the_shuffle(spark, inputs, monkeypatch, job):
