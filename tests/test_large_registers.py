@@ -36,6 +36,7 @@ def inputs(spark, tmp_path_factory):
         jobs.rebuild_from_silver,
         jobs.full_rebuild,
         jobs.export_evidence,
+        jobs.enriched_silver,
     ],
 )
 def test_only_records_at_shared_positions_reach_the_shuffle(spark, inputs, monkeypatch, job):
