@@ -37,6 +37,7 @@ def inputs(spark, tmp_path_factory):
         jobs.full_rebuild,
         jobs.export_evidence,
         jobs.enriched_silver,
+        jobs.build_gold,
     ],
 )
 def test_only_records_at_shared_positions_reach_the_shuffle(spark, inputs, monkeypatch, job):
