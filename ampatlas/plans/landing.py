@@ -46,7 +46,7 @@ def publish_register_files(
     # One file may hold much of the register, so its lines are dealt out evenly before any work is done on them.
     decoded = checkpoint(decode_registers(current_copies(files)).repartition(*LINE_ID))
     raw = accepted(decoded)
-    cleaned = clean_register(raw, aliases, LINE_ID)
+    cleaned = clean_register(raw, aliases, LINE_ID, stored=True)
     located = RegionIndex(regions, study.tolerance_m, row_id=LINE_ID).assign(cleaned).drop("sa4_match_distance_m")
 
     records = Table(spark, f"{folder}/records")

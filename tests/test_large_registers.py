@@ -38,6 +38,7 @@ def inputs(spark, tmp_path_factory):
         jobs.export_evidence,
         jobs.enriched_silver,
         jobs.build_gold,
+        jobs.locations_silver,
     ],
 )
 def test_only_records_at_shared_positions_reach_the_shuffle(spark, inputs, monkeypatch, job):
