@@ -3,10 +3,9 @@
 `current/` has a folder for each table, such as `current/gold/sa4_ev_summary`, for the Silver CSV, and for the evidence.
 A new snapshot is copied together and checked elsewhere, and then takes the place of the old one as a whole. The old
 one goes back to its numbered folder under `snapshots/`, where `Warehouse.superseded` finds it; nothing is deleted.
+Where the file system has hard links, a snapshot shares its bytes with the versions, so its files are only to be read.
 """
 
-import shutil
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -34,8 +33,7 @@ def _copy_versions(warehouse: Warehouse, folders: list[str], target: str) -> Non
     def copy(file_path: str) -> None:
         (version,) = (folder for folder in folders if file_path.startswith(f"{folder}/"))
         place = target + version.removeprefix(root).rpartition("/")[0] + file_path.removeprefix(version)
-        with storage.open_file(file_path) as source, storage.create_file(place) as sink:
-            shutil.copyfileobj(source, sink)
+        storage.duplicate(file_path, place)
 
     for_each_file(read_folder(warehouse.spark, folders).select("file_path"), copy)
 

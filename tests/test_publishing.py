@@ -103,6 +103,16 @@ def test_a_table_must_have_the_columns_asked_for(spark, tmp_path):
         read_table(spark, tmp_path / "table", allow_empty=False)
 
 
+def test_a_file_is_copied_where_it_cannot_be_linked(tmp_path, monkeypatch):
+    def refuse(*_):
+        raise PermissionError
+
+    monkeypatch.setattr("os.link", refuse)
+    (tmp_path / "source").write_bytes(b"content")
+    storage.duplicate(f"file:{tmp_path}/source", f"file:{tmp_path}/new/target")
+    assert (tmp_path / "new" / "target").read_bytes() == b"content"
+
+
 def test_json_refuses_values_that_are_not_finite(tmp_path):
     with pytest.raises(ValueError, match="JSON"):
         storage.write_json(f"file:{tmp_path}/findings.json", {"rate": math.inf})

@@ -147,6 +147,14 @@ def test_other_tools_read_each_table_once_at_a_fixed_path(spark, built, warehous
     assert f"{warehouse.snapshots.path}/v000001" in warehouse.superseded(keep=0)
 
 
+def test_a_snapshot_does_not_write_the_records_again(spark, built):
+    outputs = Warehouse(spark, built / "outputs")
+    for output in (outputs.locations, outputs.locations_csv, outputs.enriched):
+        exported = Path(export_path(outputs, output).removeprefix("file:"))
+        parts = list(local(output.current()).glob("part-*"))
+        assert parts and all(part.samefile(exported / part.name) for part in parts)
+
+
 def test_a_mixed_snapshot_is_refused_even_if_its_counts_agree(built, warehouse, capsys):
     warehouse.locations.publish(warehouse.locations.read().replace("Zap", "Amp"))
     assert main([str(built / "inputs"), warehouse.folder, "--from-silver"]) == 1
