@@ -32,10 +32,16 @@ def _hash_inputs(warehouse: Warehouse) -> DataFrame:
     return hashes.selectExpr("substring_index(path, '/', -4) AS file", "size_bytes", "sha256")
 
 
-def publish_evidence(warehouse: Warehouse, sidecars: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Publish the evidence for the current Silver and Gold tables, and return the row of headline figures."""
+def publish_evidence(
+    warehouse: Warehouse, sidecars: DataFrame, study: Study = DEFAULT_STUDY, tally: DataFrame | None = None
+) -> DataFrame:
+    """Publish the evidence for the current Silver and Gold tables, and return the row of headline figures.
+
+    Pass the `tally` that Gold was made from, if it is at hand, to spare a scan of the located records.
+    """
     warehouse.require_consistent(warehouse.enriched, warehouse.population, warehouse.region_summary)
-    tally = checkpoint(tally_locations(warehouse.enriched.read()).drop(*PLUG_MEASURES, *POWER_MEASURES))
+    if tally is None:
+        tally = checkpoint(tally_locations(warehouse.enriched.read()).drop(*PLUG_MEASURES, *POWER_MEASURES))
     # There is one row per region of one state, so the CSV can be a single, ordered file.
     density = warehouse.region_summary.read().selectExpr(*COVERAGE_COLUMNS).coalesce(1).sortWithinPartitions("sa4_code")
     readable = parse_sidecars(sidecars.distinct()).where("readable")

@@ -12,9 +12,10 @@ import pytest
 from ampatlas.cli import main
 from ampatlas.operators.checks import CheckFailed
 from ampatlas.plans import silver
-from ampatlas.plans.evidence import read_density
+from ampatlas.plans.evidence import publish_evidence, read_density
 from ampatlas.plans.gold import publish_gold
 from ampatlas.plans.landing import LINE_ID
+from ampatlas.plans.rebuild import build_analysis
 from ampatlas.plans.report import publish_report_model, report_model
 from ampatlas.plans.snapshot import export_path
 from ampatlas.plans.warehouse import Warehouse
@@ -233,6 +234,15 @@ def test_gold_is_not_published_unless_it_reconciles(warehouse):
     assert [table.current() for table in warehouse.gold] == before
 
 
+def test_gold_and_the_evidence_share_one_tally(built, warehouse, monkeypatch):
+    tallied, tally = [], summaries.tally_locations
+    for module in ("operators.summaries", "plans.evidence"):
+        monkeypatch.setattr(f"ampatlas.{module}.tally_locations", lambda rows: tallied.append(rows) or tally(rows))
+    figures = build_analysis(warehouse, built / "inputs")
+    assert len(tallied) == 1
+    assert figures.first() == publish_evidence(warehouse, input_tables(warehouse.spark)["provenance_sidecars"]).first()
+
+
 def test_the_report_model_needs_unique_dimensions_but_no_population(warehouse):
     assert tuple(publish_gold(warehouse, with_population=False).first()) == (6, 2, 4, 2, 4, 4, 4, 1)
     assert len(warehouse.region_summary.read().columns) == 13
