@@ -4,8 +4,9 @@ import pytest
 
 from ampatlas.operators import cleaning
 from ampatlas.operators.joins import sift_repeats
+from ampatlas.plans import rebuild, silver
 from ampatlas.plans.warehouse import Warehouse
-from ampatlas.queries import jobs
+from ampatlas.queries import jobs, views
 from tests.builders import aliases, at, box, regions, register, values
 
 SHARED = [at(150.5, -33.5, operator="Zap"), at(150.5, -33.5, operator="Zap "), at(150.5, -33.5, operator="Volt")]
@@ -71,6 +72,22 @@ def test_a_stored_register_is_cleaned_like_any_other(spark, either_join):
     assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def test_sifting_does_not_copy_every_record_through_a_generator(spark, inputs, capsys):
+    cleaning.clean_register(views.register(spark, inputs), views.aliases(spark, inputs), stored=True).explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_the_region_index_is_ready_when_cleaning_ends(spark, inputs, tmp_path, monkeypatch):
+    publish = silver.publish_enriched
+
+    def publish_without_building(*arguments):
+        monkeypatch.delattr("ampatlas.operators.grid.tile_edges")
+        return publish(*arguments)
+
+    monkeypatch.setattr(silver, "publish_enriched", publish_without_building)
+    assert rebuild.build_silver(Warehouse(spark, tmp_path), inputs).count() == len(SHARED + SOLITARY)
+
+
 def test_bulk_passes_inherit_the_settings_and_leave_them_alone(spark, tmp_path):
     before = spark.conf.getAll
     settings = Warehouse(spark, tmp_path).bulk.spark.conf
